@@ -22,15 +22,15 @@ def _norm(v):
         return int((v - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
     if isinstance(v, decimal.Decimal):
         return format(v.quantize(decimal.Decimal("0.01")), "f")
+    if hasattr(v, "asDict"):
+        return json.dumps({k: _norm(x) for k, x in v.asDict().items()}, sort_keys=True,
+                          default=str)
     if isinstance(v, dict):
         return json.dumps({k: v[k] for k in sorted(v)}, ensure_ascii=False)
     if isinstance(v, (list, tuple)) and v and isinstance(v[0], tuple) and len(v[0]) == 2:
         return json.dumps(dict(sorted(v)), ensure_ascii=False)
     if isinstance(v, (list, tuple)):
         return json.dumps([_norm(x) for x in v], ensure_ascii=False, default=str)
-    if hasattr(v, "asDict"):
-        return json.dumps({k: _norm(x) for k, x in v.asDict().items()}, sort_keys=True,
-                          default=str)
     return v
 
 
