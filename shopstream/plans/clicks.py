@@ -16,6 +16,7 @@ from shopstream.operators import clicks as ops
 from shopstream.operators import traffic, visitors, windows
 from shopstream.operators.totals import accumulate_totals, read_totals
 from shopstream.session import table_path
+from shopstream.sources.connectors import preview
 from shopstream.sources.topics import read_click_topic, read_table
 
 
@@ -163,3 +164,9 @@ def metric_totals_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_totals(spark, table_path(tables_dir, "metric_totals"))
     new = click_metrics_backfill(spark, tables_dir)
     return accumulate_totals(stored, new)
+
+
+def report_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Print and return the first rows of the channel-browser report by key."""
+    report = channel_browser(spark, tables_dir)
+    return preview(report, n, order_by=["channel_id", "browser", "grain", "period"])

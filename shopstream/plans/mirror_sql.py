@@ -201,3 +201,10 @@ PAYMENT_REPORT_SQL = ("WITH source_rows AS (SELECT * FROM mirror_rows)," + _ORDE
 
 CHANGE_TO_PAYMENT_REPORT_SQL = (
     "WITH source_rows AS (" + MIRROR_MERGE_BASE_SQL + ")," + _ORDERS_CTE + _PAYMENTS_SELECT)
+
+# Captured entries encoded as change messages (row place as arrival order),
+# then applied from empty tables by the snapshot rules.
+BINLOG_MIRROR_SNAPSHOT_SQL = (
+    "WITH change_log AS (SELECT row_index::BIGINT AS msg_seq, 0 AS topic_partition, "
+    "0::BIGINT AS topic_offset, msg_key, NULL::TIMESTAMP AS landed_at, value FROM ("
+    + BINLOG_TO_CHANGE_TOPIC_SQL + ")), " + MIRROR_SNAPSHOT_SQL[len("WITH "):])
