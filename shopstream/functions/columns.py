@@ -84,3 +84,19 @@ def exact_millis(text: Column | str) -> Column:
     """Text holding a whole number of epoch milliseconds as BIGINT, or NULL."""
     text = _col(text)
     return F.when(text.rlike(r"^-?[0-9]{1,18}$"), text.cast("bigint"))
+
+
+def filter_computed(df, condition: Column):
+    """Filter on columns computed in ``df`` without recomputing them.
+
+    Spark pushes a filter below the projection that defines its columns and
+    inlines their expressions, so filtering on a decode result would run the
+    JSON parse once for the filter and again for the output.  A cheap
+    non-deterministic column (the task's partition id) referenced by the
+    condition keeps the filter above that projection, so each row is parsed
+    once.
+    """
+    barrier = "_filter_barrier"
+    return (df.withColumn(barrier, F.spark_partition_id())
+            .filter(condition & (F.col(barrier) >= 0))
+            .drop(barrier))

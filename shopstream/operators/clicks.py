@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopstream import schemas
 from shopstream.functions.columns import (
-    INTEGER_VARIANT_TYPES, starts_json_object, utc_labels)
+    INTEGER_VARIANT_TYPES, filter_computed, starts_json_object, utc_labels)
 
 CLICK_COLUMNS = ["seq", "hits", "event_time"] + list(schemas.CLICK_FIELDS.values())
 
@@ -36,23 +36,22 @@ def parse_click_messages(topic: DataFrame) -> DataFrame:
     an integer) or ``bad_message`` (missing, not a string, or not a JSON
     object once decoded).
     """
-    env = F.try_parse_json("value")
-    env_ok = env.isNotNull() & starts_json_object("value")
-    ts = F.try_variant_get(env, "$.timestamp", "variant")
-    ts_ok = ts.isNotNull() & F.schema_of_variant(ts).isin(*INTEGER_VARIANT_TYPES)
-    msg = F.try_variant_get(env, "$.message", "variant")
-    msg_is_text = msg.isNotNull() & (F.schema_of_variant(msg) == F.lit("STRING"))
-    msg_text = F.try_variant_get(env, "$.message", "string")
-
     carried = [c for c in topic.columns if c not in ("value",)]
-    staged = topic.select(
+    # Parse once into a column; every check below reads that column.
+    env = topic.select(*carried, "value", F.try_parse_json("value").alias("_env"))
+    members = env.select(
         *carried, "value",
-        env_ok.alias("_env_ok"),
-        ts_ok.alias("_ts_ok"),
-        F.when(ts_ok, F.try_variant_get(env, "$.timestamp", "bigint")).alias("_ts"),
-        F.when(msg_is_text, msg_text).alias("_msg"),
-        F.try_variant_get(env, "$.count", "bigint").alias("_count"),
-    )
+        (F.col("_env").isNotNull() & starts_json_object("value")).alias("_env_ok"),
+        F.try_variant_get("_env", "$.timestamp", "variant").alias("_tsv"),
+        F.try_variant_get("_env", "$.message", "variant").alias("_msgv"),
+        F.try_variant_get("_env", "$.count", "bigint").alias("_count"))
+    ts_ok = F.col("_tsv").isNotNull() & F.schema_of_variant("_tsv").isin(*INTEGER_VARIANT_TYPES)
+    msg_is_text = F.col("_msgv").isNotNull() & (F.schema_of_variant("_msgv") == F.lit("STRING"))
+    staged = members.select(
+        *carried, "value", "_env_ok", ts_ok.alias("_ts_ok"),
+        F.when(ts_ok, F.variant_get("_tsv", "$", "bigint")).alias("_ts"),
+        F.when(msg_is_text, F.variant_get("_msgv", "$", "string")).alias("_msg"),
+        "_count")
     click = F.from_json("_msg", schemas.CLICK_MESSAGE)
     parsed = staged.withColumn("_click", click)
     inner_ok = (F.col("_click").isNotNull()
@@ -74,15 +73,14 @@ def parse_click_messages(topic: DataFrame) -> DataFrame:
 
 def decode_clicks(topic: DataFrame) -> DataFrame:
     """Valid click rows, one per landed row (re-deliveries included)."""
-    return (parse_click_messages(topic)
-            .filter(F.col("reason").isNull())
-            .select(*CLICK_COLUMNS))
+    parsed = parse_click_messages(topic)
+    return filter_computed(parsed, F.col("reason").isNull()).select(*CLICK_COLUMNS)
 
 
 def click_rejects(topic: DataFrame) -> DataFrame:
     """Rows that cannot be decoded, with the reason, for the rejects table."""
-    return (parse_click_messages(topic)
-            .filter(F.col("reason").isNotNull())
+    parsed = parse_click_messages(topic)
+    return (filter_computed(parsed, F.col("reason").isNotNull())
             .select("seq", "topic_partition", "topic_offset", "value", "reason"))
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
+from shopstream.functions.columns import filter_computed
 from shopstream.operators import clicks as ops
 from shopstream.operators import traffic, visitors, windows
 from shopstream.operators.totals import accumulate_totals, read_totals
-from shopstream.session import table_path
+from shopstream.session import stage_table, table_path
 from shopstream.sources.connectors import preview
 from shopstream.sources.topics import read_click_topic, read_table
 
@@ -29,6 +30,15 @@ def decoded_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.decode_clicks(click_topic_read(spark, tables_dir))
 
 
+def staged_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded clicks written once to the checkpoint folder.
+
+    Visitor flags read the clicks twice (the hot-visitor check and the main
+    pass); staging parses the JSON once for both.
+    """
+    return stage_table(decoded_clicks(spark, tables_dir), "decoded-clicks")
+
+
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "user_history"), schemas.USER_HISTORY)
 
@@ -56,18 +66,18 @@ def _flag_output(flagged: DataFrame) -> DataFrame:
 
 def visitor_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-visit flags in arrival order, with no stored history."""
-    return _flag_output(visitors.visitor_flags(decoded_clicks(spark, tables_dir)))
+    return _flag_output(visitors.visitor_flags(staged_clicks(spark, tables_dir)))
 
 
 def visitor_flags_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-visit flags in event-time order (exact even with late clicks)."""
-    return _flag_output(visitors.visitor_flags(decoded_clicks(spark, tables_dir),
+    return _flag_output(visitors.visitor_flags(staged_clicks(spark, tables_dir),
                                                order="event_time"))
 
 
 def visitor_flags_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-visit flags continuing from the stored last visits."""
-    flagged = visitors.visitor_flags(decoded_clicks(spark, tables_dir),
+    flagged = visitors.visitor_flags(staged_clicks(spark, tables_dir),
                                      history=user_history(spark, tables_dir))
     return _flag_output(flagged)
 
@@ -87,7 +97,7 @@ def user_history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _flagged(spark: SparkSession, tables_dir: str, order: str = "arrival") -> DataFrame:
-    return visitors.visitor_flags(decoded_clicks(spark, tables_dir), order=order)
+    return visitors.visitor_flags(staged_clicks(spark, tables_dir), order=order)
 
 
 def channel_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +146,7 @@ def late_restamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decoded_clicks_with_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = ops.parse_click_messages(click_topic_read(spark, tables_dir))
-    return parsed.filter(F.col("reason").isNull()).select(
+    return filter_computed(parsed, F.col("reason").isNull()).select(
         "topic_partition", *ops.CLICK_COLUMNS)
 
 
@@ -154,7 +164,7 @@ def collector_to_click_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_metrics_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All six reports in long form, flags continuing from stored history."""
-    flagged = visitors.visitor_flags(decoded_clicks(spark, tables_dir),
+    flagged = visitors.visitor_flags(staged_clicks(spark, tables_dir),
                                      history=user_history(spark, tables_dir))
     return traffic.all_reports(flagged)
 

@@ -18,7 +18,7 @@ from shopstream import schemas
 from shopstream.operators import changes, clicks, orders, totals, traffic, visitors
 from shopstream.plans import clicks as click_plans
 from shopstream.plans import mirror as mirror_plans
-from shopstream.session import scratch_path, table_path
+from shopstream.session import stage_table, table_path
 from shopstream.sources.connectors import publish_messages
 from shopstream.sources.topics import read_click_topic, read_table
 
@@ -29,10 +29,8 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     The raw message text is kept only on rejected rows, which are the only
     ones that need it, so the staged table is not larger than the input.
     """
-    path = scratch_path(spark, name)
     keep_raw = F.when(F.col("reason").isNotNull(), F.col("value"))
-    df.withColumn("value", keep_raw).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stage_table(df.withColumn("value", keep_raw), name)
 
 
 def run_click_backfill(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:

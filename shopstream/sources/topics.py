@@ -20,6 +20,20 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that has fewer splits than cores across all of them.
+
+    Message decoding is CPU-heavy and runs in the scan's tasks; a topic landed
+    as a few large files would otherwise parse on a few cores.  A large input
+    already has many more splits than cores and is returned unchanged, so this
+    never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def click_topic(landed: DataFrame) -> DataFrame:
     """Landed click rows in the fixed topic shape with the ordering column."""
     return landed.select(
@@ -35,11 +49,11 @@ def change_topic(landed: DataFrame) -> DataFrame:
 
 
 def read_click_topic(spark: SparkSession, path: str) -> DataFrame:
-    return click_topic(read_table(spark, path, schemas.CLICK_LOG))
+    return click_topic(spread(read_table(spark, path, schemas.CLICK_LOG)))
 
 
 def read_change_topic(spark: SparkSession, path: str) -> DataFrame:
-    return change_topic(read_table(spark, path, schemas.CHANGE_LOG))
+    return change_topic(spread(read_table(spark, path, schemas.CHANGE_LOG)))
 
 
 def stream_landed(spark: SparkSession, path: str, schema,

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.functions.columns import is_blank
+from shopstream.functions.columns import filter_computed, is_blank
 from shopstream.operators.clicks import CLICK_COLUMNS, area, parse_click_messages
 from shopstream.operators.totals import accumulate_totals
 from shopstream.operators.traffic import all_reports
@@ -71,9 +71,9 @@ def batch_last_visits(flagged: DataFrame) -> DataFrame:
 def decoded_stream(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid clicks with area, rejects) of a landed click stream."""
     parsed = parse_click_messages(click_topic(landed))
-    rejects = (parsed.filter(F.col("reason").isNotNull())
+    rejects = (filter_computed(parsed, F.col("reason").isNotNull())
                .select("seq", "topic_partition", "topic_offset", "value", "reason"))
-    clicks = (parsed.filter(F.col("reason").isNull()).select(*CLICK_COLUMNS)
+    clicks = (filter_computed(parsed, F.col("reason").isNull()).select(*CLICK_COLUMNS)
               .withColumn("area", area()))
     return clicks, rejects
 

@@ -50,7 +50,7 @@ class LastVisitProcessor(StatefulProcessor):
         batch = batch.sort_values("seq", kind="stable", ignore_index=True)
         ms = batch["ms"].astype("int64")
         prev = ms.shift(1).astype("Int64")
-        stored = self._last.get() if self._last.exists() else None
+        stored = self._last.get()  # None for a visitor seen for the first time
         prev.iloc[0] = stored[0] if stored is not None else pd.NA
         self._last.update((int(ms.iloc[-1]),))
         batch["prev_ms"] = prev
