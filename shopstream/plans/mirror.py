@@ -46,10 +46,21 @@ def mirror_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.apply_mutations(change_mutations(spark, tables_dir))
 
 
-def mirror_merge_base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored mirrored rows with the change log applied."""
-    return changes.apply_mutations(change_mutations(spark, tables_dir),
-                                   base=mirror_rows(spark, tables_dir))
+def mirror_merge_base(spark: SparkSession, tables_dir: str,
+                      only_table: str | None = None) -> DataFrame:
+    """Stored mirrored rows with the change log applied.
+
+    ``only_table`` restricts the merge to one mirrored table.  A row never
+    changes table, so filtering both sides first gives the same rows for that
+    table while the scan and the join skip every other table (a filter after a
+    full outer join cannot be pushed below it).
+    """
+    mutations = change_mutations(spark, tables_dir)
+    base = mirror_rows(spark, tables_dir)
+    if only_table is not None:
+        mutations = mutations.filter(F.col("table_name") == F.lit(only_table))
+        base = base.filter(F.col("table_name") == F.lit(only_table))
+    return changes.apply_mutations(mutations, base=base)
 
 
 def binlog_to_change_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,5 +98,5 @@ def payment_report(spark: SparkSession, tables_dir: str,
 def change_to_payment_report(spark: SparkSession, tables_dir: str,
                              table: str = orders.DEFAULT_ORDERS_TABLE) -> DataFrame:
     """Apply the change log to the stored mirror, then report payments."""
-    mirror = mirror_merge_base(spark, tables_dir)
+    mirror = mirror_merge_base(spark, tables_dir, only_table=table)
     return orders.payment_summary(orders.decode_orders(mirror, table))
