@@ -126,42 +126,63 @@ def visitor_flags(clicks: DataFrame, order: str = "arrival", history: DataFrame
 
     hot = _hot_visitors(keyed, hot_threshold)
     if hot is None:
-        keyed = keyed.withColumn("_bucket", F.lit(0).cast("bigint"))
+        keyed = keyed.withColumn("_hot", F.lit(False)).withColumn("_bucket", F.lit(0).cast("bigint"))
     else:
         keyed = (keyed.join(hot, ["user_id", "_c", "_cn"], "left")
+                 .withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
                  .withColumn("_bucket", F.when(F.col("_hot"), hot_bucket)
-                             .otherwise(F.lit(0)).cast("bigint"))
-                 .drop("_hot"))
+                             .otherwise(F.lit(0)).cast("bigint")))
 
     part = ["user_id", "_c", "_cn", "_bucket"]
     in_bucket = Window.partitionBy(*part).orderBy(*order_cols)
     lagged = keyed.withColumn("_prev_in", F.lag("_ms").over(in_bucket))
+    carry = _carry_table(keyed, order, hot is not None, history)
+    if carry is None:
+        prev = F.col("_prev_in")
+        flagged = lagged.select(*cols, *flags_from_previous(F.col("_ms"), prev))
+    else:
+        cond = [F.col(c) == F.col(f"_k{c}") for c in part]
+        joined = lagged.join(carry, cond[0] & cond[1] & cond[2] & cond[3], "left")
+        prev = F.coalesce(F.col("_prev_in"), F.col("_carry"))
+        flagged = joined.select(*cols, *flags_from_previous(F.col("_ms"), prev))
+    return flagged.unionByName(blanks)
+
+
+def _carry_table(keyed: DataFrame, order: str, any_hot: bool,
+                 history: DataFrame | None) -> DataFrame | None:
+    """Previous visit time for the first click of each (visitor, bucket).
 
-    # Last click of every (visitor, bucket), then the previous bucket's last
-    # click as the carry-in of each bucket; the first bucket starts from history.
-    order_key = F.struct(*[F.col(c) for c in order_cols])
-    last = lagged.groupBy(*part).agg(
-        F.max_by("_ms", order_key).alias("_last_ms"),
-        F.first("channel_id").alias("_chan"))
-    by_bucket = Window.partitionBy("user_id", "_c", "_cn").orderBy("_bucket")
-    carry = last.select(
-        *[F.col(c).alias(f"_k{c}") for c in part],
-        F.lag("_last_ms").over(by_bucket).alias("_carry"),
-        F.row_number().over(by_bucket).alias("_bucket_rank"),
-        F.concat(F.col("user_id"), F.lit(":"), F.col("_chan")).alias("_row_key"))
+    Hot visitors: the last click of the previous bucket, from a per-bucket
+    aggregate of their clicks only (combined in every task, so one row per
+    bucket crosses the network).  First buckets: the stored visit, from the
+    distinct visitors joined to history.  None when neither applies, so the
+    common case costs a single shuffle.
+    """
+    part = ["user_id", "_c", "_cn", "_bucket"]
+    parts = []
+    if any_hot:
+        last_ms = (F.max_by("_ms", F.col("seq")) if order == "arrival" else F.max("_ms"))
+        buckets = (keyed.filter("_hot").groupBy(*part).agg(last_ms.alias("_last_ms"))
+                   .withColumn("_carry", F.lag("_last_ms").over(
+                       Window.partitionBy("user_id", "_c", "_cn").orderBy("_bucket")))
+                   .select(*part, "_carry"))
+        parts.append(buckets)
     if history is not None:
-        stored = history_millis(history).withColumnRenamed("row_key", "_row_key")
-        carry = (carry.join(stored, "_row_key", "left")
-                 .withColumn("_carry", F.when(F.col("_bucket_rank") == 1, F.col("hist_ms"))
-                             .otherwise(F.col("_carry")))
-                 .drop("hist_ms"))
-    carry = carry.drop("_bucket_rank", "_row_key")
-
-    cond = [F.col(c) == F.col(f"_k{c}") for c in part]
-    joined = lagged.join(carry, cond[0] & cond[1] & cond[2] & cond[3], "left")
-    prev = F.coalesce(F.col("_prev_in"), F.col("_carry"))
-    flagged = joined.select(*cols, *flags_from_previous(F.col("_ms"), prev))
-    return flagged.unionByName(blanks)
+        first = Window.partitionBy("user_id", "_c", "_cn")
+        visitors = (keyed.groupBy(*part).agg(F.first("channel_id").alias("channel_id"))
+                    .withColumn("_first", F.col("_bucket") == F.min("_bucket").over(first))
+                    .filter("_first")
+                    .withColumn("row_key", visitor_key()))
+        stored = (visitors.join(history_millis(history), "row_key")
+                  .select(*part, F.col("hist_ms").alias("_carry")))
+        parts.append(stored)
+    if not parts:
+        return None
+    carry = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    # a bucket can appear in both parts only as a visitor's first bucket, where
+    # the previous-bucket carry is NULL; keep the non-NULL one
+    carry = carry.groupBy(*part).agg(F.max("_carry").alias("_carry"))
+    return carry.select(*[F.col(c).alias(f"_k{c}") for c in part], "_carry")
 
 
 def history_lookup(clicks: DataFrame, history: DataFrame) -> DataFrame:

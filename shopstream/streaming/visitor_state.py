@@ -19,6 +19,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -46,15 +47,23 @@ class LastVisitProcessor(StatefulProcessor):
         self._last = handle.getValueState("last_visit_ms", "ms LONG")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values("seq", kind="stable", ignore_index=True)
-        ms = batch["ms"].astype("int64")
-        prev = ms.shift(1).astype("Int64")
+        # numpy on the columns: this runs once per visitor and micro-batch
+        frames = list(rows)
+        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        seq = batch["seq"].to_numpy()
+        if len(seq) > 1 and (seq[1:] < seq[:-1]).any():
+            batch = batch.iloc[np.argsort(seq, kind="stable")]
+        ms = batch["ms"].to_numpy(dtype="int64")
+        prev = np.empty(len(ms), dtype="int64")
+        prev[1:] = ms[:-1]
+        missing = np.zeros(len(ms), dtype=bool)
         stored = self._last.get()  # None for a visitor seen for the first time
-        prev.iloc[0] = stored[0] if stored is not None else pd.NA
-        self._last.update((int(ms.iloc[-1]),))
-        batch["prev_ms"] = prev
-        yield batch[CARRIED + ["ms", "prev_ms"]]
+        if stored is None:
+            prev[0], missing[0] = 0, True
+        else:
+            prev[0] = stored[0]
+        self._last.update((int(ms[-1]),))
+        yield batch[CARRIED + ["ms"]].assign(prev_ms=pd.arrays.IntegerArray(prev, missing))
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
         self._last.update((int(initialState["hist_ms"].iloc[0]),))
