@@ -90,7 +90,7 @@ def channel_pv_uv(flagged: DataFrame) -> DataFrame:
 def channel_freshness(flagged: DataFrame, hourly_old_only: bool = False) -> DataFrame:
     """New versus returning visitors per channel and period.
 
-    ``hourly_old_only`` reproduces the original report, which counted
+    ``hourly_old_only`` gives the legacy form of the report, which counts
     returning visitors only at hour grain (0 on day and month rows).
     """
     report = traffic_report(flagged)

@@ -2,8 +2,7 @@
 
 Each function takes a session and the folder holding ``click_log.parquet``
 (and, where needed, ``user_history.parquet`` and ``metric_totals.parquet``)
-and returns a DataFrame; nothing is collected to the driver.  The job
-functions at the end also write their tables.
+and returns a DataFrame; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

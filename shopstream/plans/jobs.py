@@ -4,7 +4,7 @@ Every job reads its raw inputs once, writes intermediate results to the
 shared checkpoint folder where a result feeds several outputs (this also cuts
 lineage, so a lost executor recomputes from the written table, not from the
 raw topic), and writes final tables to a new location.  Nothing is collected
-to the driver except row counts and the size check of the hot-visitor set.
+to the Spark driver except the size check of the hot-visitor set.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ stored history refreshed with the latest delta per visitor
 because batch ids restart at 0 with a new checkpoint.
 
 There is no watermark: late clicks always reach the totals, and the
-micro-batch plays the role of the original's short flush window.
+micro-batch plays the role of a short flush window.
 """
 
 from __future__ import annotations
