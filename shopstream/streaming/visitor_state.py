@@ -4,7 +4,7 @@ Streams cannot use ``lag``, so each visitor (user_id, channel_id) keeps one
 value in the state store: the event time of its last click by arrival order.
 A micro-batch's rows of one visitor may arrive in any order; they are sorted
 by ``seq`` and each row is given the previous click's time (from the batch or
-from state).  The processor emits only that previous time; the flags are then
+from state) by a ``transformWithState`` processor.  The processor emits only that previous time; the flags are then
 derived on the JVM with the same column expressions as the batch job, so
 stream and batch cannot drift apart.  State never expires: "new ever" needs
 the whole history.  Blank users need no state and bypass the operator.
@@ -19,10 +19,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -41,32 +39,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class LastVisitProcessor(StatefulProcessor):
-    """Keeps the last arrival-order visit time of one visitor."""
+    """Keeps the last arrival-order visit time of one visitor.
+
+    Rows come and go as plain Rows: per visitor and micro-batch there are only
+    a few, so building a pandas frame for each would cost more than the work.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._last = handle.getValueState("last_visit_ms", "ms LONG")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        # numpy on the columns: this runs once per visitor and micro-batch
-        frames = list(rows)
-        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seq = batch["seq"].to_numpy()
-        if len(seq) > 1 and (seq[1:] < seq[:-1]).any():
-            batch = batch.iloc[np.argsort(seq, kind="stable")]
-        ms = batch["ms"].to_numpy(dtype="int64")
-        prev = np.empty(len(ms), dtype="int64")
-        prev[1:] = ms[:-1]
-        missing = np.zeros(len(ms), dtype=bool)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         stored = self._last.get()  # None for a visitor seen for the first time
-        if stored is None:
-            prev[0], missing[0] = 0, True
-        else:
-            prev[0] = stored[0]
-        self._last.update((int(ms[-1]),))
-        yield batch[CARRIED + ["ms"]].assign(prev_ms=pd.arrays.IntegerArray(prev, missing))
+        prev = stored[0] if stored is not None else None
+        for row in sorted(rows, key=lambda r: r.seq):
+            values = row.asDict()
+            values["prev_ms"] = prev
+            prev = values["ms"]
+            yield Row(**values)
+        self._last.update((prev,))
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        self._last.update((int(initialState["hist_ms"].iloc[0]),))
+        self._last.update((int(initialState.hist_ms),))
 
     def close(self) -> None:
         pass
@@ -96,7 +89,7 @@ def flag_stream(clicks: DataFrame, history: DataFrame | None = None) -> DataFram
     initial = None
     if history is not None:
         initial = history_state(history).groupBy("user_id", "channel_id")
-    stated = keyed.groupBy("user_id", "channel_id").transformWithStateInPandas(
+    stated = keyed.groupBy("user_id", "channel_id").transformWithState(
         statefulProcessor=LastVisitProcessor(), outputStructType=STATE_OUTPUT,
         outputMode="Append", timeMode="None", initialState=initial)
     flagged = stated.select(
