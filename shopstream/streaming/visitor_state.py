@@ -7,7 +7,7 @@ by ``seq`` and each row is given the previous click's time (from the batch or
 from state) by a ``transformWithState`` processor.  The processor emits only that previous time; the flags are then
 derived on the JVM with the same column expressions as the batch job, so
 stream and batch cannot drift apart.  State never expires: "new ever" needs
-the whole history.  Blank users need no state and bypass the operator.
+the whole history.  Blank users need no state and are never stored.
 
 Stored history seeds the state through ``initialState``; its row key is
 ``user:channel``, read from the row's own columns when they agree with the
@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from shopstream.functions.columns import is_blank
-from shopstream.operators.visitors import all_new_flags, flags_from_previous, history_millis
+from shopstream.operators.visitors import flags_from_previous, history_millis
 
 # Columns carried through the stateful operator (event time travels as epoch ms).
 CARRIED = ["seq", "hits", "user_id", "channel_id", "browser", "network", "area"]
-STATE_OUTPUT = ("seq LONG, hits LONG, user_id STRING, channel_id STRING, browser STRING, "
-                "network STRING, area STRING, ms LONG, prev_ms LONG")
+BLANK_SALT = 64
+STATE_OUTPUT = ("_blank BOOLEAN, seq LONG, hits LONG, user_id STRING, channel_id STRING, browser STRING, "
+                "network STRING, area STRING, _salt LONG, ms LONG, prev_ms LONG")
 
 
 # Ship the processor class by value so Python workers need not have this
@@ -49,6 +50,11 @@ class LastVisitProcessor(StatefulProcessor):
         self._last = handle.getValueState("last_visit_ms", "ms LONG")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        if key[0]:
+            # blank users have no history: every click is new, nothing is stored
+            for row in rows:
+                yield Row(**row.asDict(), prev_ms=None)
+            return
         stored = self._last.get()  # None for a visitor seen for the first time
         prev = stored[0] if stored is not None else None
         for row in sorted(rows, key=lambda r: r.seq):
@@ -81,19 +87,28 @@ def history_state(history: DataFrame) -> DataFrame:
 def flag_stream(clicks: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """First-visit flags on a stream of decoded clicks (with ``area``).
 
+    Every click goes through one stateful operator, so each micro-batch reads
+    and parses its input once.  The grouping key is (blank, user, channel,
+    salt): a visitor's salt is 0; blank users, who need no state, are spread
+    over ``BLANK_SALT`` groups by ``seq`` so they never form one hot group.
     Output: the carried columns, ``event_time`` and the four flags.
     """
     blank = is_blank("user_id")
-    keyed = (clicks.filter(~blank)
-             .select(*CARRIED, F.unix_millis("event_time").alias("ms")))
+    keyed = clicks.select(
+        blank.alias("_blank"), *CARRIED,
+        F.when(blank, F.pmod(F.col("seq"), F.lit(BLANK_SALT))).otherwise(F.lit(0))
+        .cast("bigint").alias("_salt"),
+        F.unix_millis("event_time").alias("ms"))
+    keys = ["_blank", "user_id", "channel_id", "_salt"]
     initial = None
     if history is not None:
-        initial = history_state(history).groupBy("user_id", "channel_id")
-    stated = keyed.groupBy("user_id", "channel_id").transformWithState(
+        initial = (history_state(history)
+                   .select(F.lit(False).alias("_blank"), "user_id", "channel_id",
+                           F.lit(0).cast("bigint").alias("_salt"), "hist_ms")
+                   .groupBy(*keys))
+    stated = keyed.groupBy(*keys).transformWithState(
         statefulProcessor=LastVisitProcessor(), outputStructType=STATE_OUTPUT,
         outputMode="Append", timeMode="None", initialState=initial)
-    flagged = stated.select(
+    return stated.select(
         *CARRIED, F.timestamp_millis("ms").alias("event_time"),
         *flags_from_previous(F.col("ms"), F.col("prev_ms")))
-    blanks = clicks.filter(blank).select(*CARRIED, "event_time", *all_new_flags())
-    return flagged.unionByName(blanks)
