@@ -61,11 +61,6 @@ def starts_json_object(text: Column | str) -> Column:
     return _col(text).rlike(r"^[ \t\r\n]*\{")
 
 
-def variant_type(v: Column) -> Column:
-    """Type name of a scalar VARIANT value (BIGINT, STRING, DOUBLE, ...)."""
-    return F.schema_of_variant(v)
-
-
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 

@@ -65,14 +65,6 @@ def accumulate_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
             .agg(*[F.sum(m).cast("bigint").alias(m) for m in ALL_MEASURES]))
 
 
-def sum_deltas(deltas: list[DataFrame] | DataFrame) -> DataFrame:
-    """Add up per-batch report deltas (long form) into totals."""
-    if isinstance(deltas, list):
-        deltas = reduce(DataFrame.unionByName, deltas)
-    return (deltas.groupBy(*TOTALS_KEY)
-            .agg(*[F.sum(m).cast("bigint").alias(m) for m in ALL_MEASURES]))
-
-
 def upsert_rows(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Set the cells given in ``updates`` and keep every other stored cell.
 
