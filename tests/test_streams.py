@@ -133,6 +133,12 @@ def test_mirror_stream_out_of_order_equals_batch(spark):
                 changes.apply_mutations(changes.changes_to_mutations(decoded), base).collect()}
     assert got == expected
     assert mirror_stream.mirror_rejects(spark, out).count() == 1
+    # the published mirror, one partition per table, is the next stored base
+    target = os.path.join(work, "published")
+    mirror_stream.publish_mirror(spark, base, out, target)
+    assert [n for n in os.listdir(target) if n.startswith("table_name=")] == ["table_name=mysql.mall.t"]
+    published = spark.read.schema(schemas.MIRROR_ROWS).parquet(target)
+    assert {r.row_key: dict(r.cells) for r in published.collect()} == expected
 
 
 def test_watermark_drops_rows_behind_it(spark):
