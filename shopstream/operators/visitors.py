@@ -28,9 +28,14 @@ from shopstream.functions.columns import MS_PER_DAY, MS_PER_HOUR, exact_millis,
 
 FLAG_COLUMNS = ["is_new", "is_hour_new", "is_day_new", "is_month_new"]
 
+# A visitor with more clicks than this is split into buckets.  A bucket holds
+# at most 4M consecutive messages (arrival order) or one minute of event time:
+# even a visitor with a third of ~1e11 clicks over 40 days then puts about
+# half a million rows in one bucket.  At most clicks / threshold visitors are
+# hot, and that set is broadcast only up to a million keys.
 DEFAULT_HOT_THRESHOLD = 1_000_000
 DEFAULT_SEQ_BUCKET = 1 << 22
-DEFAULT_TIME_BUCKET_MS = MS_PER_HOUR
+DEFAULT_TIME_BUCKET_MS = 60_000
 MAX_BROADCAST_HOT_KEYS = 1_000_000
 
 
