@@ -73,6 +73,40 @@ def run_metric_totals(spark: SparkSession, tables_dir: str, reports_dir: str, ta
     return target
 
 
+def run_click_increment(spark: SparkSession, clicks_path: str, history_path: str,
+                        totals_path: str, out_dir: str) -> dict[str, str]:
+    """One incremental load: new landed clicks onto stored history and totals.
+
+    Writes the new totals (in the stored text form), the refreshed history and
+    the click rejects under ``out_dir``; the next load reads them as its stored
+    inputs.  Loads taken in ``seq`` order add up to one load of all clicks.
+    Inputs are never overwritten while they are read.
+    """
+    if os.path.abspath(out_dir) in {os.path.abspath(p) for p in (history_path, totals_path)}:
+        raise ValueError("write the new history and totals to a new location")
+    parsed = _stage(spark, clicks.parse_click_messages(read_click_topic(spark, clicks_path)),
+                    "parsed-clicks")
+    decoded = parsed.filter(F.col("reason").isNull()).select(*clicks.CLICK_COLUMNS)
+    history = read_table(spark, history_path, schemas.USER_HISTORY)
+    stored = totals.read_totals(spark, totals_path)
+    flagged = visitors.visitor_flags(decoded, history=history)
+    new_totals = totals.accumulate_totals(stored, traffic.all_reports(flagged))
+    written = {name: os.path.join(out_dir, name)
+               for name in ("metric_totals", "user_history", "click_rejects")}
+    text_form = [F.col(c).cast("string").alias(c) if c in traffic.ALL_MEASURES else F.col(c)
+                 for c in new_totals.columns]
+    row_key = F.concat_ws(":", "channel_id", "period", "dimension")
+    (new_totals.select(*text_form, row_key.alias("row_key"))
+     .select(*schemas.METRIC_TOTALS.fieldNames())
+     .write.mode("overwrite").parquet(written["metric_totals"]))
+    visitors.refresh_history(history, visitors.visitor_history(decoded)).write.mode(
+        "overwrite").parquet(written["user_history"])
+    (parsed.filter(F.col("reason").isNotNull())
+     .select("seq", "topic_partition", "topic_offset", "value", "reason")
+     .write.mode("overwrite").parquet(written["click_rejects"]))
+    return written
+
+
 def run_payment_report(spark: SparkSession, mirror: DataFrame, out_dir: str,
                        table: str = orders.DEFAULT_ORDERS_TABLE) -> dict[str, str]:
     """Order rejects and the payment analysis table (overwritten) from a mirror."""

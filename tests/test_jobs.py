@@ -88,3 +88,31 @@ def test_two_loads_equal_one(spark, sf_small):
     cols = totals.TOTALS_COLUMNS
     assert sorted(map(tuple, second.select(*cols).collect()), key=str) == \
         sorted(map(tuple, once.select(*cols).collect()), key=str)
+
+
+def test_incremental_job_two_loads_equal_one(spark, sf_small):
+    """The increment job run twice on a seq split writes the totals of one run."""
+    landed = read_table(spark, os.path.join(sf_small, "click_log.parquet"), schemas.CLICK_LOG)
+    cut = landed.approxQuantile("msg_seq", [0.5], 0.0)[0]
+    scratch = tempfile.mkdtemp(prefix="increments-")
+    for name, part in (("first", landed.filter(F.col("msg_seq") <= cut)),
+                       ("second", landed.filter(F.col("msg_seq") > cut)),
+                       ("all", landed)):
+        part.write.parquet(os.path.join(scratch, "clicks-" + name))
+    history = os.path.join(sf_small, "user_history.parquet")
+    stored = os.path.join(sf_small, "metric_totals.parquet")
+    first = jobs.run_click_increment(spark, os.path.join(scratch, "clicks-first"), history, stored,
+                                     os.path.join(scratch, "out-first"))
+    second = jobs.run_click_increment(spark, os.path.join(scratch, "clicks-second"),
+                                      first["user_history"], first["metric_totals"],
+                                      os.path.join(scratch, "out-second"))
+    once = jobs.run_click_increment(spark, os.path.join(scratch, "clicks-all"), history, stored,
+                                    os.path.join(scratch, "out-once"))
+    cols = totals.TOTALS_COLUMNS
+
+    def read(path):
+        return sorted(map(tuple, spark.read.parquet(path).select(*cols).collect()), key=str)
+
+    assert read(second["metric_totals"]) == read(once["metric_totals"])
+    assert sorted(map(tuple, spark.read.parquet(second["user_history"]).collect()), key=str) == \
+        sorted(map(tuple, spark.read.parquet(once["user_history"]).collect()), key=str)
