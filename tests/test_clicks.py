@@ -204,3 +204,17 @@ def test_collector_wrapping(spark):
     assert set(out) == {1, 4}
     assert out[1] == {"count": 1, "message": '{"userID": 1}', "timestamp": ms("2026-03-01 10:00:00") + 123}
     assert out[4]["message"] == "not json"
+
+
+def test_repeated_rows_flag_once(spark):
+    when = ms("2026-03-01 10:00")
+    rows = [(1, click_message("u", "1", when)), (1, click_message("u", "1", when)),
+            (2, click_message("u", "1", when + 3_600_000)), (2, click_message("u", "1", when + 3_600_000))]
+    decoded = clicks.decode_clicks(click_topic(click_log(spark, rows)))
+    for order in ("arrival", "event_time"):
+        flagged = visitors.visitor_flags(decoded, order=order).collect()
+        by_seq = {}
+        for r in flagged:
+            by_seq.setdefault(r.seq, []).append(f"{r.is_new}{r.is_hour_new}{r.is_day_new}{r.is_month_new}")
+        assert sorted(by_seq[1]) == ["0000", "1111"]
+        assert sorted(by_seq[2]) == ["0000", "0100"]
