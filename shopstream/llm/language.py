@@ -96,7 +96,7 @@ class LanguageModel:
                 names = np.array(self.languages, dtype=object)[best]
             else:
                 names, score = np.full(len(codes), UNKNOWN, dtype=object), np.zeros(len(codes))
-            far = score < self.limits[np.searchsorted(SNIPPETS, letters).clip(0, len(SNIPPETS) - 1)]
+            far = score < self.limits[np.searchsorted(SNIPPETS, letters, side="right")]
             blank = letters == 0
             found.append(pd.DataFrame({"lang_pred": np.where(blank, UNKNOWN, names),
                                        "score": np.where(blank, 0.0, score).astype(float),
@@ -114,7 +114,7 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} language labels")
     if not sizes:
-        return labelled
+        return labelled.withColumn("draw", F.lit(0.0))
     share = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, min(1.0, 1.5 * per_language / n + 50 / n))])
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     some = labelled.withColumn("draw", draw).where(F.col("draw") < share[F.col("lang")])
@@ -154,15 +154,17 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
         centres = _cluster(_unit(np.log1p(np.array([ngram_counts(c) for c in codes])) * idf), centroids)
         limits = []
         for size in SNIPPETS:
-            pieces = [c[c != 32][:0] if len(c) < size else c[(len(c) - size) // 2:][:size] for c in codes]
-            pieces = [p for p in pieces if (p != 32).sum() >= size // 2]
-            near = [float((_unit(np.log1p(ngram_counts(p)) * idf) @ centres.T).max()) for p in pieces]
-            limits.append(min(near, default=0.0))
+            pieces = [c[(len(c) - size) // 2:][:size] for c in codes if len(c) >= size]
+            near = [float((_unit(np.log1p(ngram_counts(p)) * idf) @ centres.T).max()) for p in pieces
+                    if (p != 32).sum() >= size // 2]
+            limits.append(min(near, default=1.0))
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centres), "limits": [limits] * len(centres)})
 
     fitted = sorted(sample.groupBy("lang").applyInPandas(
         fit_one, "lang string, centroid array<float>, limits array<double>").collect(), key=lambda r: (r[0], r[1]))
-    limits = np.array([r[2] for r in fitted]).reshape(-1, len(SNIPPETS)).min(axis=0, initial=1.0) * MARGIN
+    least = np.array([r[2] for r in fitted]).reshape(-1, len(SNIPPETS)).min(axis=0, initial=1.0)
+    known = np.where(least < 1, least, 0.0)  # sizes that no sample text reaches take the limit of shorter ones
+    limits = np.concatenate(([0.0], np.maximum.accumulate(known) * MARGIN))
     return LanguageModel([r[0] for r in fitted], np.array([r[1] for r in fitted], dtype=np.float32), idf, limits)
 
 
