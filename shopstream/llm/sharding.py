@@ -40,8 +40,9 @@ def propagate(members: DataFrame, shards: int, rounds: int = 5, slack: float = 0
     """Move linked members to common shards: (hub, home) -> label.
 
     ``members`` has one row per document with its ``hub`` (what links it to
-    others, null for none) and its ``home`` shard.  A round never fills a
-    shard beyond its quota of 1 / shards of the rows plus ``slack``.
+    others, null for none) and its ``home`` shard.  A round lets in
+    what the quota (1 / shards of the rows, plus ``slack``) leaves free and what
+    other documents leave behind.
     """
     pieces = members.where("hub is not null").groupBy("hub", "home").agg(F.count("*").alias("rows"))
     pieces = pieces.withColumn("copies", F.sum("rows").over(Window.partitionBy("hub")))
@@ -61,10 +62,11 @@ def propagate(members: DataFrame, shards: int, rounds: int = 5, slack: float = 0
         asked = moving.join(wanted, "hub").withColumn("moves", F.col("label") != F.col("wish"))
         asked = stage_table(asked, "shard-wishes")
         inflow = dict(asked.where("moves").groupBy("wish").agg(F.sum("rows")).collect())
+        outflow = dict(asked.where("moves").groupBy("label").agg(F.sum("rows")).collect())
         if not inflow:
             break
         chance = F.create_map(*[F.lit(x) for s in range(shards) for x in (
-            s, min(1.0, max(0.0, quota - load.get(s, 0)) / max(inflow.get(s, 0), 1)))])
+            s, min(1.0, max(0.0, quota - load.get(s, 0) + outflow.get(s, 0)) / max(inflow.get(s, 0), 1)))])
         draw = F.pmod(F.xxhash64("hub", "home", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
         moving = stage_table(asked.select(
             "hub", "home", "rows",
