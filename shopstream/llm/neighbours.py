@@ -52,15 +52,15 @@ def _axes_column(tables: int, probes: int):
     """Per vector, the probed axes of every table as table * 2^20 + axis."""
     @F.pandas_udf("array<int>")
     def axes(vectors: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(vectors), dtype=object)
+        out: list = [None] * len(vectors)
         sizes = vectors.map(len)
         for size in sizes.unique():
             at = np.flatnonzero(sizes == size)
             rows = np.array(vectors.iloc[at].tolist(), dtype=np.float64)
             codes = np.concatenate([(t << 20) + nearest_axes(rows, t, probes) for t in range(tables)], axis=1)
-            for i, row in zip(at, codes.astype(np.int32)):
-                out.iat[i] = row
-        return out
+            for i, row in zip(at, codes.tolist()):
+                out[i] = row
+        return pd.Series(out, dtype=object)
     return axes
 
 
