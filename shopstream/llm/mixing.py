@@ -70,7 +70,7 @@ def _order(length_power: float):
     return odds / (1 + odds)
 
 
-def sampling_plan(sized: DataFrame, bins: int = 16384, length_power: float = 0.25, **targets) -> DataFrame:
+def sampling_plan(sized: DataFrame, bins: int = 4096, length_power: float = 0.25, **targets) -> DataFrame:
     """Per source: its target, certain copies, and where its sample ends in the order."""
     sources = source_targets(sized, length_power=length_power, **targets)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
