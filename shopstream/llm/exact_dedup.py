@@ -3,7 +3,8 @@
 Texts are compared without ASCII white space.  Spark samples splitters and
 range-partitions the normalised text, sorts each partition externally, and a
 window over the sorted rows compares neighbours in full, so equal texts form
-runs.  A text that very many documents share is cut into a bounded number of
+runs.  Splitters are the first characters and a hash of the text, so that what
+the driver samples doesn't grow with text length.  A text that very many documents share is cut into a bounded number of
 runs (``cuts``) by a hash of the document id: its rows spread over partitions,
 and only one short row per run and digest meets again when runs are merged.
 """
@@ -30,19 +31,20 @@ def mark_exact_copies(documents: DataFrame, cuts: int = 64) -> DataFrame:
         without_spaces(F.col("text")).alias("normal"),
         F.char_length(text_or_empty(F.col("text"))).alias("points"),
         F.pmod(F.xxhash64("doc_id"), F.lit(cuts)).alias("cut"))
-    run = (Window.partitionBy("normal", "cut")
+    rows = rows.withColumns({"head": F.left("normal", F.lit(16)), "hash": F.xxhash64("normal")})
+    run = (Window.partitionBy("head", "hash", "cut", "normal")
            .orderBy(F.desc("points"), F.col("doc_id").asc_nulls_last())
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_runs = rows.repartitionByRange("normal", "cut").select(
+    in_runs = rows.repartitionByRange("head", "hash", "cut").select(
         "doc_id",
         F.row_number().over(run).alias("position"),
         F.first(F.struct((-F.col("points")).alias("shortness"), F.col("doc_id").isNull().alias("unnamed"),
-                         F.col("doc_id").alias("head"))).over(run).alias("best"),
+                         F.col("doc_id").alias("doc_id"))).over(run).alias("best"),
         F.sha2("normal", 256).alias("text_sha256"))
     staged = stage_table(in_runs, "exact-runs")
     texts = staged.groupBy("text_sha256").agg(F.count("*").alias("group_size"), F.min("best").alias("winner"))
     return staged.join(texts, "text_sha256").select(
-        "doc_id", F.col("winner.head").alias("keep_id"), "group_size",
+        "doc_id", F.col("winner.doc_id").alias("keep_id"), "group_size",
         ((F.col("position") == 1) & (F.col("best") == F.col("winner"))).alias("kept"),
         "text_sha256")
 
