@@ -18,12 +18,10 @@ concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.columns import CLICK_GRAINS, is_blank, utc_labels
+from shopstream.functions.columns import CLICK_GRAINS, MS_PER_HOUR, is_blank, utc_labels
 from shopstream.operators.clicks import area
 
 GRAIN_FLAG = {"hour": "is_hour_new", "day": "is_day_new", "month": "is_month_new"}
@@ -112,51 +110,47 @@ def dimension_report(flagged: DataFrame, dimension: str) -> DataFrame:
         "channel_id", dimension, "grain", "period", *MEASURES)
 
 
-def all_reports(flagged: DataFrame) -> DataFrame:
-    """All six reports in long form from a single aggregation.
+def all_reports(flagged: DataFrame, reports: list[str] | None = None) -> DataFrame:
+    """All six reports, or the named ones, in long form from one pass over the clicks.
 
-    Each flagged click is expanded to one row per (dimension kind, grain); the
-    channel-level reports are the browser rows summed over browser (every
-    click has exactly one browser value, NULL included), and channel heat is
-    the month rows summed over months.  Only the first aggregation sees
-    click-level data; the others run on its small output.
+    Clicks are first summed per channel, hour and dimension values, with the
+    counts of every grain side by side.  Only these few rows are expanded to
+    the reports and grains and summed again.
     """
+    chosen = list(REPORTS) if reports is None else reports
+    if unknown := set(chosen) - set(REPORTS):
+        raise ValueError(f"unknown reports: {sorted(unknown)}")
     if "area" not in flagged.columns:
         flagged = with_area(flagged)
-    labels = utc_labels(F.unix_millis("event_time"))
-    kinds = {"channel_area": "area", "channel_network": "network", "channel_browser": "browser"}
-    structs = [
-        F.struct(F.lit(report).alias("report"), F.col(dim).alias("dimension"),
-                 F.lit(g).alias("grain"), labels[g].alias("period"),
-                 F.col(GRAIN_FLAG[g]).alias("first"))
-        for report, dim in kinds.items() for g in CLICK_GRAINS]
-    expanded = flagged.select("channel_id", "hits", "is_new", F.inline(F.array(*structs)))
-    by_dim = (expanded.groupBy("report", "channel_id", "dimension", "grain", "period")
-              .agg(*_measures()))
-
-    channel = (by_dim.filter(F.col("report") == "channel_browser")
-               .groupBy("channel_id", "grain", "period")
-               .agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES]))
-    realhot = (channel.filter(F.col("grain") == "month").groupBy("channel_id")
-               .agg(F.sum("pv").cast("bigint").alias("visited")))
-
-    def shape(df: DataFrame, report: str) -> DataFrame:
-        keep = REPORT_MEASURES[report]
-        cols = {c: (F.col(c) if c in df.columns else F.lit(None)) for c in
-                ["channel_id", "period", "dimension", "grain"]}
-        return df.select(
+    dims = ["area", "network", "browser"]
+    hour = F.floor(F.unix_millis("event_time") / F.lit(MS_PER_HOUR))
+    first_counts = [count for g, flag in GRAIN_FLAG.items() for count in (
+        F.sum(flag).cast("bigint").alias(f"uv_{g}"),
+        F.count_if((F.col("is_new") == 0) & (F.col(flag) == 1)).cast("bigint").alias(f"old_{g}"))]
+    hourly = (flagged.withColumn("_hour", hour).groupBy("channel_id", "_hour", *dims)
+              .agg(F.sum("hits").cast("bigint").alias("pv"), F.sum("is_new").cast("bigint").alias("new_count"),
+                   *first_counts))
+    labels = utc_labels(F.col("_hour") * F.lit(MS_PER_HOUR))
+    none = F.lit(None)
+
+    def row(report: str, grain: str | None) -> Column:
+        dimension, keep = REPORTS[report]
+        counts = {"visited": F.col("pv"), "pv": F.col("pv"), "new_count": F.col("new_count"),
+                  "uv": F.col(f"uv_{grain}") if grain else none, "old_count": F.col(f"old_{grain}") if grain else none}
+        return F.struct(
             F.lit(report).alias("report"),
-            cols["channel_id"].cast("string").alias("channel_id"),
-            cols["period"].cast("string").alias("period"),
-            cols["dimension"].cast("string").alias("dimension"),
-            cols["grain"].cast("string").alias("grain"),
-            *[(F.col(m) if m in keep else F.lit(None)).cast("bigint").alias(m)
-              for m in ALL_MEASURES])
-
-    parts = [shape(realhot, "channel_realhot"), shape(channel, "channel_pvuv"),
-             shape(channel, "channel_freshness")]
-    parts += [shape(by_dim.filter(F.col("report") == r).drop("report"), r) for r in kinds]
-    return reduce(DataFrame.unionByName, parts)
+            (labels[grain] if grain else none).cast("string").alias("period"),
+            (F.col(dimension) if dimension else none).cast("string").alias("dimension"),
+            F.lit(grain).cast("string").alias("grain"),
+            *[(counts[m] if m in keep else none).cast("bigint").alias(m) for m in ALL_MEASURES])
+
+    rows = [row(r, g) for r in chosen for g in ([None] if r == "channel_realhot" else CLICK_GRAINS)]
+    if not rows:
+        rows = [row("channel_realhot", None)]
+        hourly = hourly.limit(0)
+    keys = ["report", "channel_id", "period", "dimension", "grain"]
+    return (hourly.select("channel_id", F.inline(F.array(*rows))).groupBy(*keys)
+            .agg(*[F.sum(m).cast("bigint").alias(m) for m in ALL_MEASURES]))
 
 
 def approx_channel_visitors(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:

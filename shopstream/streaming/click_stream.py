@@ -79,15 +79,15 @@ def decoded_stream(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_click_metrics(spark: SparkSession, landed: DataFrame, out_dir: str, checkpoint_dir: str,
-                      history: DataFrame | None = None,
-                      trigger: dict | None = None) -> list[StreamingQuery]:
+                      history: DataFrame | None = None, trigger: dict | None = None,
+                      reports: list[str] | None = None) -> list[StreamingQuery]:
     """Start the click metrics stream; returns the (rejects, metrics) queries.
 
     ``landed`` is a streaming DataFrame in the landed click-topic shape
     (:func:`shopstream.sources.topics.stream_landed` or ``stream_kafka``).
     ``history`` (a user_history table) seeds the visitor state on the first
     start; later starts resume from the checkpointed state.  ``trigger``
-    defaults to ``availableNow``.
+    defaults to ``availableNow``; ``reports`` names the reports to keep (all).
     """
     ensure_state_store(spark)
     clicks, rejects = decoded_stream(landed)
@@ -100,7 +100,7 @@ def run_click_metrics(spark: SparkSession, landed: DataFrame, out_dir: str, chec
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            all_reports(batch).write.mode("overwrite").parquet(
+            all_reports(batch, reports).write.mode("overwrite").parquet(
                 os.path.join(out_dir, REPORT_DELTAS, f"batch_id={batch_id}"))
             batch_last_visits(batch).write.mode("overwrite").parquet(
                 os.path.join(out_dir, HISTORY_DELTAS, f"batch_id={batch_id}"))

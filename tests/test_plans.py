@@ -14,7 +14,11 @@ def test_flag_to_report_plan_budget(spark, sf_small):
     # carry join; the report adds one aggregation shuffle.
     plan = plan_text(clicks.channel_browser(spark, sf_small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange hashpartitioning") <= 5
+    assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_all_reports_flag_clicks_once(spark, sf_small):
+    assert plan_text(clicks.click_metrics_backfill(spark, sf_small)).count("lag(") <= 2
 
 
 def test_mirror_state_plan(spark, sf_small):
