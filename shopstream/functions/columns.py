@@ -53,12 +53,12 @@ def is_blank(text: Column | str) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")
 
 
-def starts_json_object(text: Column | str) -> Column:
-    """True when the first non-blank character is '{'.
+def looks_like_json_object(text: Column | str) -> Column:
+    """True when the first and last non-blank characters are the braces of an object.
 
-    Combined with a successful JSON parse this proves the text is an object.
+    Parsers stop after the first value, so the end is checked here too.
     """
-    return _col(text).rlike(r"^[ \t\r\n]*\{")
+    return _col(text).rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
 
 
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")

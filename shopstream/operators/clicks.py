@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopstream import schemas
 from shopstream.functions.columns import (
-    INTEGER_VARIANT_TYPES, filter_computed, starts_json_object, utc_labels)
+    INTEGER_VARIANT_TYPES, filter_computed, looks_like_json_object, utc_labels)
 
 CLICK_COLUMNS = ["seq", "hits", "event_time"] + list(schemas.CLICK_FIELDS.values())
 
@@ -41,7 +41,7 @@ def parse_click_messages(topic: DataFrame) -> DataFrame:
     env = topic.select(*carried, "value", F.try_parse_json("value").alias("_env"))
     members = env.select(
         *carried, "value",
-        (F.col("_env").isNotNull() & starts_json_object("value")).alias("_env_ok"),
+        (F.col("_env").isNotNull() & looks_like_json_object("value")).alias("_env_ok"),
         F.try_variant_get("_env", "$.timestamp", "variant").alias("_tsv"),
         F.try_variant_get("_env", "$.message", "variant").alias("_msgv"),
         F.try_variant_get("_env", "$.count", "bigint").alias("_count"))
@@ -52,11 +52,11 @@ def parse_click_messages(topic: DataFrame) -> DataFrame:
         F.when(ts_ok, F.variant_get("_tsv", "$", "bigint")).alias("_ts"),
         F.when(msg_is_text, F.variant_get("_msgv", "$", "string")).alias("_msg"),
         "_count")
-    click = F.from_json("_msg", schemas.CLICK_MESSAGE)
+    click = F.from_json("_msg", schemas.CLICK_MESSAGE, {"allowSingleQuotes": "false"})
     parsed = staged.withColumn("_click", click)
     inner_ok = (F.col("_click").isNotNull()
                 & F.col("_click._corrupt_record").isNull()
-                & starts_json_object("_msg"))
+                & looks_like_json_object("_msg"))
     reason = (F.when(~F.col("_env_ok"), F.lit(REJECT_NOT_JSON))
               .when(~F.col("_ts_ok"), F.lit(REJECT_NO_TIMESTAMP))
               .when(F.col("_msg").isNull() | ~inner_ok, F.lit(REJECT_BAD_MESSAGE)))

@@ -30,9 +30,9 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def whole_count(text: Column) -> Column:
-    """A stored count as BIGINT; blank, NULL or non-numeric text counts as 0."""
+    """A stored count as BIGINT; blank, NULL, non-numeric or larger text counts as 0."""
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]{1,18}$"), trimmed.cast("bigint")).otherwise(F.lit(0))
+    return F.coalesce(F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("bigint")), F.lit(0))
 
 
 def _measure_for(report: Column, measure: str, value: Column) -> Column:

@@ -71,9 +71,10 @@ def all_new_flags() -> list[Column]:
 def history_millis(history: DataFrame) -> DataFrame:
     """Stored visits usable as a starting point: (row_key, hist_ms).
 
-    A stored time counts only when it is a whole number of epoch milliseconds.
+    A stored visit counts only with a non-blank stored user and a time that is
+    a whole number of epoch milliseconds.
     """
-    return (history
+    return (history.filter(~is_blank("user_id"))
             .select("row_key", exact_millis("last_visited_time").alias("hist_ms"))
             .filter(F.col("hist_ms").isNotNull()))
 
@@ -234,3 +235,23 @@ def refresh_history(history: DataFrame, last_visits: DataFrame) -> DataFrame:
         F.when(touched, F.col("_u")).otherwise(F.col("user_id")).alias("user_id"),
         F.when(touched, F.col("_c")).otherwise(F.col("channel_id")).alias("channel_id"),
         F.when(touched, F.col("_t")).otherwise(F.col("last_visited_time")).alias("last_visited_time"))
+
+
+def erase_visitors(history: DataFrame, mirror: DataFrame, users: DataFrame,
+                   orders_table: str = "mysql.mall.orders") -> DataFrame:
+    """Stored history and mirrored rows without the listed users, as (table_name, row_key, cells).
+
+    ``users`` has one column ``user_id``; NULL and blank ids name nobody.  A
+    history row belongs to the user before the last colon of its key, an order
+    to its ``userId`` cell; rows of other mirrored tables always stay.
+    """
+    listed = users.filter(~is_blank("user_id")).select(F.col("user_id").alias("_user")).distinct()
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value"))
+                      for c in ("user_id", "channel_id", "last_visited_time")])
+    visits = history.select(
+        F.lit("user_history").alias("table_name"), "row_key",
+        F.map_from_entries(F.filter(pairs, lambda p: p["value"].isNotNull())).alias("cells"),
+        F.regexp_extract("row_key", r"(?s)^(.*):[^:]*$", 1).alias("_user"))
+    rows = mirror.select("table_name", "row_key", "cells",
+                         F.when(F.col("table_name") == F.lit(orders_table), F.col("cells")["userId"]).alias("_user"))
+    return visits.unionByName(rows).join(listed, "_user", "left_anti").select("table_name", "row_key", "cells")

@@ -87,7 +87,8 @@ def _flags_cte(order: str, with_history: bool) -> str:
         history = r""",
 stored AS (
   SELECT row_key, last_visited_time::BIGINT AS hist_ms FROM user_history
-  WHERE regexp_matches(last_visited_time, '^-?[0-9]{1,18}$'))"""
+  WHERE regexp_matches(last_visited_time, '^-?[0-9]{1,18}$')
+    AND NOT regexp_matches(coalesce(user_id, ''), '^\s*$'))"""
         prev_hist = "epoch_ms(s.hist_ms)"
     return CLICKS_CTE + history + rf""",
 numbered AS (

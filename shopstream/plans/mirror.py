@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.operators import changes, orders
-from shopstream.session import table_path
+from shopstream.functions.columns import looks_like_json_object
+from shopstream.operators import changes, orders, visitors
+from shopstream.session import stage_table, table_path
 from shopstream.sources.topics import read_change_topic, read_table
 
 
@@ -100,3 +101,28 @@ def change_to_payment_report(spark: SparkSession, tables_dir: str,
     """Apply the change log to the stored mirror, then report payments."""
     mirror = mirror_merge_base(spark, tables_dir, only_table=table)
     return orders.payment_summary(orders.decode_orders(mirror, table))
+
+
+def category_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order amount and count per product category by pay day, month and year."""
+    mirror = mirror_rows(spark, tables_dir)
+    sold = orders.with_category(orders.decode_orders(mirror), mirror)
+    return orders.payment_summary(sold, by=("category_id", "category_name"))
+
+
+def mirror_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored mirror cells that are stale, missing or left over, judged by the change log."""
+    return changes.mirror_differences(mirror_rows(spark, tables_dir), mirror_merge_base(spark, tables_dir))
+
+
+def visitor_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit history and mirrored rows without the users named in collector requests.
+
+    The erased tables are written under the checkpoint folder and read back,
+    so no stored table is overwritten while it is read.
+    """
+    requests = read_table(spark, table_path(tables_dir, "collector_requests"), schemas.COLLECTOR_REQUESTS)
+    bodies = requests.filter(looks_like_json_object("body")).select(F.try_parse_json("body").alias("body"))
+    users = bodies.select(F.try_variant_get("body", "$.userID", "string").alias("user_id"))
+    history = read_table(spark, table_path(tables_dir, "user_history"), schemas.USER_HISTORY)
+    return stage_table(visitors.erase_visitors(history, mirror_rows(spark, tables_dir), users), "visitor-erasure")

@@ -208,3 +208,40 @@ BINLOG_MIRROR_SNAPSHOT_SQL = (
     "WITH change_log AS (SELECT row_index::BIGINT AS msg_seq, 0 AS topic_partition, "
     "0::BIGINT AS topic_offset, msg_key, NULL::TIMESTAMP AS landed_at, value FROM ("
     + BINLOG_TO_CHANGE_TOPIC_SQL + ")), " + MIRROR_SNAPSHOT_SQL[len("WITH "):])
+
+CATEGORY_SALES_REPORT_SQL = "WITH source_rows AS (SELECT * FROM mirror_rows)," + _ORDERS_CTE + r""",
+sold AS (
+  SELECT o.*, c.cells['commodityTypeId'] AS category_id, g.cells['categoryName'] AS category_name
+  FROM valid_orders o
+  LEFT JOIN mirror_rows c ON c.table_name = 'mysql.mall.commodity' AND c.row_key = o.commodity_id
+  LEFT JOIN mirror_rows g ON g.table_name = 'mysql.mall.category' AND g.row_key = c.cells['commodityTypeId'])
+SELECT category_id, category_name, grain, period, sum(pay_amount)::DECIMAL(18,2) AS total_money,
+       count(*)::BIGINT AS total_count
+FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain, unnest([day, month, year]) AS period FROM sold)
+GROUP BY ALL
+"""
+
+MIRROR_DRIFT_SQL = "WITH expected AS (" + MIRROR_MERGE_BASE_SQL + r"""),
+s AS (SELECT table_name, row_key, e.key AS column_name, e.value AS stored_value
+      FROM (SELECT table_name, row_key, unnest(map_entries(cells)) AS e FROM mirror_rows) WHERE e.value IS NOT NULL),
+x AS (SELECT table_name, row_key, e.key AS column_name, e.value AS expected_value
+      FROM (SELECT table_name, row_key, unnest(map_entries(cells)) AS e FROM expected) WHERE e.value IS NOT NULL)
+SELECT table_name, row_key, column_name, stored_value, expected_value,
+  CASE WHEN stored_value IS NULL THEN 'missing' WHEN expected_value IS NULL THEN 'surplus' ELSE 'stale' END AS drift
+FROM s FULL JOIN x USING (table_name, row_key, column_name)
+WHERE stored_value IS DISTINCT FROM expected_value
+"""
+
+VISITOR_ERASURE_SQL = r"""
+WITH listed AS (
+  SELECT DISTINCT json_extract_string(body, '$.userID') AS user_id FROM collector_requests
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT')
+SELECT 'user_history' AS table_name, row_key, map_from_entries(list_filter(
+    [{'k': 'user_id', 'v': user_id}, {'k': 'channel_id', 'v': channel_id},
+     {'k': 'last_visited_time', 'v': last_visited_time}], lambda p: p.v IS NOT NULL)) AS cells
+FROM user_history WHERE NOT EXISTS (
+  SELECT 1 FROM listed l WHERE trim(l.user_id) <> '' AND l.user_id = regexp_extract(row_key, '^(.*):[^:]*$', 1))
+UNION ALL
+SELECT table_name, row_key, cells FROM mirror_rows WHERE table_name <> 'mysql.mall.orders' OR NOT EXISTS (
+  SELECT 1 FROM listed l WHERE trim(l.user_id) <> '' AND l.user_id = cells['userId'])
+"""

@@ -4,12 +4,12 @@ Every reader declares its schema.  Batch readers return one row per landed
 row; stream readers are the same projection over a file or Kafka source, so
 the same downstream code runs on both.  In a landed topic the ordering column
 ``seq`` comes from the data (``msg_seq``); on a live Kafka topic it is built
-from (partition, offset), which is unique per message.
+from the log's time, then offset and partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
@@ -69,13 +69,22 @@ def stream_landed(spark: SparkSession, path: str, schema,
     return reader.parquet(path)
 
 
+def arrival_order(millis: Column, partition: Column, offset: Column) -> Column:
+    """One number that orders messages of all partitions by arrival.
+
+    The log's time in milliseconds leads; within one millisecond the low bits
+    of the offset and of the partition decide.
+    """
+    low = F.pmod(offset, F.lit(1 << 12)) * F.lit(1 << 10) + F.pmod(partition, F.lit(1 << 10))
+    return millis * F.lit(1 << 22) + low
+
+
 def stream_kafka(spark: SparkSession, bootstrap: str, topic: str,
                  starting_offsets: str = "latest") -> DataFrame:
     """A live Kafka topic in the landed-table shape.
 
-    ``msg_seq`` is derived from (partition, offset) so that it is unique and
-    orders the messages of one partition; it needs the Kafka connector on the
-    class path.
+    ``msg_seq`` follows arrival (:func:`arrival_order`); the Kafka connector
+    must be on the class path.
     """
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", bootstrap)
@@ -83,7 +92,7 @@ def stream_kafka(spark: SparkSession, bootstrap: str, topic: str,
            .option("startingOffsets", starting_offsets)
            .load())
     return raw.select(
-        (F.col("offset") * F.lit(1 << 10) + F.col("partition")).alias("msg_seq"),
+        arrival_order(F.unix_millis("timestamp"), F.col("partition"), F.col("offset")).alias("msg_seq"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("key").cast("string").alias("msg_key"),

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.changes import (
-    DECODED_COLUMNS, changes_to_mutations, combine_summaries, mirror_state,
+    DECODED_COLUMNS, POSITION_TYPE, WRITE_TYPE, changes_to_mutations, combine_summaries, mirror_state,
     parse_change_messages, summarize_mutations)
 from shopstream.sources.topics import change_topic
 
 SUMMARIES = "summaries"
 REJECTS = "rejects"
+SUMMARY_SCHEMA = f"table_name string, row_key string, del_pos {POSITION_TYPE}, writes array<{WRITE_TYPE}>"
 
 
 def run_mirror_sync(spark: SparkSession, landed: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -52,8 +53,7 @@ def run_mirror_sync(spark: SparkSession, landed: DataFrame, out_dir: str, checkp
 
 
 def summaries(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.option("basePath", os.path.join(out_dir, SUMMARIES))
-            .parquet(os.path.join(out_dir, SUMMARIES, "batch_id=*"))
+    return (spark.read.schema(SUMMARY_SCHEMA).parquet(os.path.join(out_dir, SUMMARIES))
             .select("table_name", "row_key", "del_pos", "writes"))
 
 
@@ -63,9 +63,8 @@ def current_mirror(spark: SparkSession, base: DataFrame | None, out_dir: str) ->
 
 
 def mirror_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.option("basePath", os.path.join(out_dir, REJECTS))
-            .parquet(os.path.join(out_dir, REJECTS, "batch_id=*"))
-            .select("seq", "value", "reason"))
+    return (spark.read.schema("seq bigint, value string, reason string")
+            .parquet(os.path.join(out_dir, REJECTS)))
 
 
 def publish_mirror(spark: SparkSession, base: DataFrame | None, out_dir: str, target: str) -> None:

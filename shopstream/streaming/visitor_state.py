@@ -72,16 +72,15 @@ class LastVisitProcessor(StatefulProcessor):
 
 
 def history_state(history: DataFrame) -> DataFrame:
-    """Stored history as (user_id, channel_id, hist_ms) for seeding the state."""
-    own = (F.col("user_id").isNotNull() & F.col("channel_id").isNotNull()
-           & (F.concat("user_id", F.lit(":"), "channel_id") == F.col("row_key")))
-    user = F.when(own, F.col("user_id")).otherwise(F.regexp_extract("row_key", r"^(.*):([^:]*)$", 1))
-    channel = F.when(own, F.col("channel_id")).otherwise(
-        F.regexp_extract("row_key", r"^(.*):([^:]*)$", 2))
-    keyed = history.select("row_key", user.alias("user_id"), channel.alias("channel_id"))
-    return (keyed.join(history_millis(history), "row_key")
-            .filter(F.col("row_key").contains(":") & ~is_blank("user_id"))
-            .select("user_id", "channel_id", "hist_ms"))
+    """Stored history as (user_id, channel_id, hist_ms) for seeding the state.
+
+    The visitor is read from the row key, split at its last colon.
+    """
+    parts = r"^(.*):([^:]*)$"
+    return (history_millis(history).filter(F.col("row_key").contains(":"))
+            .select(F.regexp_extract("row_key", parts, 1).alias("user_id"),
+                    F.regexp_extract("row_key", parts, 2).alias("channel_id"), "hist_ms")
+            .filter(~is_blank("user_id")))
 
 
 def flag_stream(clicks: DataFrame, history: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from builders import click_log, click_message, ms
 from pyspark.sql import functions as F
 
 from shopstream.operators import clicks, traffic, visitors
-from shopstream.sources.topics import click_topic
+from shopstream.sources.topics import arrival_order, click_topic
 
 # The eight clicks of the worked example: (seq, user, channel, browser, time, hits).
 EXAMPLE = [
@@ -218,3 +218,36 @@ def test_repeated_rows_flag_once(spark):
             by_seq.setdefault(r.seq, []).append(f"{r.is_new}{r.is_hour_new}{r.is_day_new}{r.is_month_new}")
         assert sorted(by_seq[1]) == ["0000", "1111"]
         assert sorted(by_seq[2]) == ["0000", "0100"]
+
+
+def test_stored_visit_without_user_is_no_history(spark):
+    clicks_in = clicks.decode_clicks(click_topic(click_log(spark, [
+        (1, click_message("u", "1", ms("2026-03-02 10:00"))), (2, click_message("v", "1", ms("2026-03-02 10:00")))])))
+    stored = spark.createDataFrame([("u:1", None, "1", "1700000000000"), ("v:1", "v", "1", "1700000000000")],
+                                   "row_key string, user_id string, channel_id string, last_visited_time string")
+    flagged = visitors.visitor_flags(clicks_in, history=stored)
+    assert {r.user_id: r.is_new for r in flagged.collect()} == {"u": 1, "v": 0}
+
+
+def test_chosen_reports_equal_their_part_of_all(spark):
+    rows = [(i, click_message(f"u{i % 5}", str(i % 3), ms("2026-03-01 00:00") + i * 7_000_000, browser="ab"[i % 2]))
+            for i in range(60)]
+    flagged = visitors.visitor_flags(clicks.decode_clicks(click_topic(click_log(spark, rows))))
+    everything = {tuple(r) for r in traffic.all_reports(flagged).collect()}
+    some = {tuple(r) for r in traffic.all_reports(flagged, ["channel_realhot", "channel_area"]).collect()}
+    assert some == {r for r in everything if r[0] in ("channel_realhot", "channel_area")}
+    assert traffic.all_reports(flagged, []).count() == 0
+
+
+def test_text_after_an_object_is_rejected(spark):
+    good = click_message("u", "1", ms("2026-03-02 10:00"))
+    inner = good.replace('"message": "{', '"message": "{').replace('}", "timestamp"', '} x", "timestamp"')
+    found = clicks.click_rejects(click_topic(click_log(spark, [(1, good), (2, good + " x"), (3, inner)]))).collect()
+    assert {(r.seq, r.reason) for r in found} == {(2, "not_json"), (3, "bad_message")}
+
+
+def test_kafka_messages_are_ordered_by_arrival(spark):
+    rows = [(1_700_000_000_000, 5, 9_000_000), (1_700_000_000_001, 2_000, 3), (1_700_000_000_002, 5, 9_000_001)]
+    log = spark.createDataFrame(rows, "at long, part int, off long")
+    order = [r[0] for r in log.select(arrival_order(F.col("at"), F.col("part"), F.col("off"))).collect()]
+    assert order == sorted(set(order)) and all(0 < n < 2**63 for n in order)

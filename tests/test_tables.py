@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from shopstream import schemas
 from shopstream.operators import totals
 
 
+def test_stored_counts_of_any_width(spark):
+    rows = spark.createDataFrame([(str(2**63 - 1),), (str(2**63),), (" 12 ",), ("x",), (None,)], "n string")
+    assert [r[0] for r in rows.select(totals.whole_count(F.col("n"))).collect()] == [2**63 - 1, 0, 12, 0, 0]
+
+
 def test_upsert_sets_given_cells_and_keeps_others(spark):
     target = spark.createDataFrame([("a", "1", "x"), ("b", "2", "y"), (None, "3", "z")],
                                    "k string, v1 string, v2 string")
