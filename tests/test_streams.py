@@ -144,13 +144,14 @@ def test_mirror_stream_out_of_order_equals_batch(spark):
 def test_watermark_drops_rows_behind_it(spark):
     work = tempfile.mkdtemp(prefix="watermark-")
     rows = [(1, click_message("u", "1", BASE)), (2, click_message("u", "1", BASE + 10_000)),
-            (3, click_message("u", "1", BASE, hits=7)), (4, click_message("u", "1", BASE + 20_000))]
-    land(click_log(spark, rows), os.path.join(work, "landing"), 4)
+            (3, click_message("u", "1", BASE + 14_000)), (4, click_message("u", "1", BASE, hits=7)),
+            (5, click_message("u", "1", BASE + 20_000))]
+    land(click_log(spark, rows), os.path.join(work, "landing"), 5)
     stream = stream_landed(spark, os.path.join(work, "landing"), schemas.CLICK_LOG, 1)
     windowed.run_watermark_windows(spark, stream, os.path.join(work, "out"),
                                    os.path.join(work, "ckpt")).awaitTermination()
     got = {(r.window_start.timestamp() * 1000 - BASE, r.hits)
            for r in windowed.window_results(spark, os.path.join(work, "out")).collect()}
-    # row 3 arrives after the watermark passed the window of row 1, and is dropped
+    # row 4 arrives after the watermark passed the window of row 1, and is dropped
     assert (-(BASE % 3000), 1) in got
     assert all(h == 1 for _, h in got)
