@@ -65,6 +65,13 @@ def accumulate_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
             .agg(*[F.sum(m).cast("bigint").alias(m) for m in ALL_MEASURES]))
 
 
+def totals_as_stored(totals: DataFrame) -> DataFrame:
+    """Running totals in the stored form: counts as text and one row key."""
+    text = [F.col(m).cast("string").alias(m) for m in ALL_MEASURES]
+    row_key = F.concat_ws(":", "channel_id", "period", "dimension").alias("row_key")
+    return totals.select(*TOTALS_KEY, *text, row_key).select(*schemas.METRIC_TOTALS.fieldNames())
+
+
 def upsert_rows(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Set the cells given in ``updates`` and keep every other stored cell.
 

@@ -110,9 +110,11 @@ def dimension_report(flagged: DataFrame, dimension: str) -> DataFrame:
         "channel_id", dimension, "grain", "period", *MEASURES)
 
 
-def all_reports(flagged: DataFrame, reports: list[str] | None = None) -> DataFrame:
+def all_reports(flagged: DataFrame, reports: list[str] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """All six reports, or the named ones, in long form from one pass over the clicks.
 
+    ``by`` names further columns of the clicks that split every report row.
+
     Clicks are first summed per channel, hour and dimension values, with the
     counts of every grain side by side.  Only these few rows are expanded to
     the reports and grains and summed again.
@@ -127,7 +129,7 @@ def all_reports(flagged: DataFrame, reports: list[str] | None = None) -> DataFra
     first_counts = [count for g, flag in GRAIN_FLAG.items() for count in (
         F.sum(flag).cast("bigint").alias(f"uv_{g}"),
         F.count_if((F.col("is_new") == 0) & (F.col(flag) == 1)).cast("bigint").alias(f"old_{g}"))]
-    hourly = (flagged.withColumn("_hour", hour).groupBy("channel_id", "_hour", *dims)
+    hourly = (flagged.withColumn("_hour", hour).groupBy("channel_id", "_hour", *dims, *by)
               .agg(F.sum("hits").cast("bigint").alias("pv"), F.sum("is_new").cast("bigint").alias("new_count"),
                    *first_counts))
     labels = utc_labels(F.col("_hour") * F.lit(MS_PER_HOUR))
@@ -148,8 +150,8 @@ def all_reports(flagged: DataFrame, reports: list[str] | None = None) -> DataFra
     if not rows:
         rows = [row("channel_realhot", None)]
         hourly = hourly.limit(0)
-    keys = ["report", "channel_id", "period", "dimension", "grain"]
-    return (hourly.select("channel_id", F.inline(F.array(*rows))).groupBy(*keys)
+    keys = ["report", "channel_id", "period", "dimension", "grain", *by]
+    return (hourly.select("channel_id", *by, F.inline(F.array(*rows))).groupBy(*keys)
             .agg(*[F.sum(m).cast("bigint").alias(m) for m in ALL_MEASURES]))
 
 

@@ -21,6 +21,8 @@ after its size is checked.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,6 +102,7 @@ def _hot_visitors(keyed: DataFrame, hot_threshold: int) -> DataFrame | None:
 
 
 def visitor_flags(clicks: DataFrame, order: str = "arrival", history: DataFrame | None = None,
+                  no_channel_visits: DataFrame | None = None,
                   hot_threshold: int = DEFAULT_HOT_THRESHOLD,
                   seq_bucket: int = DEFAULT_SEQ_BUCKET,
                   time_bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
@@ -110,7 +113,9 @@ def visitor_flags(clicks: DataFrame, order: str = "arrival", history: DataFrame
     late click is never new and rewinds the comparison, as the live job
     behaves) or ``"event_time"`` (by (event_time, seq): exact first visits).
     ``history`` is a user_history table: a visitor with a stored visit starts
-    from it, so its first click is not new ever.
+    from it, so its first click is not new ever.  Its keys need a channel;
+    ``no_channel_visits`` (user_id, last_visited_ms) holds the earlier visits of
+    clicks without one, as :func:`visits_without_channel` gives them.
     """
     if order not in ("arrival", "event_time"):
         raise ValueError(f"order must be 'arrival' or 'event_time', not {order!r}")
@@ -142,7 +147,7 @@ def visitor_flags(clicks: DataFrame, order: str = "arrival", history: DataFrame
     part = ["user_id", "_c", "_cn", "_bucket"]
     in_bucket = Window.partitionBy(*part).orderBy(*order_cols)
     lagged = keyed.withColumn("_prev_in", F.lag("_ms").over(in_bucket))
-    carry = _carry_table(keyed, order, hot is not None, history)
+    carry = _carry_table(keyed, order, hot is not None, history, no_channel_visits)
     if carry is None:
         prev = F.col("_prev_in")
         flagged = lagged.select(*cols, *flags_from_previous(F.col("_ms"), prev))
@@ -155,7 +160,7 @@ def visitor_flags(clicks: DataFrame, order: str = "arrival", history: DataFrame
 
 
 def _carry_table(keyed: DataFrame, order: str, any_hot: bool,
-                 history: DataFrame | None) -> DataFrame | None:
+                 history: DataFrame | None, no_channel_visits: DataFrame | None) -> DataFrame | None:
     """Previous visit time for the first click of each (visitor, bucket).
 
     Hot visitors: the last click of the previous bucket, from a per-bucket
@@ -173,19 +178,22 @@ def _carry_table(keyed: DataFrame, order: str, any_hot: bool,
                        Window.partitionBy("user_id", "_c", "_cn").orderBy("_bucket")))
                    .select(*part, "_carry"))
         parts.append(buckets)
-    if history is not None:
+    if history is not None or no_channel_visits is not None:
         first = Window.partitionBy("user_id", "_c", "_cn")
         visitors = (keyed.groupBy(*part).agg(F.first("channel_id").alias("channel_id"))
                     .withColumn("_first", F.col("_bucket") == F.min("_bucket").over(first))
                     .filter("_first")
                     .withColumn("row_key", visitor_key()))
-        stored = (visitors.join(history_millis(history), "row_key")
-                  .select(*part, F.col("hist_ms").alias("_carry")))
-        parts.append(stored)
+        if history is not None:
+            parts.append(visitors.join(history_millis(history), "row_key")
+                         .select(*part, F.col("hist_ms").alias("_carry")))
+        if no_channel_visits is not None:
+            parts.append(visitors.filter("_cn").join(no_channel_visits, "user_id")
+                         .select(*part, F.col("last_visited_ms").alias("_carry")))
     if not parts:
         return None
-    carry = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    # a bucket can appear in both parts only as a visitor's first bucket, where
+    carry = reduce(DataFrame.unionByName, parts)
+    # a bucket can appear in several parts only as a visitor's first bucket, where
     # the previous-bucket carry is NULL; keep the non-NULL one
     carry = carry.groupBy(*part).agg(F.max("_carry").alias("_carry"))
     return carry.select(*[F.col(c).alias(f"_k{c}") for c in part], "_carry")
@@ -217,6 +225,17 @@ def visitor_history(clicks: DataFrame) -> DataFrame:
                        "last_visited_ms")
 
 
+def visits_without_channel(clicks: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Last visit per user over clicks that name no channel: (user_id, last_visited_ms).
+
+    The stored history has no key for them, so incremental loads hand them on
+    separately.  ``earlier`` is the table of the load before.
+    """
+    new = (clicks.filter(~is_blank("user_id") & F.col("channel_id").isNull())
+           .groupBy("user_id").agg(F.max_by(F.unix_millis("event_time"), F.col("seq")).alias("last_visited_ms")))
+    return new if earlier is None else new.unionByName(earlier.join(new, "user_id", "left_anti"))
+
+
 def refresh_history(history: DataFrame, last_visits: DataFrame) -> DataFrame:
     """Upsert stored history with new last visits.
 

@@ -14,9 +14,11 @@ small per-range table.  Each task sorts at most one range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.operators.traffic import ALL_MEASURES, all_reports
+
 WINDOW_MS = 3_000
 DEFAULT_SEQ_RANGE = 1 << 20
 
@@ -52,18 +54,34 @@ def restamp_late(clicks: DataFrame, keep: list[str] | None = None,
                          window_time.alias("window_time"), *keep)
 
 
+def window_start(size_ms: int = WINDOW_MS) -> Column:
+    """Start of the epoch-aligned window of ``window_time``; a time on a boundary starts a window."""
+    return F.timestamp_millis(F.floor(F.unix_millis("window_time") / F.lit(size_ms)) * F.lit(size_ms))
+
+
+def window_end(size_ms: int = WINDOW_MS) -> Column:
+    return F.col("window_start") + F.expr(f"INTERVAL {size_ms} MILLISECONDS")
+
+
+def tumbling_reports(flagged: DataFrame, reports: list[str] | None = None, size_ms: int = WINDOW_MS) -> DataFrame:
+    """What every channel report gains per window: its measures over the window's clicks only.
+
+    ``flagged`` are clicks with visitor flags and ``window_time``.  Flags belong
+    to clicks, so a visitor counts in one window and the windows of a report row
+    add up to the report.  Rows and periods are those of :func:`all_reports`.
+    """
+    deltas = all_reports(flagged.withColumn("window_start", window_start(size_ms)), reports, by=("window_start",))
+    return deltas.select("report", "channel_id", "period", "dimension", "grain",
+                         "window_start", window_end(size_ms).alias("window_end"), *ALL_MEASURES)
+
+
 def tumbling_hits(restamped: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Sum of hits per (channel_id, window) of ``size_ms`` aligned to the epoch.
 
-    A time exactly on a boundary starts a window.  Nothing is dropped for
-    lateness: the window time already absorbed it.
+    Nothing is dropped for lateness: the window time already absorbed it.
     """
-    start_ms = F.floor(F.unix_millis("window_time") / F.lit(size_ms)) * F.lit(size_ms)
     return (restamped
-            .withColumn("window_start", F.timestamp_millis(start_ms))
+            .withColumn("window_start", window_start(size_ms))
             .groupBy("channel_id", "window_start")
             .agg(F.sum("hits").cast("bigint").alias("hits"))
-            .select("channel_id", "window_start",
-                    (F.col("window_start") + F.expr(f"INTERVAL {size_ms} MILLISECONDS"))
-                    .alias("window_end"),
-                    "hits"))
+            .select("channel_id", "window_start", window_end(size_ms).alias("window_end"), "hits"))

@@ -29,13 +29,19 @@ def decoded_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.decode_clicks(click_topic_read(spark, tables_dir))
 
 
-def staged_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded clicks written once to the checkpoint folder.
+VISIT_COLUMNS = ["seq", "user_id", "channel_id", "event_time"]
+REPORT_COLUMNS = VISIT_COLUMNS + ["hits", "area", "network", "browser"]
 
-    Visitor flags read the clicks twice (the hot-visitor check and the main
-    pass); staging parses the JSON once for both.
+
+def staged_clicks(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The named columns of decoded clicks, written once to the checkpoint folder.
+
+    Visitor flags and restamping read the clicks twice; staging parses the
+    JSON once for both.  Columns can also be ``area`` and ``topic_partition``.
     """
-    return stage_table(decoded_clicks(spark, tables_dir), "decoded-clicks")
+    parsed = ops.parse_click_messages(click_topic_read(spark, tables_dir))
+    valid = traffic.with_area(filter_computed(parsed, F.col("reason").isNull()))
+    return stage_table(valid.select(*columns), "decoded-clicks")
 
 
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,18 +71,18 @@ def _flag_output(flagged: DataFrame) -> DataFrame:
 
 def visitor_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-visit flags in arrival order, with no stored history."""
-    return _flag_output(visitors.visitor_flags(staged_clicks(spark, tables_dir)))
+    return _flag_output(visitors.visitor_flags(staged_clicks(spark, tables_dir, VISIT_COLUMNS)))
 
 
 def visitor_flags_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-visit flags in event-time order (exact even with late clicks)."""
-    return _flag_output(visitors.visitor_flags(staged_clicks(spark, tables_dir),
+    return _flag_output(visitors.visitor_flags(staged_clicks(spark, tables_dir, VISIT_COLUMNS),
                                                order="event_time"))
 
 
 def visitor_flags_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-visit flags continuing from the stored last visits."""
-    flagged = visitors.visitor_flags(staged_clicks(spark, tables_dir),
+    flagged = visitors.visitor_flags(staged_clicks(spark, tables_dir, VISIT_COLUMNS),
                                      history=user_history(spark, tables_dir))
     return _flag_output(flagged)
 
@@ -95,8 +101,9 @@ def user_history_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.refresh_history(user_history(spark, tables_dir), last)
 
 
-def _flagged(spark: SparkSession, tables_dir: str, order: str = "arrival") -> DataFrame:
-    return visitors.visitor_flags(staged_clicks(spark, tables_dir), order=order)
+def _flagged(spark: SparkSession, tables_dir: str, *dimensions: str, order: str = "arrival") -> DataFrame:
+    clicks = staged_clicks(spark, tables_dir, [*VISIT_COLUMNS, "hits", *dimensions])
+    return visitors.visitor_flags(clicks, order=order)
 
 
 def channel_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,19 +123,19 @@ def channel_freshness_hourly_old(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def channel_area(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.dimension_report(_flagged(spark, tables_dir), "area")
+    return traffic.dimension_report(_flagged(spark, tables_dir, "area"), "area")
 
 
 def channel_network(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.dimension_report(_flagged(spark, tables_dir), "network")
+    return traffic.dimension_report(_flagged(spark, tables_dir, "network"), "network")
 
 
 def channel_browser(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.dimension_report(_flagged(spark, tables_dir), "browser")
+    return traffic.dimension_report(_flagged(spark, tables_dir, "browser"), "browser")
 
 
 def channel_browser_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.dimension_report(_flagged(spark, tables_dir, "event_time"), "browser")
+    return traffic.dimension_report(_flagged(spark, tables_dir, "browser", order="event_time"), "browser")
 
 
 def approx_channel_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,19 +147,21 @@ def approx_dimension_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_restamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.restamp_late(decoded_clicks_with_partition(spark, tables_dir))
+    return windows.restamp_late(staged_clicks(spark, tables_dir, ["seq", "topic_partition", "event_time"]))
 
 
-def decoded_clicks_with_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = ops.parse_click_messages(click_topic_read(spark, tables_dir))
-    return filter_computed(parsed, F.col("reason").isNull()).select(
-        "topic_partition", *ops.CLICK_COLUMNS)
+def window_channel_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clicks = staged_clicks(spark, tables_dir, ["seq", "topic_partition", "event_time", "channel_id", "hits"])
+    return windows.tumbling_hits(windows.restamp_late(clicks, keep=["channel_id", "hits"]))
 
 
-def window_channel_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    restamped = windows.restamp_late(decoded_clicks_with_partition(spark, tables_dir),
-                                     keep=["channel_id", "hits"])
-    return windows.tumbling_hits(restamped)
+def window_report_deltas(spark: SparkSession, tables_dir: str, reports: list[str] | None = None) -> DataFrame:
+    """What each channel report gains in every 3-second window of restamped time."""
+    clicks = staged_clicks(spark, tables_dir, ["topic_partition", *REPORT_COLUMNS])
+    kept = [c for c in REPORT_COLUMNS if c not in ("seq", "event_time")]
+    restamped = stage_table(windows.restamp_late(clicks, keep=kept), "restamped-clicks")
+    flagged = visitors.visitor_flags(restamped, history=user_history(spark, tables_dir))
+    return windows.tumbling_reports(flagged, reports)
 
 
 def collector_to_click_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +172,7 @@ def collector_to_click_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_metrics_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All six reports in long form, flags continuing from stored history."""
-    flagged = visitors.visitor_flags(staged_clicks(spark, tables_dir),
+    flagged = visitors.visitor_flags(staged_clicks(spark, tables_dir, REPORT_COLUMNS),
                                      history=user_history(spark, tables_dir))
     return traffic.all_reports(flagged)
 

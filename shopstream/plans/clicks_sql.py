@@ -274,6 +274,35 @@ SELECT channel_id, window_start, window_start + INTERVAL 3 SECOND AS window_end,
 FROM windowed GROUP BY channel_id, window_start
 """
 
+# Every report of one click is a row here; windows then group the rows of the full reports.
+WINDOW_REPORT_DELTAS_SQL = "WITH " + _HISTORY + r""",
+stamps AS (
+  SELECT DISTINCT seq, epoch_ms((epoch_ms(window_time) // 3000) * 3000) AS window_start
+  FROM (SELECT seq, max(event_time) OVER (PARTITION BY topic_partition ORDER BY seq
+                                          RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS window_time
+        FROM clicks)),
+stamped AS (SELECT f.*, s.window_start FROM flagged f JOIN stamps s USING (seq)),
+by_grain AS (
+  SELECT *, 'hour' AS grain, hour AS period, is_hour_new AS first FROM stamped
+  UNION ALL SELECT *, 'day', day, is_day_new FROM stamped
+  UNION ALL SELECT *, 'month', month, is_month_new FROM stamped),
+by_report AS (
+  SELECT *, 'channel_area' AS report, area AS dimension FROM by_grain
+  UNION ALL SELECT *, 'channel_network', network FROM by_grain
+  UNION ALL SELECT *, 'channel_browser', browser FROM by_grain
+  UNION ALL SELECT *, 'channel_pvuv', NULL FROM by_grain
+  UNION ALL SELECT *, 'channel_freshness', NULL FROM by_grain
+  UNION ALL SELECT *, NULL, NULL, NULL, 'channel_realhot', NULL FROM stamped)
+SELECT report, channel_id, period, dimension, grain, window_start, window_start + INTERVAL 3 SECOND AS window_end,
+  CASE WHEN report = 'channel_realhot' THEN sum(hits)::BIGINT END AS visited,
+  CASE WHEN report NOT IN ('channel_realhot', 'channel_freshness') THEN sum(hits)::BIGINT END AS pv,
+  CASE WHEN report NOT IN ('channel_realhot', 'channel_freshness') THEN sum(first)::BIGINT END AS uv,
+  CASE WHEN report NOT IN ('channel_realhot', 'channel_pvuv') THEN sum(is_new)::BIGINT END AS new_count,
+  CASE WHEN report NOT IN ('channel_realhot', 'channel_pvuv')
+       THEN count_if(is_new = 0 AND first = 1)::BIGINT END AS old_count
+FROM by_report GROUP BY report, channel_id, period, dimension, grain, window_start
+"""
+
 COLLECTOR_TO_CLICK_TOPIC_SQL = r"""
 SELECT request_id,
   json_object('count', 1, 'message', body,

@@ -18,7 +18,7 @@ from shopstream import schemas
 from shopstream.operators import changes, clicks, orders, totals, traffic, visitors
 from shopstream.plans import clicks as click_plans
 from shopstream.plans import mirror as mirror_plans
-from shopstream.session import stage_table, table_path
+from shopstream.session import scratch_path, stage_table, table_path
 from shopstream.sources.connectors import publish_messages
 from shopstream.sources.topics import read_click_topic, read_table
 
@@ -73,40 +73,74 @@ def run_metric_totals(spark: SparkSession, tables_dir: str, reports_dir: str, ta
     return target
 
 
-def run_click_increment(spark: SparkSession, clicks_path: str, history_path: str,
-                        totals_path: str, out_dir: str) -> dict[str, str]:
-    """One incremental load: new landed clicks onto stored history and totals.
+LOAD_OUTPUTS = ("metric_totals", "user_history", "no_channel_visits", "click_rejects")
 
-    Writes the new totals (in the stored text form), the refreshed history and
-    the click rejects under ``out_dir``; the next load reads them as its stored
-    inputs.  Loads taken in ``seq`` order add up to one load of all clicks.
-    Inputs are never overwritten while they are read.
+
+def _new_locations(out_dir: str, names: tuple[str, ...], inputs: list[str]) -> dict[str, str]:
+    """Where a job writes; raises when it would write over, into or around an input."""
+    written = {name: os.path.join(out_dir, name) for name in names}
+    for target in map(os.path.abspath, written.values()):
+        for source in map(os.path.abspath, inputs):
+            if f"{target}/".startswith(f"{source}/") or f"{source}/".startswith(f"{target}/"):
+                raise ValueError(f"{target} overlaps the input {source}; write to a new location")
+    return written
+
+
+def load_clicks(spark: SparkSession, topic: DataFrame, stored: dict[str, str], out_dir: str) -> dict[str, str]:
+    """One incremental load: new clicks of the topic onto stored history and totals.
+
+    ``stored`` locates ``user_history``, ``metric_totals`` and, after a first
+    load, ``no_channel_visits``.  Their new versions and the click rejects are
+    written under ``out_dir``, and the returned locations are the next load's
+    ``stored``.  Loads taken in ``seq`` order add up to one load of all clicks.
     """
-    if os.path.abspath(out_dir) in {os.path.abspath(p) for p in (history_path, totals_path)}:
-        raise ValueError("write the new history and totals to a new location")
-    parsed = _stage(spark, clicks.parse_click_messages(read_click_topic(spark, clicks_path)),
-                    "parsed-clicks")
+    written = _new_locations(out_dir, LOAD_OUTPUTS, list(stored.values()))
+    parsed = _stage(spark, clicks.parse_click_messages(topic), "parsed-clicks")
     decoded = parsed.filter(F.col("reason").isNull()).select(*clicks.CLICK_COLUMNS)
-    history = read_table(spark, history_path, schemas.USER_HISTORY)
-    stored = totals.read_totals(spark, totals_path)
-    flagged = visitors.visitor_flags(decoded, history=history)
-    new_totals = totals.accumulate_totals(stored, traffic.all_reports(flagged))
-    written = {name: os.path.join(out_dir, name)
-               for name in ("metric_totals", "user_history", "click_rejects")}
-    text_form = [F.col(c).cast("string").alias(c) if c in traffic.ALL_MEASURES else F.col(c)
-                 for c in new_totals.columns]
-    row_key = F.concat_ws(":", "channel_id", "period", "dimension")
-    (new_totals.select(*text_form, row_key.alias("row_key"))
-     .select(*schemas.METRIC_TOTALS.fieldNames())
-     .write.mode("overwrite").parquet(written["metric_totals"]))
-    visitors.refresh_history(history, visitors.visitor_history(decoded)).write.mode(
-        "overwrite").parquet(written["user_history"])
-    (parsed.filter(F.col("reason").isNotNull())
-     .select("seq", "topic_partition", "topic_offset", "value", "reason")
-     .write.mode("overwrite").parquet(written["click_rejects"]))
+    history = read_table(spark, stored["user_history"], schemas.USER_HISTORY)
+    no_channel = None
+    if "no_channel_visits" in stored:
+        no_channel = read_table(spark, stored["no_channel_visits"], "user_id string, last_visited_ms bigint")
+    flagged = visitors.visitor_flags(decoded, history=history, no_channel_visits=no_channel)
+    new_totals = totals.accumulate_totals(totals.read_totals(spark, stored["metric_totals"]),
+                                          traffic.all_reports(flagged))
+    results = {
+        "metric_totals": totals.totals_as_stored(new_totals),
+        "user_history": visitors.refresh_history(history, visitors.visitor_history(decoded)),
+        "no_channel_visits": visitors.visits_without_channel(decoded, no_channel),
+        "click_rejects": parsed.filter(F.col("reason").isNotNull())
+                               .select("seq", "topic_partition", "topic_offset", "value", "reason")}
+    for name, result in results.items():
+        result.write.mode("overwrite").parquet(written[name])
     return written
 
 
+def run_click_increment(spark: SparkSession, clicks_path: str, history_path: str, totals_path: str,
+                        out_dir: str, no_channel_path: str | None = None) -> dict[str, str]:
+    """Load a folder of newly landed clicks onto stored tables (:func:`load_clicks`)."""
+    stored = {"user_history": history_path, "metric_totals": totals_path}
+    if no_channel_path:
+        stored["no_channel_visits"] = no_channel_path
+    _new_locations(out_dir, LOAD_OUTPUTS, [clicks_path, *stored.values()])
+    return load_clicks(spark, read_click_topic(spark, clicks_path), stored, out_dir)
+
+
+def click_metrics_incremental(spark: SparkSession, tables_dir: str, cut: int | None = None) -> DataFrame:
+    """Report totals after loading the click log in two parts, up to ``cut`` and after it.
+
+    The second load starts only from what the first one wrote, as a daily load
+    does.  Without a cut the middle of the log's ``seq`` range is taken.
+    """
+    topic = read_click_topic(spark, table_path(tables_dir, "click_log"))
+    if cut is None:
+        cut = topic.agg(F.floor((F.min("seq") + F.max("seq")) / 2)).first()[0] or 0
+    stored = {name: table_path(tables_dir, name) for name in ("user_history", "metric_totals")}
+    first = load_clicks(spark, topic.filter(F.col("seq") <= cut), stored, scratch_path(spark, "first-load"))
+    del first["click_rejects"]
+    second = load_clicks(spark, topic.filter(F.col("seq") > cut), first, scratch_path(spark, "second-load"))
+    return totals.stored_totals(totals.read_totals(spark, second["metric_totals"]))
+
+
 def run_payment_report(spark: SparkSession, mirror: DataFrame, out_dir: str,
                        table: str = orders.DEFAULT_ORDERS_TABLE) -> dict[str, str]:
     """Order rejects and the payment analysis table (overwritten) from a mirror."""

@@ -12,7 +12,8 @@ from the same state version and overwrites the same ``batch_id`` folder, so
 nothing is counted twice.  Running totals are the stored totals plus the sum
 of all deltas (:func:`click_totals`); the current visitor history is the
 stored history refreshed with the latest delta per visitor
-(:func:`current_history`).  An output folder belongs to one checkpoint,
+(:func:`current_history`).  :func:`fold_clicks` takes finished micro-batches
+into new stored totals and history, so that both stay cheap to read.  An output folder belongs to one checkpoint,
 because batch ids restart at 0 with a new checkpoint.
 
 There is no watermark: late clicks always reach the totals, and the
@@ -30,15 +31,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.functions.columns import filter_computed, is_blank
 from shopstream.operators.clicks import CLICK_COLUMNS, area, parse_click_messages
-from shopstream.operators.totals import accumulate_totals
+from shopstream.operators.totals import accumulate_totals, totals_as_stored
 from shopstream.operators.traffic import all_reports
 from shopstream.operators.visitors import refresh_history, visitor_key
 from shopstream.session import ensure_state_store
 from shopstream.sources.topics import click_topic
+from shopstream.streaming.folds import NO_BATCH, batches, last_finished, mark_finished, mark_folded
 from shopstream.streaming.visitor_state import flag_stream
 
 REPORT_DELTAS = "report_deltas"
 HISTORY_DELTAS = "history_deltas"
+TOTALS = "metric_totals"
+HISTORY = "user_history"
 REJECTS = "rejects"
 FLAGS = "flags"
 
@@ -47,10 +51,12 @@ REPORT_DELTA_SCHEMA = T.StructType([
     T.StructField("period", T.StringType()), T.StructField("dimension", T.StringType()),
     T.StructField("grain", T.StringType()),
     *[T.StructField(m, T.LongType()) for m in ("visited", "pv", "uv", "new_count", "old_count")],
+    T.StructField("batch_id", T.LongType()),
 ])
 HISTORY_DELTA_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("channel_id", T.StringType()),
     T.StructField("last_visited_ms", T.LongType()), T.StructField("last_seq", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -104,6 +110,7 @@ def run_click_metrics(spark: SparkSession, landed: DataFrame, out_dir: str, chec
                 os.path.join(out_dir, REPORT_DELTAS, f"batch_id={batch_id}"))
             batch_last_visits(batch).write.mode("overwrite").parquet(
                 os.path.join(out_dir, HISTORY_DELTAS, f"batch_id={batch_id}"))
+            mark_finished(batch.sparkSession, out_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -130,20 +137,44 @@ def report_deltas(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(REPORT_DELTA_SCHEMA).parquet(os.path.join(out_dir, REPORT_DELTAS))
 
 
-def click_totals(spark: SparkSession, stored: DataFrame, out_dir: str) -> DataFrame:
-    """Stored report totals plus every micro-batch delta written so far."""
-    return accumulate_totals(stored, report_deltas(spark, out_dir))
+def click_totals(spark: SparkSession, stored: DataFrame, out_dir: str, after: int = NO_BATCH,
+                 through: int | None = None, reports: list[str] | None = None) -> DataFrame:
+    """Stored report totals plus the deltas of the micro-batches that they do not hold yet.
+
+    ``after`` is the last micro-batch in the stored totals, ``through`` the last
+    one to add (all); ``reports`` leaves out the rows of other reports.
+    """
+    totals = accumulate_totals(stored, batches(report_deltas(spark, out_dir), after, through))
+    return totals if reports is None else totals.filter(F.col("report").isin(reports))
 
 
-def current_history(spark: SparkSession, history: DataFrame, out_dir: str) -> DataFrame:
+def current_history(spark: SparkSession, history: DataFrame, out_dir: str, after: int = NO_BATCH,
+                    through: int | None = None) -> DataFrame:
     """Stored visitor history refreshed with the latest visit seen by the stream."""
-    deltas = spark.read.schema(HISTORY_DELTA_SCHEMA).parquet(os.path.join(out_dir, HISTORY_DELTAS))
+    deltas = batches(spark.read.schema(HISTORY_DELTA_SCHEMA).parquet(os.path.join(out_dir, HISTORY_DELTAS)),
+                     after, through)
     last = (deltas.groupBy("user_id", "channel_id")
             .agg(F.max_by("last_visited_ms", "last_seq").alias("last_visited_ms"))
             .select(visitor_key().alias("row_key"), "user_id", "channel_id", "last_visited_ms"))
     return refresh_history(history, last)
 
 
+def fold_clicks(spark: SparkSession, stored: DataFrame, history: DataFrame, out_dir: str, target: str,
+                after: int = NO_BATCH, reports: list[str] | None = None) -> int:
+    """Write stored totals and history with all finished micro-batches to a new location.
+
+    Returns the last micro-batch they hold, which is the next fold's ``after``
+    (:func:`shopstream.streaming.folds.folded_through` reads it back).  The
+    stream goes on unchanged; its own visitor state needs no fold.
+    """
+    through = max(after, last_finished(spark, out_dir))
+    totals = click_totals(spark, stored, out_dir, after, through, reports)
+    totals_as_stored(totals).write.parquet(os.path.join(target, TOTALS))
+    current_history(spark, history, out_dir, after, through).write.parquet(os.path.join(target, HISTORY))
+    mark_folded(spark, target, through)
+    return through
+
+
 def flag_results(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, FLAGS))
 

@@ -8,7 +8,9 @@ travel with the data, events apply by log position even when they arrive out
 of order or in different micro-batches, and a re-delivered message changes
 nothing.  The current mirror is the stored rows with all summaries applied
 (:func:`current_mirror`); :func:`publish_mirror` writes it partitioned by
-table to a new location, which can serve as the next base.
+table to a new location for readers.  :func:`fold_mirror` takes finished
+micro-batches into a new stored mirror that keeps the log positions, so that a
+change which arrives after a fold still applies by log position.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.changes import (
     DECODED_COLUMNS, POSITION_TYPE, WRITE_TYPE, changes_to_mutations, combine_summaries, mirror_state,
-    parse_change_messages, summarize_mutations)
+    parse_change_messages, summarize_mutations, without_deleted_writes)
 from shopstream.sources.topics import change_topic
+from shopstream.streaming.folds import NO_BATCH, batches, last_finished, mark_finished, mark_folded
 
 SUMMARIES = "summaries"
+MIRROR = "mirror"
 REJECTS = "rejects"
 SUMMARY_SCHEMA = f"table_name string, row_key string, del_pos {POSITION_TYPE}, writes array<{WRITE_TYPE}>"
 
@@ -44,6 +48,7 @@ def run_mirror_sync(spark: SparkSession, landed: DataFrame, out_dir: str, checkp
             (summarize_mutations(changes_to_mutations(valid))
              .write.mode("overwrite").partitionBy("table_name")
              .parquet(os.path.join(out_dir, SUMMARIES, f"batch_id={batch_id}")))
+            mark_finished(batch.sparkSession, out_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -52,8 +57,9 @@ def run_mirror_sync(spark: SparkSession, landed: DataFrame, out_dir: str, checkp
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def summaries(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.schema(SUMMARY_SCHEMA).parquet(os.path.join(out_dir, SUMMARIES))
+def summaries(spark: SparkSession, out_dir: str, after: int = NO_BATCH, through: int | None = None) -> DataFrame:
+    written = spark.read.schema(f"{SUMMARY_SCHEMA}, batch_id bigint").parquet(os.path.join(out_dir, SUMMARIES))
+    return (batches(written, after, through)
             .select("table_name", "row_key", "del_pos", "writes"))
 
 
@@ -62,6 +68,30 @@ def current_mirror(spark: SparkSession, base: DataFrame | None, out_dir: str) ->
     return mirror_state(combine_summaries(summaries(spark, out_dir)), base)
 
 
+def fold_mirror(spark: SparkSession, folded: DataFrame, out_dir: str, target: str, after: int = NO_BATCH) -> int:
+    """Write a stored mirror that holds all finished micro-batches to a new location.
+
+    ``folded`` is the mirror of the last fold (:func:`read_fold`) and ``after``
+    its last micro-batch; the first fold starts from
+    :func:`shopstream.operators.changes.stored_summary` of plain rows.  Deleted
+    rows stay as their delete position.  Returns the last micro-batch it holds.
+    """
+    through = max(after, last_finished(spark, out_dir))
+    combined = combine_summaries(folded.unionByName(summaries(spark, out_dir, after, through)))
+    without_deleted_writes(combined).write.parquet(os.path.join(target, MIRROR))
+    mark_folded(spark, target, through)
+    return through
+
+
+def read_fold(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(os.path.join(target, MIRROR))
+
+
+def mirror_since_fold(spark: SparkSession, folded: DataFrame, out_dir: str, after: int) -> DataFrame:
+    """Current mirrored rows: a folded mirror and the micro-batches after it."""
+    return mirror_state(combine_summaries(folded.unionByName(summaries(spark, out_dir, after))))
+
+
 def mirror_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return (spark.read.schema("seq bigint, value string, reason string")
             .parquet(os.path.join(out_dir, REJECTS)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from builders import click_log, click_message, ms
 from compare import assert_same
 from pyspark.sql import functions as F
 
@@ -28,7 +30,6 @@ def test_click_backfill_writes_reports_rejects_history(spark, sf_small):
 
 
 def test_totals_never_written_over_their_input(spark, sf_small):
-    import pytest
     with pytest.raises(ValueError):
         jobs.run_metric_totals(spark, sf_small, sf_small,
                                os.path.join(sf_small, "metric_totals.parquet"))
@@ -57,6 +58,29 @@ def test_publish_jobs_land_topic_folders(spark, sf_small):
     assert keyed.filter(F.col("key").isNull()).count() == 0
 
 
+def test_click_log_in_two_loads_matches_sql(spark, sf_small):
+    assert_same(jobs.click_metrics_incremental(spark, sf_small), clicks_sql.METRIC_TOTALS_ACCUMULATE_SQL, sf_small)
+
+
+def test_visitor_without_channel_stays_known(spark):
+    """A second load takes visits without a channel from the first one's own table."""
+    work = tempfile.mkdtemp(prefix="no-channel-")
+    history, stored = os.path.join(work, "history"), os.path.join(work, "totals")
+    spark.createDataFrame([], schemas.USER_HISTORY).write.parquet(history)
+    spark.createDataFrame([], schemas.METRIC_TOTALS).write.parquet(stored)
+    tables = {"user_history": history, "metric_totals": stored}
+    for seq in (1, 2, 3):
+        topic = click_topic(click_log(spark, [(seq, click_message("u", None, ms("2026-03-01 10:00") + seq))]))
+        tables = jobs.load_clicks(spark, topic, tables, os.path.join(work, f"load-{seq}"))
+    pvuv = totals.stored_totals(totals.read_totals(spark, tables["metric_totals"])).filter("report = 'channel_pvuv'")
+    assert {(r.pv, r.uv) for r in pvuv.collect()} == {(3, 1)}
+
+
+def test_load_never_writes_over_its_input(spark):
+    with pytest.raises(ValueError):
+        jobs.run_click_increment(spark, "/data/clicks", "/data/d1/user_history", "/data/d1/metric_totals", "/data/d1")
+
+
 def test_two_loads_equal_one(spark, sf_small):
     """Clicks loaded in two parts by seq, continuing history and totals, equal one load."""
     landed = read_table(spark, os.path.join(sf_small, "click_log.parquet"), schemas.CLICK_LOG)

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from shopstream import schemas
 from shopstream.operators import changes, clicks, traffic, visitors
-from shopstream.operators.totals import accumulate_totals
+from shopstream.operators.totals import accumulate_totals, read_totals, stored_totals
 from shopstream.sources.topics import change_topic, click_topic, stream_landed
-from shopstream.streaming import click_stream, mirror_stream, windowed
+from shopstream.streaming import click_stream, folds, mirror_stream, windowed
 
 BASE = 1_772_000_000_000
 HOUR = 3_600_000
+TOTALS = ["report", "channel_id", "period", "dimension", "visited", "pv", "uv", "new_count", "old_count"]
 
 
 def land(df, folder, parts):
@@ -74,6 +75,12 @@ def test_click_metrics_stream_equals_batch_with_restart(spark):
             q.awaitTermination()
 
     run()
+    fold = os.path.join(work, "fold")
+    before_fold = rows_of(click_stream.click_totals(spark, stored, out), TOTALS)
+    through = click_stream.fold_clicks(spark, stored, history, out, fold)
+    folded = read_totals(spark, os.path.join(fold, click_stream.TOTALS))
+    assert through == folds.folded_through(spark, fold) == 2
+    assert rows_of(stored_totals(folded), TOTALS) == before_fold
     # forget the last finished micro-batch so the restart replays it, then land the rest
     commits = os.path.join(ckpt, "metrics", "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
@@ -89,15 +96,21 @@ def test_click_metrics_stream_equals_batch_with_restart(spark):
         os.utime(target, (2_000_000 + i, 2_000_000 + i))
     run()
 
-    cols = ["report", "channel_id", "period", "dimension", "visited", "pv", "uv", "new_count", "old_count"]
-    assert rows_of(click_stream.click_totals(spark, stored, out), cols) == \
-        rows_of(batch_totals(spark, landed, history, stored), cols)
+    expected_totals = rows_of(batch_totals(spark, landed, history, stored), TOTALS)
+    assert rows_of(click_stream.click_totals(spark, stored, out), TOTALS) == expected_totals
+    # the batch replayed after the fold counts once
+    assert rows_of(click_stream.click_totals(spark, folded, out, after=through), TOTALS) == expected_totals
+    chosen = rows_of(click_stream.click_totals(spark, folded, out, through, reports=["channel_area"]), TOTALS)
+    assert chosen == [r for r in expected_totals if r[0] == "channel_area"]
     assert click_stream.stream_rejects(spark, out).count() == 1
     refreshed = {r.row_key: r.last_visited_time for r in
                  click_stream.current_history(spark, history, out).collect()}
     expected = {r.row_key: r.last_visited_time for r in visitors.refresh_history(
         history, visitors.visitor_history(clicks.decode_clicks(click_topic(landed)))).collect()}
     assert refreshed == expected
+    folded_history = spark.read.schema(schemas.USER_HISTORY).parquet(os.path.join(fold, click_stream.HISTORY))
+    assert {r.row_key: r.last_visited_time for r in
+            click_stream.current_history(spark, folded_history, out, after=through).collect()} == expected
 
 
 def test_visitor_flags_stream_equals_batch(spark):
@@ -141,6 +154,35 @@ def test_mirror_stream_out_of_order_equals_batch(spark):
     assert {r.row_key: dict(r.cells) for r in published.collect()} == expected
 
 
+def test_older_change_after_a_fold_applies_by_position(spark):
+    """After a fold an older write, and an older write of a deleted row, change nothing; a newer one applies."""
+    work = tempfile.mkdtemp(prefix="mirrorfold-")
+    out, ckpt, landing = (os.path.join(work, d) for d in ("out", "ckpt", "landing"))
+    base = spark.createDataFrame([("mysql.mall.t", "1", {"id": "1", "old": "kept"}), ("mysql.mall.t", "2", {"id": "2"}),
+                                  ("mysql.mall.t", "9", {"id": "9", "empty": None})], schemas.MIRROR_ROWS)
+
+    def event(seq, offset, kind, key, value):
+        return seq, change_message(1, offset, kind, [("id", key, False), ("v", value, True)])
+
+    def run(rows, name):
+        land(change_log(spark, rows), os.path.join(work, name), 1)
+        os.makedirs(landing, exist_ok=True)
+        os.replace(os.path.join(work, name, "part-000.parquet"), os.path.join(landing, name + ".parquet"))
+        stream = stream_landed(spark, landing, schemas.CHANGE_LOG, 1)
+        mirror_stream.run_mirror_sync(spark, stream, out, ckpt).awaitTermination()
+
+    run([event(1, 50, "UPDATE", "1", "new"), event(2, 60, "DELETE", "2", None)], "first")
+    fold = os.path.join(work, "fold")
+    before = rows_of(mirror_stream.current_mirror(spark, base, out), ["row_key", "cells"])
+    through = mirror_stream.fold_mirror(spark, changes.stored_summary(base), out, fold)
+    folded = mirror_stream.read_fold(spark, fold)
+    assert rows_of(changes.mirror_state(folded), ["row_key", "cells"]) == before
+    run([event(3, 40, "UPDATE", "1", "late"), event(4, 55, "INSERT", "2", "late"),
+         event(5, 70, "UPDATE", "9", "newer")], "second")
+    got = {r.row_key: dict(r.cells) for r in mirror_stream.mirror_since_fold(spark, folded, out, through).collect()}
+    assert got == {"1": {"id": "1", "old": "kept", "v": "new"}, "9": {"id": "9", "empty": None, "v": "newer"}}
+
+
 def test_watermark_drops_rows_behind_it(spark):
     work = tempfile.mkdtemp(prefix="watermark-")
     rows = [(1, click_message("u", "1", BASE)), (2, click_message("u", "1", BASE + 10_000)),
