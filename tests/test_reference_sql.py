@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same
+from pyspark.sql import functions as F
 
 from shopstream.plans import clicks, clicks_sql, mirror, mirror_sql
 
@@ -64,3 +65,13 @@ def test_approx_visitors_within_error(spark, sf_small):
             assert abs(approx[key] - n) <= 1
         else:
             assert abs(approx[key] - n) <= 0.1 * n
+
+
+def test_approx_visitors_per_dimension_within_error(spark, sf_small):
+    approx = {(r.channel_id, r.dimension, r.day): r.visitors for r in
+              clicks.approx_dimension_uv(spark, sf_small).filter("dimension_kind = 'browser'").collect()}
+    wide = clicks.click_widen(spark, sf_small).filter(r"user_id IS NOT NULL AND NOT user_id RLIKE '^\\s*$'")
+    exact = {(r.channel_id, r.browser, r.day): r.n for r in
+             wide.groupBy("channel_id", "browser", "day").agg(F.countDistinct("user_id").alias("n")).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[key] - n) <= max(1, 0.1 * n) for key, n in exact.items())
