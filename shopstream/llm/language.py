@@ -168,8 +168,8 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     return LanguageModel([r[0] for r in fitted], np.array([r[1] for r in fitted], dtype=np.float32), idf, limits)
 
 
-def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``language``: struct of lang_pred, score (cosine, 0 to 1) and rejected.
+def with_language(documents: DataFrame, model: LanguageModel, name: str = "language") -> DataFrame:
+    """Add the column ``name``: struct of lang_pred, score (cosine, 0 to 1) and rejected.
 
     Null texts and texts without a letter are ``und``, score 0 and rejected.
     """
@@ -179,7 +179,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return shared.value.predict(texts)
 
-    return documents.withColumn("language", predict("text"))
+    return documents.withColumn(name, predict("text"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -197,4 +197,4 @@ def predict_languages(documents: DataFrame) -> DataFrame:
 def drop_unknown_languages(documents: DataFrame) -> DataFrame:
     """The documents whose language is recognised, all columns unchanged."""
     model = fit_languages(documents.where(~held_out(F.col("doc_id"))))
-    return with_language(documents, model).where("not language.rejected").select(*documents.columns)
+    return with_language(documents, model, "_language").where("not _language.rejected").drop("_language")

@@ -125,7 +125,8 @@ def repeat_to_targets(documents: DataFrame) -> DataFrame:
     """The mixed corpus itself: each document as often as the mix takes it."""
     sized = with_sizes(documents)
     small = stage_table(sized.select("source", "_size", "_draw"), "mix-sizes")
-    mixed = with_copies(sized, sampling_plan(small))
+    packed = sized.select("source", "_size", "_draw", F.struct(*documents.columns).alias("_row"))
+    mixed = with_copies(packed, sampling_plan(small))  # packed, no column can be mistaken for one of the plan
     return (mixed.where("taken_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("taken_copies"))))
-            .select(*documents.columns))
+            .select("_row", F.explode(F.sequence(F.lit(1), F.col("taken_copies"))))
+            .select("_row.*"))

@@ -30,6 +30,8 @@ from shopstream.llm.components import connected_components
 from shopstream.session import stage_table
 
 HASH_SEED = 42
+BUCKET_CODES = 32_768
+BUCKET = ["mask", "bits", "pair"]
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, size=16, dtype=np.uint64)
 
 
@@ -81,31 +83,47 @@ def _near(codes: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
                 left = np.setdiff1d(left, some, assume_unique=True)
 
 
-def _bucket_links(max_bits: int):
-    """Compare the buckets of a partition sorted by bucket, one bucket in memory at a time."""
+def _signed(mask: int) -> int:
+    return ((mask & (1 << 64) - 1) ^ 1 << 63) - (1 << 63)
+
+
+def _bucket_links(max_bits: int, most: int | None):
+    """Compare the buckets of a partition sorted by bucket, one bucket in memory at a time.
+
+    A link is a row (a, b, 0, 0).  A bucket of more than ``most`` codes is not
+    compared: its codes stream through as rows (0, 0, mask, code).
+    """
+    limit = most or math.inf
+
+    def settle(rows: pd.DataFrame, crowded: tuple | None) -> pd.DataFrame:
+        keys, codes = rows[BUCKET].to_numpy(), rows["code"].to_numpy()
+        starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1)))[: len(rows)]).tolist()
+        found = []
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            bucket = codes[start:end]
+            if end - start > limit or tuple(keys[start]) == crowded:
+                found += [(0, 0, keys[start, 0], code) for code in bucket]
+            elif end - start > 1:
+                found += [(bucket[i], bucket[j], 0, 0) for i, j in _near(bucket.view(np.uint64), max_bits)]
+        return pd.DataFrame(np.array(found, dtype=np.int64).reshape(-1, 4), columns=["a", "b", "mask", "code"])
+
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def compare(rows: pd.DataFrame) -> pd.DataFrame:
-            buckets = rows[["blocks", "bits"]].to_numpy()
-            starts = np.flatnonzero(np.concatenate(([True], (buckets[1:] != buckets[:-1]).any(axis=1))))
-            ends = np.append(starts[1:], len(rows))
-            codes, nodes = rows["code"].to_numpy().view(np.uint64), rows["node"].to_numpy()
-            found = [(nodes[a + i], nodes[a + j]) for a, b in zip(starts, ends) if b - a > 1
-                     for i, j in _near(codes[a:b], max_bits)]
-            return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-        held: list[pd.DataFrame] = []
+        held, crowded = [], None
         for batch in batches:
             if not len(batch):
                 continue
-            last = batch[["blocks", "bits"]].iloc[-1]
-            open_rows = (batch["blocks"] == last["blocks"]) & (batch["bits"] == last["bits"])
-            if open_rows.all() and held and (held[-1][["blocks", "bits"]].iloc[-1] == last).all():
-                held.append(batch)
-                continue
-            yield compare(pd.concat([*held, batch[~open_rows]]))
-            held = [batch[open_rows]]
+            last = tuple(batch[BUCKET].iloc[-1])
+            still_open = (batch[BUCKET] == last).all(axis=1)
+            if not (still_open.all() and held and tuple(held[0][BUCKET].iloc[0]) == last):
+                yield settle(pd.concat([*held, batch[~still_open]]), crowded)
+                held = []
+            held.append(batch[still_open])
+            if last == crowded or sum(map(len, held)) > limit:
+                crowded = last
+                yield settle(pd.concat(held), crowded)
+                held = []
         if held:
-            yield compare(pd.concat(held))
+            yield settle(pd.concat(held), crowded)
     return links
 
 
@@ -113,46 +131,73 @@ def _block_masks(max_bits: int, shared: int) -> list[int]:
     """Signed masks of every choice of ``shared`` of the ``max_bits + shared`` bit blocks."""
     edges = np.linspace(0, 64, max_bits + shared + 1).round().astype(int).tolist()
     blocks = [((1 << (b - a)) - 1) << a for a, b in zip(edges, edges[1:])]
-    unsigned = [sum(chosen) for chosen in combinations(blocks, shared)]
-    return [m - (1 << 64) if m >> 63 else m for m in unsigned]
+    return [_signed(sum(chosen)) for chosen in combinations(blocks, shared)]
+
 
+def near_links(codes: DataFrame, max_bits: int = 4, most: int = BUCKET_CODES) -> DataFrame:
+    """From distinct ``code`` return (a, b) links that connect all codes within ``max_bits``.
 
-def near_links(codes: DataFrame, max_bits: int = 4) -> DataFrame:
-    """From distinct (code, node) return (a, b) node links that connect all codes within ``max_bits``."""
+    A bucket of more than ``most`` codes is cut into parts by a hash of the
+    code, and every two parts are compared in a task of their own, so no link
+    is lost and no task holds the whole bucket.
+    """
     n = codes.count()
     shared = next((k for k in range(1, 8) if 64 * k / (max_bits + k) >= math.log2(max(n, 2))), 8)
-    masks = F.array(*[F.struct(F.lit(i).alias("blocks"), F.col("code").bitwiseAND(F.lit(m)).alias("bits"))
-                      for i, m in enumerate(_block_masks(max_bits, shared))])
-    keyed = codes.select("code", "node", F.explode(masks).alias("key")).select("key.*", "code", "node")
-    return (keyed.repartition("blocks", "bits").sortWithinPartitions("blocks", "bits")
-            .mapInPandas(_bucket_links(max_bits), "a long, b long").distinct())
+    masks = F.array(*[F.lit(m).cast("long") for m in _block_masks(max_bits, shared)])
+    bits = F.col("code").bitwiseAND(F.col("mask")).alias("bits")
+
+    def compare(keyed: DataFrame, most: int | None) -> DataFrame:
+        return keyed.repartition(*BUCKET).sortWithinPartitions(*BUCKET).mapInPandas(
+            _bucket_links(max_bits, most), "a long, b long, mask long, code long")
+
+    keyed = codes.select("code", F.explode(masks).alias("mask")).select("mask", bits, F.lit(0).cast("long").alias("pair"), "code")
+    compared = stage_table(compare(keyed, most), "near-links")
+    links = compared.where("mask = 0").select("a", "b")
+    crowded = compared.where("mask != 0").select("mask", bits, "code")
+    if not crowded.isEmpty():
+        parts = crowded.groupBy("mask", "bits").agg(F.ceil(2 * F.count("*") / most).alias("parts"))
+        part = F.pmod(F.xxhash64("code"), F.col("parts"))
+        paired = (crowded.join(parts, ["mask", "bits"])
+                  .select("*", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+                  .where("part != other")
+                  .select("mask", "bits", F.expr("least(part, other) * parts + greatest(part, other)").alias("pair"), "code"))
+        links = links.union(compare(paired, None).select("a", "b"))
+    return links.distinct()
+
+
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """(row, code, first) per input row: its id and text hash, its fingerprint, and its group's first row."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    coded = stage_table(with_fingerprints(documents.select("doc_id", "text"), shingle_words)
+                        .select(row.alias("row"), F.col("_code").alias("code")), "fingerprints")
+    codes = stage_table(coded.groupBy("code").agg(F.min("row").alias("first")), "fingerprint-codes")
+    roots = connected_components(near_links(codes.select("code"), max_bits))
+    rooted = codes.join(roots, F.col("code") == F.col("node"), "left").select(
+        "code", "first", F.coalesce("root", "code").alias("root"))
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return coded.join(rooted.drop("first").join(firsts, "root").drop("root"), "code")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Return (doc_id, fingerprint, component_id), one row per input row.
 
     ``component_id`` is the smallest doc_id reachable over links of at most
-    ``max_bits`` differing bits, the document itself included.  Null and blank
-    texts have fingerprint zero and are linked like any other.  A row without
-    doc_id gets the component of its fingerprint's other documents, null when
-    there are none.
+    ``max_bits`` differing bits, the document itself included; null when no
+    row of the group has a doc_id.  Null and blank texts have fingerprint zero
+    and are linked like any other.
     """
-    coded = stage_table(with_fingerprints(documents.select("doc_id", "text"), shingle_words)
-                        .select("doc_id", "_code"), "fingerprints")
-    codes = coded.groupBy(F.col("_code").alias("code")).agg(F.min("doc_id").alias("node"))
-    codes = stage_table(codes, "fingerprint-codes")
-    roots = connected_components(near_links(codes.where("node is not null"), max_bits))
-    groups = codes.join(roots, "node", "left").select(
-        F.col("code").alias("_code"), F.coalesce("root", "node").alias("component_id"))
-    return coded.join(groups, "_code").select(
-        "doc_id", F.lower(F.lpad(F.hex("_code"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(documents, shingle_words, max_bits).select(
+        F.col("row.doc_id").alias("doc_id"), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Keep one document of each group, the one with the smallest doc_id.
+    """Keep one document of each group, the one with the smallest doc_id; rows without one come last.
 
-    Rows without a doc_id cannot be told apart and stay.
+    A document is a doc_id with its text: other texts under the same doc_id
+    are judged by themselves, and repeats of a kept row stay with it.
     """
-    dropped = (near_duplicate_groups(documents, shingle_words, max_bits)
-               .where("doc_id != component_id").select("doc_id").distinct())
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    dropped = (_grouped(documents, shingle_words, max_bits).where("row != first")
+               .select(F.col("row.doc_id").alias("_near_id"), F.col("row.text_hash").alias("_near_text")).distinct())
+    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("_near_id"))
+                          & (F.xxhash64("text") == F.col("_near_text")), "left_anti")

@@ -7,11 +7,12 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 from shopstream.llm.components import connected_components
 from shopstream.llm.exact_dedup import drop_exact_copies, mark_exact_copies
-from shopstream.llm.simhash import drop_near_copies, fingerprint, near_duplicate_groups, near_links
+from shopstream.llm.simhash import _bucket_links, drop_near_copies, fingerprint, near_duplicate_groups, near_links
 
 
 def normal(text):
@@ -79,10 +80,30 @@ def test_links_connect_everything_within_reach(spark):
                 a, b = find(i), find(j)
                 root[max(a, b)] = min(a, b)
     signed = [c - (1 << 64) if c >> 63 else c for c in codes]
-    links = near_links(spark.createDataFrame(list(zip(signed, range(len(codes)))), "code long, node long"))
-    assert links.count() < 40 * len(codes)
-    found = dict(connected_components(links).collect())
-    assert [found.get(i, i) for i in range(len(codes))] == [find(i) for i in range(len(codes))]
+    table = spark.createDataFrame([(c,) for c in signed], "code long")
+    expected = {}
+    for i, code in enumerate(signed):
+        expected.setdefault(find(i), set()).add(code)
+    for most in (32_768, 40):  # whole buckets, and crowded ones in parts
+        links = near_links(table, most=most)
+        assert links.count() < 40 * len(codes)
+        roots, found = dict(connected_components(links).collect()), {}
+        for code in signed:
+            found.setdefault(roots.get(code, code), set()).add(code)
+        assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
+
+
+def test_crowded_buckets_stream_through_in_batches():
+    """A bucket over several batches leaves whole, and its neighbours are still compared."""
+    codes = np.arange(1, 101) << 40
+    rows = pd.concat([pd.DataFrame({"mask": 255, "bits": 0, "pair": 0, "code": [2, 3]}),
+                      pd.DataFrame({"mask": 255, "bits": 1, "pair": 0, "code": codes}),
+                      pd.DataFrame({"mask": 255, "bits": 2, "pair": 0, "code": [4, 5]})])
+    for cuts in ([102], [1, 20, 45, 95, 103], [2, 50, 102]):
+        batches = [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)])]
+        out = pd.concat(_bucket_links(4, 30)(iter(batches)))
+        assert sorted(out[out["mask"] != 0]["code"]) == sorted(codes)
+        assert sorted(sorted(pair) for pair in out[out["mask"] == 0][["a", "b"]].to_numpy().tolist()) == [[2, 3], [4, 5]]
 
 
 def test_near_copies_of_odd_rows(documents, odd_rows):
@@ -93,5 +114,12 @@ def test_near_copies_of_odd_rows(documents, odd_rows):
     assert sorted(groups[1], key=str) == [1, 2, 3, None]
     left = drop_near_copies(documents(odd_rows))
     assert left.columns == documents(odd_rows).columns
-    assert sorted({r.doc_id for r in left.collect()} - {None}) == [1, 4, 6, 7, 8]
+    assert sorted(r.doc_id for r in left.collect()) == [1, 4, 4, 6, 7, 8]
     assert near_duplicate_groups(documents([])).count() == 0
+
+
+def test_texts_under_one_id_are_judged_by_themselves(documents):
+    story = " ".join(f"word{i}" for i in range(300))
+    rows = [(1, story), (5, story + " end"), (5, "quite another text with words of its own"), (None, story), (None, "no id here at all")]
+    left = drop_near_copies(documents(rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[0], rows[2], rows[4]], key=str)

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shopstream.llm import language, mixing, neighbours, personal_data, queries, secrets, sharding
@@ -149,3 +150,12 @@ def test_pipeline_stages_take_odd_rows(spark, documents, odd_rows):
         out = stage(spark, rows, os.path.join("not", "read"))
         assert out.count() >= 0 and set(rows.columns) <= set(out.columns), name
         assert stage(spark, documents([]), "").count() == 0
+
+
+def test_pipeline_stages_keep_columns_with_clashing_names(spark, documents):
+    names = ["language", "target", "copies", "source_size", "last_place", "words_left", "row", "first", "code", "node", "kept", "cut"]
+    text = "kalo mira suno tepa rilo nama"
+    rows = documents([(i, f"{text} {i}" * 9, "aa", "s") for i in range(20)]).withColumns({n: F.lit(n) for n in names})
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, rows, "").select(rows.columns).collect()
+        assert out and all(r[n] == n for r in out for n in names), name
