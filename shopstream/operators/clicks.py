@@ -24,6 +24,20 @@ REJECT_NOT_JSON = "not_json"
 REJECT_NO_TIMESTAMP = "no_timestamp"
 REJECT_BAD_MESSAGE = "bad_message"
 
+# The furthest epoch millisecond, before or after 1970, that a TIMESTAMP can hold.
+LAST_MILLISECOND = 9_223_372_036_854_775
+
+# A bare fraction or exponent behind a colon, and the step from one bare number
+# to the next over whole strings.  Possessive quantifiers keep long texts off the stack.
+FRACTION = r":[ \t\r\n]*-?[0-9]+[.eE]"
+NEXT_NUMBER = (r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n,}\]])")
+
+
+def quote_numbers(message: Column) -> Column:
+    """JSON text with its numbers turned into strings, where the parser would respell one (1.50, 1e3)."""
+    return F.when(message.rlike(FRACTION), F.regexp_replace(message, NEXT_NUMBER, '$1"$2"')).otherwise(message)
+
 
 def parse_click_messages(topic: DataFrame) -> DataFrame:
     """Parse every landed click row; ``reason`` is NULL for valid rows.
@@ -33,8 +47,8 @@ def parse_click_messages(topic: DataFrame) -> DataFrame:
     Valid rows get ``hits``, ``event_time`` and the twelve click fields; a
     rejected row keeps its value and gets the first reason that applies:
     ``not_json`` (not a JSON object), ``no_timestamp`` (missing, null or not
-    an integer) or ``bad_message`` (missing, not a string, or not a JSON
-    object once decoded).
+    an integer that a TIMESTAMP can hold) or ``bad_message`` (missing, not a
+    string, or not a JSON object once decoded).
     """
     carried = [c for c in topic.columns if c not in ("value",)]
     # Parse once into a column; every check below reads that column.
@@ -48,17 +62,18 @@ def parse_click_messages(topic: DataFrame) -> DataFrame:
     ts_ok = F.col("_tsv").isNotNull() & F.schema_of_variant("_tsv").isin(*INTEGER_VARIANT_TYPES)
     msg_is_text = F.col("_msgv").isNotNull() & (F.schema_of_variant("_msgv") == F.lit("STRING"))
     staged = members.select(
-        *carried, "value", "_env_ok", ts_ok.alias("_ts_ok"),
-        F.when(ts_ok, F.variant_get("_tsv", "$", "bigint")).alias("_ts"),
+        *carried, "value", "_env_ok",
+        F.when(ts_ok, F.variant_get("_tsv", "$", "bigint")).alias("_any_ts"),
         F.when(msg_is_text, F.variant_get("_msgv", "$", "string")).alias("_msg"),
         "_count")
-    click = F.from_json("_msg", schemas.CLICK_MESSAGE, {"allowSingleQuotes": "false"})
-    parsed = staged.withColumn("_click", click)
+    held = F.col("_any_ts").between(-LAST_MILLISECOND, LAST_MILLISECOND)
+    click = F.from_json(quote_numbers(F.col("_msg")), schemas.CLICK_MESSAGE, {"allowSingleQuotes": "false"})
+    parsed = staged.withColumns({"_click": click, "_ts": F.when(held, F.col("_any_ts"))})
     inner_ok = (F.col("_click").isNotNull()
                 & F.col("_click._corrupt_record").isNull()
                 & looks_like_json_object("_msg"))
     reason = (F.when(~F.col("_env_ok"), F.lit(REJECT_NOT_JSON))
-              .when(~F.col("_ts_ok"), F.lit(REJECT_NO_TIMESTAMP))
+              .when(F.col("_ts").isNull(), F.lit(REJECT_NO_TIMESTAMP))
               .when(F.col("_msg").isNull() | ~inner_ok, F.lit(REJECT_BAD_MESSAGE)))
     fields = [F.col(f"_click.{wire}").alias(name)
               for wire, name in schemas.CLICK_FIELDS.items()]

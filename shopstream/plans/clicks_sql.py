@@ -19,6 +19,7 @@ env AS (
     CASE WHEN j IS NULL THEN 'not_json'
          WHEN json_type(j) <> 'OBJECT' THEN 'not_json'
          WHEN coalesce(json_type(j, '$.timestamp'), '') NOT IN ('UBIGINT', 'BIGINT') THEN 'no_timestamp'
+         WHEN abs((j->>'$.timestamp')::HUGEINT) > 9223372036854775 THEN 'no_timestamp'
          WHEN coalesce(json_type(j, '$.message'), '') <> 'VARCHAR' THEN 'bad_message'
     END AS env_reason,
     CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT'

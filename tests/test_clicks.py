@@ -251,3 +251,22 @@ def test_kafka_messages_are_ordered_by_arrival(spark):
     log = spark.createDataFrame(rows, "at long, part int, off long")
     order = [r[0] for r in log.select(arrival_order(F.col("at"), F.col("part"), F.col("off"))).collect()]
     assert order == sorted(set(order)) and all(0 < n < 2**63 for n in order)
+
+
+def test_numbers_keep_their_digits(spark):
+    message = ('{"userID": 1.50, "channelID":1e3, "city": "a: 2.50, \\"3.0\\" ", "network": -0.10, "province": "'
+               + '\\\\' * 20_000 + '", "categoryID": 12}')
+    bad = '{"userID": 1.5.0}'
+    rows = [(i, json.dumps({"message": m, "timestamp": 0})) for i, m in enumerate([message, bad])]
+    found = clicks.decode_clicks(click_topic(click_log(spark, rows))).collect()
+    assert [(r.user_id, r.channel_id, r.city, r.network, r.category_id) for r in found] == [
+        ("1.50", "1e3", 'a: 2.50, "3.0" ', "-0.10", "12")]
+    assert found[0].province == "\\" * 20_000
+
+
+def test_timestamps_out_of_range_are_rejected(spark):
+    rows = [(i, json.dumps({"message": "{}", "timestamp": t}))
+            for i, t in enumerate([2**62, -2**62, 2**70, clicks.LAST_MILLISECOND + 1, 5])]
+    topic = click_topic(click_log(spark, rows))
+    assert {r.seq: r.reason for r in clicks.click_rejects(topic).collect()} == dict.fromkeys(range(4), "no_timestamp")
+    assert [r.seq for r in clicks.decode_clicks(topic).collect()] == [4]
