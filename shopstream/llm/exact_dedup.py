@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm.texts import row_key, text_or_empty, without_spaces
+from shopstream.llm.texts import free_name, row_key, text_or_empty, without_spaces
 from shopstream.session import stage_table
 
 
@@ -51,9 +51,8 @@ def mark_exact_copies(documents: DataFrame, cuts: int = 64) -> DataFrame:
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """The documents without exact copies, all columns unchanged."""
+    name = free_name(documents, "row_key")
     key = row_key(F.col("doc_id"), F.sha2(without_spaces(F.col("text")), 256))
     kept = (mark_exact_copies(documents).where("kept")
-            .select(row_key(F.col("doc_id"), F.col("text_sha256")).alias("_row_key")))
-    return (documents.withColumn("_row_key", key)
-            .join(kept, "_row_key", "left_semi")
-            .dropDuplicates(["_row_key"]).drop("_row_key"))
+            .select(row_key(F.col("doc_id"), F.col("text_sha256")).alias(name)))
+    return documents.withColumn(name, key).join(kept, name, "left_semi").dropDuplicates([name]).drop(name)

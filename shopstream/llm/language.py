@@ -19,12 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.llm.texts import free_name
 from shopstream.session import stage_table
 
 FEATURES = 4096
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 400
-MOST_LANGUAGES = 400
+BROADCAST_LABELS = 100_000
 CENTROIDS = 4
 MARGIN = 0.5
 SNIPPETS = (4, 8, 16, 32, 64, 128, 256, 1024)
@@ -110,14 +111,12 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     A share of each language somewhat above the bound is drawn first, so only
     a bounded number of texts is sorted.
     """
-    sizes = labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} language labels")
-    if not sizes:
-        return labelled.withColumn("draw", F.lit(0.0))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, min(1.0, 1.5 * per_language / n + 50 / n))])
+    shares = stage_table(labelled.groupBy("lang").agg(
+        (F.lit(1.5 * per_language + 50) / F.count("*")).alias("share")), "language-shares")
+    if shares.count() <= BROADCAST_LABELS:
+        shares = F.broadcast(shares)
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    some = labelled.withColumn("draw", draw).where(F.col("draw") < share[F.col("lang")])
+    some = labelled.withColumn("draw", draw).join(shares, "lang").where("draw < share")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
     return some.withColumn("place", place).where(F.col("place") <= per_language)
 
@@ -125,9 +124,9 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
 def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel:
     """Fit on (doc_id, text, lang) rows; rows with null text or label are left out.
 
-    The fit reads a sample of at most ``per_language`` whole texts per label
-    and at most 400 labels.  Languages are clustered in parallel, one bounded
-    sample each.  Without any labelled row every text is rejected as ``und``.
+    The fit reads a sample of at most ``per_language`` whole texts per label.
+    Languages are clustered in parallel, one bounded sample each; the model
+    holds 16 KB per centroid.  Without any labelled row every text is rejected as ``und``.
     """
     sample = stage_table(_sample(labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang"),
                                  per_language).select("lang", "text", "draw"), "language-sample")
@@ -188,7 +187,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def predict_languages(documents: DataFrame) -> DataFrame:
-    """Return (doc_id, held_out, lang_pred, score, rejected), one row per input row."""
+    """Return (doc_id, held_out, lang_pred, score, rejected), one row per input row.
+
+    Null texts and texts without a letter are ``und`` with score 0; a row
+    without doc_id is never held out.
+    """
     model = fit_languages(documents.where(~held_out(F.col("doc_id"))))
     return with_language(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "language.*")
@@ -197,4 +200,5 @@ def predict_languages(documents: DataFrame) -> DataFrame:
 def drop_unknown_languages(documents: DataFrame) -> DataFrame:
     """The documents whose language is recognised, all columns unchanged."""
     model = fit_languages(documents.where(~held_out(F.col("doc_id"))))
-    return with_language(documents, model, "_language").where("not _language.rejected").drop("_language")
+    name = free_name(documents, "language")
+    return with_language(documents, model, name).where(~F.col(f"{name}.rejected")).drop(name)

@@ -27,10 +27,10 @@ def word_count(text):
     return F.regexp_count(text_or_empty(text), F.lit(WORD_PATTERN)).cast("long")
 
 
-def with_sizes(documents: DataFrame) -> DataFrame:
-    """Add the word count and the document's fixed random draw in (0, 1)."""
+def with_sizes(documents: DataFrame, *keep) -> DataFrame:
+    """The source, word count and fixed random draw in (0, 1) of every document, and ``keep``."""
     draw = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    return documents.withColumns({"_size": word_count(F.col("text")), "_draw": draw})
+    return documents.select("source", word_count(F.col("text")).alias("_size"), draw.alias("_draw"), *keep)
 
 
 def source_targets(sized: DataFrame, weights=SOURCE_WEIGHTS, share: float = 1.5,
@@ -58,7 +58,7 @@ def source_targets(sized: DataFrame, weights=SOURCE_WEIGHTS, share: float = 1.5,
     return levels.select(
         "source", "source_size",
         F.least("most", F.max("level").over(everything) * F.col("weight")).alias("target"),
-        (F.col("weighted") / F.col("source_size")).alias("mean_weight"))
+        F.try_divide("weighted", "source_size").alias("mean_weight"))
 
 
 def _order(length_power: float):
@@ -112,10 +112,10 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     """Return (doc_id, size, source_size, target, taken), one row per document.
 
     ``taken`` counts the words that the mix takes, repeats included.  Null
-    texts have no words; null is a source of its own, last in order; repeated
-    rows share their draw and are taken alike.
+    texts have no words, and a source without words has target 0; null is a source
+    of its own, last in order; repeated rows share their draw and are taken alike.
     """
-    sized = stage_table(with_sizes(documents).select("doc_id", "source", "_size", "_draw"), "mix-sizes")
+    sized = stage_table(with_sizes(documents, "doc_id"), "mix-sizes")
     mixed = with_copies(sized, sampling_plan(sized))
     return mixed.select("doc_id", F.col("_size").alias("size"), "source_size", "target",
                         (F.col("_size") * F.col("taken_copies")).alias("taken"))
@@ -123,9 +123,8 @@ def mix_sources(documents: DataFrame) -> DataFrame:
 
 def repeat_to_targets(documents: DataFrame) -> DataFrame:
     """The mixed corpus itself: each document as often as the mix takes it."""
-    sized = with_sizes(documents)
-    small = stage_table(sized.select("source", "_size", "_draw"), "mix-sizes")
-    packed = sized.select("source", "_size", "_draw", F.struct(*documents.columns).alias("_row"))
+    small = stage_table(with_sizes(documents), "mix-sizes")
+    packed = with_sizes(documents, F.struct(*documents.columns).alias("_row"))
     mixed = with_copies(packed, sampling_plan(small))  # packed, no column can be mistaken for one of the plan
     return (mixed.where("taken_copies > 0")
             .select("_row", F.explode(F.sequence(F.lit(1), F.col("taken_copies"))))

@@ -64,6 +64,14 @@ def _axes_column(tables: int, probes: int):
     return axes
 
 
+def _at_least_kth(score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of every score that reaches its row's k-th largest, rounding errors allowed for."""
+    if score.shape[1] <= k:
+        return np.nonzero(np.ones_like(score, dtype=bool))
+    least = -np.partition(-score, k - 1, axis=1)[:, k - 1:k]
+    return np.nonzero(score >= least - 1e-9 * np.abs(score).max(axis=1, keepdims=True))
+
+
 def _best_of_block(k: int):
     def best(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(rows) or not len(queries):
@@ -73,12 +81,13 @@ def _best_of_block(k: int):
         for start in range(0, len(queries), 512):
             some = queries.iloc[start:start + 512]
             asked = np.array(some["vector"].tolist(), dtype=np.float64)
-            score = asked @ vectors.T
-            top = np.argpartition(-score, k - 1, axis=1)[:, :k] if score.shape[1] > k else \
-                np.tile(np.arange(score.shape[1]), (len(some), 1))
-            who = np.repeat(np.arange(len(some)), top.shape[1])
-            exact = (asked[who] * vectors[top.ravel()]).sum(axis=1)
-            found.append(pd.DataFrame({"query_id": some["query_id"].to_numpy()[who], "node": nodes[top.ravel()], "score": exact}))
+            who, top = _at_least_kth(asked @ vectors.T, k)
+            exact = (asked[who] * vectors[top]).sum(axis=1)
+            order = np.lexsort((nodes[top], -exact, who))  # ties at the cut go to the smaller node
+            who, top, exact = who[order], top[order], exact[order]
+            kept = np.arange(len(who)) - np.searchsorted(who, who) < k
+            found.append(pd.DataFrame({"query_id": some["query_id"].to_numpy()[who[kept]], "node": nodes[top[kept]],
+                                       "score": exact[kept]}))
         return pd.concat(found)
     return best
 

@@ -16,6 +16,8 @@ of counts that stays small however large the corpus is.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -118,9 +120,11 @@ def find_spans(text: str) -> list[dict]:
     """Fixed and proposed spans with their votes and features, by start and then kind."""
     fixed = find_fixed(text)
     spans = list(fixed)
+    taken = sorted((a, b) for _, a, b in fixed)
+    starts, reach = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
     for kind, rule in PROPOSED.items():
         spans += [(kind, *m.span()) for m in rule.finditer(text)
-                  if not any(a < m.end() and m.start() < b for _, a, b in fixed)]
+                  if reach[bisect_left(starts, m.end())] <= m.start()]
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [{"kind": kind, "start": a, "end": b,
              "pattern": f"{kind} {votes(text, kind, a, b)} {min((b - a) // 8, 4)}"} for kind, a, b in spans]
@@ -182,7 +186,10 @@ def find_personal_data(documents: DataFrame, least: float = 0.5) -> DataFrame:
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:
-    """Return (doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans), one row per input row."""
+    """Return (doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans), one row per input row.
+
+    Null texts count as empty and have no spans.
+    """
     found = find_personal_data(documents)
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))

@@ -25,7 +25,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Further secrets by their fixed form.
 EXTRA = {
     "private_key": re.compile(r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
-    "web_token": re.compile(r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", re.ASCII),
+    "web_token": re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}"),
     "bearer": re.compile(r"\b[Bb]earer\x20+[A-Za-z0-9._~+/-]{20,}=*", re.ASCII),
 }
 KINDS = ("assign", "access", "hex", *EXTRA)
@@ -73,7 +73,8 @@ def scan_documents(documents: DataFrame, ledger_path: str, rules: str = RULES_VE
 def secret_report(documents: DataFrame, ledger_path: str | None = None) -> DataFrame:
     """Return (doc_id, n_assign, n_access, n_hex, base_sha256, spans), one row per input row.
 
-    Without a ledger the run keeps its own under the checkpoint folder.
+    Null texts count as empty and have no findings.  Without a ledger the run
+    keeps its own under the checkpoint folder.
     """
     path = ledger_path or scratch_path(documents.sparkSession, "secret-ledger")
     found = scan_documents(documents, path)

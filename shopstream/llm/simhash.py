@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
+from shopstream.llm.texts import free_name
 from shopstream.session import stage_table
 
 HASH_SEED = 42
@@ -197,7 +198,8 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 4, max_bits: int
     A document is a doc_id with its text: other texts under the same doc_id
     are judged by themselves, and repeats of a kept row stay with it.
     """
+    near_id, near_text = free_name(documents, "near_id"), free_name(documents, "near_text")
     dropped = (_grouped(documents, shingle_words, max_bits).where("row != first")
-               .select(F.col("row.doc_id").alias("_near_id"), F.col("row.text_hash").alias("_near_text")).distinct())
-    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("_near_id"))
-                          & (F.xxhash64("text") == F.col("_near_text")), "left_anti")
+               .select(F.col("row.doc_id").alias(near_id), F.col("row.text_hash").alias(near_text)).distinct())
+    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col(near_id))
+                          & (F.xxhash64("text") == F.col(near_text)), "left_anti")

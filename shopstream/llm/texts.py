@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The six ASCII white-space characters: space, tab, line feed, vertical tab, form feed, return.
@@ -22,3 +22,10 @@ def without_spaces(text: Column) -> Column:
 def row_key(doc_id: Column, digest: Column) -> Column:
     """One non-null key per (doc_id, text digest), so that rows without an id stay apart."""
     return F.concat_ws(":", F.coalesce(doc_id.cast("string"), F.lit("none")), digest)
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, or the name with the first number that no column of the table has."""
+    taken = {c.lower() for c in table.columns}
+    names = (name if i == 1 else f"{name}_{i}" for i in range(1, len(taken) + 2))
+    return next(n for n in names if n.lower() not in taken)
