@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import (byte_bpe, exact_dedup, language, mixing, neighbours, personal_data, secrets, sharding,
-                            simhash, token_counts)
+from shopstream.llm import (byte_bpe, centroids, exact_dedup, hard_negatives, language, mixing, neighbours,
+                            personal_data, quality, secrets, sharding, simhash, token_counts)
 from shopstream.session import table_path
 
 
@@ -29,10 +29,13 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_tokens(documents(spark, tables_dir), byte_bpe.tokenizer_file("piece_bpe_32k.model"), 4096)
 
 
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "embeddings"))
+
+
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth vector."""
-    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
-    return neighbours.nearest_neighbours(vectors, lambda vec_id: vec_id % 20 == 0, k=20)
+    return neighbours.nearest_neighbours(embeddings(spark, tables_dir), lambda vec_id: vec_id % 20 == 0, k=20)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,3 +73,23 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-mail and IP addresses, cards, phone numbers and other personal data in every document."""
     return personal_data.personal_data_report(documents(spark, tables_dir))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """40 exact integer clusters of the 64-component embeddings after five rounds."""
+    return centroids.cluster_vectors(embeddings(spark, tables_dir), clusters=40, turns=5, seed=2, width=64)
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of other labels that score nearly as high as the positives of every hundredth vector.
+
+    The labels of every seventh vector are moved on by one first, as a known share of wrong labels.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(embeddings(spark, tables_dir), lambda vec_id: vec_id % 100 == 0, moved)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that are not held out."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    return quality.score_documents(documents(spark, tables_dir), labels)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -37,6 +38,23 @@ def test_foreign_and_blank_texts_are_rejected(documents, odd_rows):
     assert language.predict_languages(documents([])).count() == 0
 
 
+def test_a_thousand_labels(documents):
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9)) for _ in range(1_000)]
+    rows = [(i, f"{words[i % 1_000]} " * 20, f"l{i % 1_000}") for i in range(2_000)]
+    model = language.fit_languages(documents(rows))
+    assert len(set(model.languages)) == 1_000
+    found = language.with_language(documents(rows[:1_000]), model).collect()
+    assert sum(r.language.lang_pred == r.lang for r in found) >= 990
+
+
+def test_a_source_without_words_has_no_share(documents):
+    rows = [(i, "a b c d", None, "full") for i in range(50)] + [(100 + i, " \n", None, "blank") for i in range(5)]
+    found = {r.doc_id: r for r in mixing.mix_sources(documents(rows)).collect()}
+    assert len(found) == 55 and sum(r.taken for r in found.values()) == 300
+    assert (found[100].size, found[100].source_size, found[100].target, found[100].taken) == (0, 0, 0.0, 0)
+
+
 def test_mix_comes_near_its_targets(documents):
     rng = random.Random(4)
     rows = [(i, " ".join(["w"] * rng.randint(0, 40)), None, rng.choice(["a", "a", "a", "b", "c", None, "é"])) for i in range(3_000)]
@@ -99,6 +117,26 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(table.where("vec_id < 0"), lambda v: v % 20 == 0).count() == 0
 
 
+def test_tied_neighbours_go_to_the_smaller_id(spark):
+    """Fifty different vectors with the same inner product: the first five stay."""
+    rows = [(0, [1.0] + [0.0] * 63)] + [(1 + i, [0.5] + [float(i == j) for j in range(63)]) for i in range(50)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, lambda v: v == 0, k=5, tables=1, probes=128).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, 0.5) for i in range(1, 6)]
+
+
+def test_long_texts_take_time_in_proportion():
+    """Made-up texts on which a pattern could start again and again."""
+    for find, text in ((secrets.find_secrets, "eyJ-"), (personal_data.find_spans, "+1 415 555 0100 a@b.co Dr Who "),
+                       (personal_data.find_spans, "415-555-0100 ")):
+        seconds = []
+        for size in (1 << 17, 1 << 20):
+            start = time.process_time()
+            find(text * (size // len(text)))
+            seconds.append(time.process_time() - start)
+        assert seconds[1] < 24 * seconds[0] + 0.5
+
+
 def test_secrets_are_scanned_once_per_version(spark, documents, odd_rows):
     # made-up credentials
     text = 'password = "abc" API_KEY: "abcdef12" AKIA' + "A1" * 8 + " " + "0a" * 12 + " token=secret"
@@ -153,7 +191,8 @@ def test_pipeline_stages_take_odd_rows(spark, documents, odd_rows):
 
 
 def test_pipeline_stages_keep_columns_with_clashing_names(spark, documents):
-    names = ["language", "target", "copies", "source_size", "last_place", "words_left", "row", "first", "code", "node", "kept", "cut"]
+    names = ["language", "target", "copies", "source_size", "last_place", "words_left", "row", "first", "code", "node", "kept", "cut",
+             "_language", "_row_key", "row_key", "_size", "_draw", "_near_id", "near_id", "token_ids", "share"]
     text = "kalo mira suno tepa rilo nama"
     rows = documents([(i, f"{text} {i}" * 9, "aa", "s") for i in range(20)]).withColumns({n: F.lit(n) for n in names})
     for name, stage in corpus_pipeline.STAGES:
