@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
+from shopstream.llm.texts import free_name
+
 # The split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_MERGE = sys.maxsize
@@ -150,14 +152,17 @@ def tokenizer_file(name: str) -> str:
 
 
 def with_token_ids(documents: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the packed token ids of a text column; null texts count as empty."""
+    """Add the packed token ids of a text column; null texts count as empty.
+
+    A column that has the name ``ids`` already stays; the new one is then numbered.
+    """
     tokenizer_json = Path(tokenizer_path).read_bytes()
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         return texts.fillna("").map(load_tokenizer(tokenizer_json).encode)
 
-    return documents.withColumn(ids, encode(text))
+    return documents.withColumn(free_name(documents, ids), encode(text))
 
 
 def with_decoded_text(encoded: DataFrame, tokenizer_path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -171,9 +176,27 @@ def with_decoded_text(encoded: DataFrame, tokenizer_path: str, ids: str = "token
     return encoded.withColumn(text, decode(ids))
 
 
+def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Return (doc_id, token_ids, decoded), one row per input row; every text is encoded once.
+
+    Null texts count as empty: no ids, and an empty decoded text.
+    """
+    tokenizer_json = Path(tokenizer_path).read_bytes()
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+        tokenizer = load_tokenizer(tokenizer_json)
+        ids = texts.fillna("").map(tokenizer.encode)
+        return pd.DataFrame({"token_ids": ids, "decoded": ids.map(tokenizer.decode)})
+
+    return documents.select("doc_id", there_and_back("text").alias("coded")).select("doc_id", "coded.*")
+
+
 def encoding_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Return (doc_id, n_tokens, ids_sha256, decoded_sha256), one row per input row."""
-    round_trip = with_decoded_text(with_token_ids(documents.select("doc_id", "text"), tokenizer_path), tokenizer_path)
-    return round_trip.select(
+    """Return (doc_id, n_tokens, ids_sha256, decoded_sha256), one row per input row.
+
+    A null text counts as empty and has the digests of nothing.
+    """
+    return round_trip(documents, tokenizer_path).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
