@@ -94,7 +94,7 @@ def mirror_since_fold(spark: SparkSession, folded: DataFrame, out_dir: str, afte
 
 def mirror_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return (spark.read.schema("seq bigint, value string, reason string")
-            .parquet(os.path.join(out_dir, REJECTS)))
+            .parquet(os.path.join(out_dir, REJECTS)).select("seq", "value", "reason"))
 
 
 def publish_mirror(spark: SparkSession, base: DataFrame | None, out_dir: str, target: str) -> None:
