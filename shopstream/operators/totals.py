@@ -49,6 +49,11 @@ def stored_totals(stored: DataFrame) -> DataFrame:
           for m in ALL_MEASURES])
 
 
+def sum_measures() -> list[Column]:
+    """The sum of every measure; null where no row has it."""
+    return [F.sum(m).cast("bigint").alias(m) for m in ALL_MEASURES]
+
+
 def accumulate_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Stored totals plus new figures per (report, channel_id, period, dimension).
 
@@ -61,8 +66,7 @@ def accumulate_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
         *[_measure_for(F.col("report"), m, F.coalesce(F.col(m), F.lit(0))).alias(m)
           for m in ALL_MEASURES])
     both = stored_totals(stored).unionByName(fresh)
-    return (both.groupBy(*TOTALS_KEY)
-            .agg(*[F.sum(m).cast("bigint").alias(m) for m in ALL_MEASURES]))
+    return both.groupBy(*TOTALS_KEY).agg(*sum_measures())
 
 
 def totals_as_stored(totals: DataFrame) -> DataFrame:

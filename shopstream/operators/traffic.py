@@ -114,6 +114,7 @@ def all_reports(flagged: DataFrame, reports: list[str] | None = None, by: tuple[
     """All six reports, or the named ones, in long form from one pass over the clicks.
 
     ``by`` names further columns of the clicks that split every report row.
+    Flags are summed, so a correction can be a row with hits 0 and flag -1.
 
     Clicks are first summed per channel, hour and dimension values, with the
     counts of every grain side by side.  Only these few rows are expanded to
@@ -128,7 +129,7 @@ def all_reports(flagged: DataFrame, reports: list[str] | None = None, by: tuple[
     hour = F.floor(F.unix_millis("event_time") / F.lit(MS_PER_HOUR))
     first_counts = [count for g, flag in GRAIN_FLAG.items() for count in (
         F.sum(flag).cast("bigint").alias(f"uv_{g}"),
-        F.count_if((F.col("is_new") == 0) & (F.col(flag) == 1)).cast("bigint").alias(f"old_{g}"))]
+        F.sum(F.col(flag) - F.col("is_new")).cast("bigint").alias(f"old_{g}"))]
     hourly = (flagged.withColumn("_hour", hour).groupBy("channel_id", "_hour", *dims, *by)
               .agg(F.sum("hits").cast("bigint").alias("pv"), F.sum("is_new").cast("bigint").alias("new_count"),
                    *first_counts))

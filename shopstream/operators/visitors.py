@@ -41,7 +41,8 @@ DEFAULT_TIME_BUCKET_MS = 60_000
 MAX_BROADCAST_HOT_KEYS = 1_000_000
 
 
-def _month_index(ms: Column) -> Column:
+def month_index(ms: Column) -> Column:
+    """Months since year 0, in UTC."""
     day = F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
     return F.year(day) * 12 + F.month(day)
 
@@ -61,7 +62,7 @@ def flags_from_previous(ms: Column, prev_ms: Column, new_ever: Column | None = N
 
     hour = later(F.floor(ms / F.lit(MS_PER_HOUR)) > F.floor(prev_ms / F.lit(MS_PER_HOUR)))
     day = later(F.floor(ms / F.lit(MS_PER_DAY)) > F.floor(prev_ms / F.lit(MS_PER_DAY)))
-    month = later(_month_index(ms) > _month_index(prev_ms))
+    month = later(month_index(ms) > month_index(prev_ms))
     return [F.when(new_ever, 1).otherwise(0).alias("is_new"),
             hour.alias("is_hour_new"), day.alias("is_day_new"), month.alias("is_month_new")]
 
@@ -70,14 +71,14 @@ def all_new_flags() -> list[Column]:
     return [F.lit(1).alias(c) for c in FLAG_COLUMNS]
 
 
-def history_millis(history: DataFrame) -> DataFrame:
-    """Stored visits usable as a starting point: (row_key, hist_ms).
+def history_millis(history: DataFrame, *keep: str) -> DataFrame:
+    """Stored visits usable as a starting point: (row_key, hist_ms) and the columns to keep.
 
     A stored visit counts only with a non-blank stored user and a time that is
     a whole number of epoch milliseconds.
     """
     return (history.filter(~is_blank("user_id"))
-            .select("row_key", exact_millis("last_visited_time").alias("hist_ms"))
+            .select("row_key", exact_millis("last_visited_time").alias("hist_ms"), *keep)
             .filter(F.col("hist_ms").isNotNull()))
 
 

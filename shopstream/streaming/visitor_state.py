@@ -1,17 +1,22 @@
-"""Per-visitor state for first-visit flags on a live click stream.
-
-Streams cannot use ``lag``, so each visitor (user_id, channel_id) keeps one
-value in the state store: the event time of its last click by arrival order.
-A micro-batch's rows of one visitor may arrive in any order; they are sorted
-by ``seq`` and each row is given the previous click's time (from the batch or
-from state) by a ``transformWithState`` processor.  The processor emits only that previous time; the flags are then
-derived on the JVM with the same column expressions as the batch job, so
-stream and batch cannot drift apart.  State never expires: "new ever" needs
-the whole history.  Blank users need no state and are never stored.
-
-Stored history seeds the state through ``initialState``; its row key is
-``user:channel``, read from the row's own columns when they agree with the
-key and otherwise split at the last ``:``.
+"""First-visit flags on a live click stream, from packed state of visitor groups.
+
+Visitors (user_id, channel_id) are hashed into a fixed number of groups.  All
+visits of a group are one packed value in the state store, read and written
+once per micro-batch, so the calls to the store grow with the groups and not
+with the visitors.  State never expires: "new ever" needs the whole history.
+
+Two orders are offered, as in the batch job:
+
+* arrival: the state keeps each visitor's last click.  Every click gets the time
+  of the one before it, and the flags are derived with the column expressions
+  of the batch job.
+* event time: the state keeps each visitor's earliest click per hour, day, month
+  and ever.  A late click that proves to be earlier takes the flag over: the
+  click counted before is sent out again with flag -1, the late one with flag 1.
+  The state is packed per period as well, so only periods in the micro-batch are read.
+
+Blank users need no state, and neither do rejected messages, which travel with
+the clicks so that one query writes both; they are spread over groups of their own.
 """
 
 from __future__ import annotations
@@ -19,53 +24,134 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from shopstream.functions.columns import is_blank
-from shopstream.operators.visitors import flags_from_previous, history_millis
+from shopstream.functions.columns import MS_PER_DAY, MS_PER_HOUR, is_blank
+from shopstream.operators.visitors import FLAG_COLUMNS, flags_from_previous, history_millis, month_index, visitor_key
+
+VISITOR_GROUPS = 16
+STATELESS_GROUPS = 8
 
-# Columns carried through the stateful operator (event time travels as epoch ms).
+# Columns that pass through the stateful operator (event time travels as epoch ms).
 CARRIED = ["seq", "hits", "user_id", "channel_id", "browser", "network", "area"]
-BLANK_SALT = 64
-STATE_OUTPUT = ("_blank BOOLEAN, seq LONG, hits LONG, user_id STRING, channel_id STRING, browser STRING, "
-                "network STRING, area STRING, _salt LONG, ms LONG, prev_ms LONG")
+REJECTED = ["reason", "value", "topic_partition", "topic_offset"]
+#: Flag, and the columns that name its period and the part of the state that holds it.
+GRAINS = (("is_new", "ever", "ever"), ("is_hour_new", "hour", "day"), ("is_day_new", "day", "month"),
+          ("is_month_new", "month", "month"))
 
 
-# Ship the processor class by value so Python workers need not have this
+# Ship the processor classes by value so Python workers need not have this
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class LastVisitProcessor(StatefulProcessor):
-    """Keeps the last arrival-order visit time of one visitor.
+def pack(columns: list[tuple]) -> bytes:
+    """Equally long columns as compressed Arrow data."""
+    table = pa.table([pa.array(c) for c in columns], names=[str(i) for i in range(len(columns))])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
-    Rows come and go as plain Rows: per visitor and micro-batch there are only
-    a few, so building a pandas frame for each would cost more than the work.
-    """
+
+def unpack(state: tuple | None) -> Iterator[tuple]:
+    """Rows of a packed state value; none for a missing one."""
+    if state is None:
+        return iter(())
+    return zip(*(c.to_pylist() for c in pa.ipc.open_stream(bytes(state[0])).read_all().columns))
+
+
+def plain(frame: pd.DataFrame) -> pd.DataFrame:
+    """The frame with None for every missing value."""
+    return frame.astype(object).where(frame.notna(), None)
+
+
+class LastVisits(StatefulProcessor):
+    """Adds the time of the visitor's previous click in arrival order."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._last = handle.getValueState("last_visit_ms", "ms LONG")
+        self._visits = handle.getValueState("last_visits", "packed BINARY")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        if key[0]:
-            # blank users have no history: every click is new, nothing is stored
-            for row in rows:
-                yield Row(**row.asDict(), prev_ms=None)
+    def _load(self) -> dict:
+        return {(user, channel): ms for user, channel, ms in unpack(self._visits.get())}
+
+    def _store(self, last: dict) -> None:
+        users, channels = zip(*last)
+        self._visits.update((pack([users, channels, tuple(last.values())]),))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if key[0] < 0:
+            for frame in rows:
+                yield frame.drop(columns="visitor_group").assign(prev_ms=pd.array([None] * len(frame), dtype="Int64"))
             return
-        stored = self._last.get()  # None for a visitor seen for the first time
-        prev = stored[0] if stored is not None else None
-        for row in sorted(rows, key=lambda r: r.seq):
-            values = row.asDict()
-            values["prev_ms"] = prev
-            prev = values["ms"]
-            yield Row(**values)
-        self._last.update((prev,))
+        clicks = pd.concat(list(rows)).drop(columns="visitor_group").sort_values("seq", kind="stable")
+        last, before = self._load(), []
+        visitors = plain(clicks[["user_id", "channel_id"]])
+        for user, channel, ms in zip(visitors["user_id"], visitors["channel_id"], clicks["ms"].tolist()):
+            before.append(last.get((user, channel)))
+            last[user, channel] = ms
+        self._store(last)
+        yield clicks.assign(prev_ms=pd.array(before, dtype="Int64"))
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        self._last.update((int(initialState.hist_ms),))
+        seeds = plain(initialState)
+        self._store(self._load() | {(u, c): int(ms) for u, c, ms in zip(seeds["user_id"], seeds["channel_id"], seeds["hist_ms"])})
+
+    def close(self) -> None:
+        pass
+
+
+class FirstVisits(StatefulProcessor):
+    """Adds exact first-visit flags, correcting flags given to clicks that turn out to be later ones."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._firsts = handle.getMapState("first_visits", "flag STRING, scope LONG", "packed BINARY")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        earliest = []
+        for frame in rows:
+            frame = frame.drop(columns="visitor_group")
+            counts = frame.drop(columns=["hour", "day", "month", "ever"])
+            yield counts.assign(**dict.fromkeys(FLAG_COLUMNS, int(key[0] < 0)))
+            if key[0] >= 0:
+                earliest.append(frame.sort_values(["ms", "seq"], kind="stable")
+                                .drop_duplicates(["user_id", "channel_id", "hour"]))
+        if earliest:
+            changes = self._settle(plain(pd.concat(earliest)).to_dict("records"))
+            names = [c for c in counts.columns if c not in CARRIED and c != "ms"]
+            yield pd.DataFrame([{"hits": 0, **dict.fromkeys(names), **click, **dict(zip(FLAG_COLUMNS, flags))}
+                                for click, flags in changes], columns=[*counts.columns, *FLAG_COLUMNS])
+
+    def _settle(self, clicks: list[dict]) -> Iterator[tuple[dict, list[int]]]:
+        """Take earlier clicks into the state; return every click whose flags change, with the change."""
+        kept = ["user_id", "channel_id", "ms", "seq", "browser", "network", "area"]
+        changed: dict[tuple, list[int]] = {}
+        for place, (flag, period, scope) in enumerate(GRAINS):
+            parts: dict[int, list[dict]] = {}
+            for click in clicks:
+                parts.setdefault(click[scope], []).append(click)
+            for part, found in parts.items():
+                firsts = {row[:3]: row[3:] for row in unpack(self._firsts.getValue((flag, part)))}
+                replaced: dict[tuple, tuple | None] = {}
+                for click in found:
+                    visit = (click["user_id"], click["channel_id"], click[period])
+                    row = tuple(click[name] for name in kept[2:])
+                    if visit not in firsts or row[:2] < firsts[visit][:2]:
+                        replaced.setdefault(visit, firsts.get(visit))
+                        firsts[visit] = row
+                for visit, old in replaced.items():
+                    changed.setdefault(visit[:2] + firsts[visit], [0] * 4)[place] += 1
+                    if old is not None:
+                        changed.setdefault(visit[:2] + old, [0] * 4)[place] -= 1
+                if replaced:
+                    self._firsts.updateValue((flag, part), (pack(list(zip(*(v + r for v, r in firsts.items())))),))
+        return ((dict(zip(kept, click)), flags) for click, flags in changed.items())
 
     def close(self) -> None:
         pass
@@ -74,40 +160,61 @@ class LastVisitProcessor(StatefulProcessor):
 def history_state(history: DataFrame) -> DataFrame:
     """Stored history as (user_id, channel_id, hist_ms) for seeding the state.
 
-    The visitor is read from the row key, split at its last colon.
+    The visitor is read from the row's own columns when they rebuild its key,
+    and otherwise from the key, split at the last colon.
     """
-    parts = r"^(.*):([^:]*)$"
-    return (history_millis(history).filter(F.col("row_key").contains(":"))
-            .select(F.regexp_extract("row_key", parts, 1).alias("user_id"),
-                    F.regexp_extract("row_key", parts, 2).alias("channel_id"), "hist_ms")
+    split = r"(?s)^(.*):([^:]*)$"
+    whole = F.coalesce(visitor_key() == F.col("row_key"), F.lit(False))
+    part = lambda column, i: F.when(whole, F.col(column)).otherwise(F.regexp_extract("row_key", split, i)).alias(column)
+    return (history_millis(history, "user_id", "channel_id").filter(F.col("row_key").contains(":"))
+            .select(part("user_id", 1), part("channel_id", 2), "hist_ms")
             .filter(~is_blank("user_id")))
 
 
-def flag_stream(clicks: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """First-visit flags on a stream of decoded clicks (with ``area``).
+def _visitor_group(groups: int) -> Column:
+    return F.pmod(F.xxhash64("user_id", "channel_id"), F.lit(groups)).cast("int").alias("visitor_group")
+
+
+def flag_stream(parsed: DataFrame, history: DataFrame | None = None, order: str = "arrival",
+                groups: int = VISITOR_GROUPS) -> DataFrame:
+    """First-visit flags on a stream of parsed click messages (with ``area``), rejects included.
 
-    Every click goes through one stateful operator, so each micro-batch reads
-    and parses its input once.  The grouping key is (blank, user, channel,
-    salt): a visitor's salt is 0; blank users, who need no state, are spread
-    over ``BLANK_SALT`` groups by ``seq`` so they never form one hot group.
-    Output: the carried columns, ``event_time`` and the four flags.
+    The output has the carried columns, ``event_time``, the four flags, and what
+    a rejects table needs.  ``groups`` belongs to the checkpoint: a stream goes on
+    with the number it started with.  In event-time order every click comes out
+    with its hits and no flags, and flags follow as rows without hits, 1 for a
+    first visit and -1 for one that no longer is; sums over them are exact after
+    every micro-batch.  ``history`` can seed the arrival order only, as it does
+    not tell first visits.
     """
-    blank = is_blank("user_id")
-    keyed = clicks.select(
-        blank.alias("_blank"), *CARRIED,
-        F.when(blank, F.pmod(F.col("seq"), F.lit(BLANK_SALT))).otherwise(F.lit(0))
-        .cast("bigint").alias("_salt"),
-        F.unix_millis("event_time").alias("ms"))
-    keys = ["_blank", "user_id", "channel_id", "_salt"]
-    initial = None
-    if history is not None:
-        initial = (history_state(history)
-                   .select(F.lit(False).alias("_blank"), "user_id", "channel_id",
-                           F.lit(0).cast("bigint").alias("_salt"), "hist_ms")
-                   .groupBy(*keys))
-    stated = keyed.groupBy(*keys).transformWithState(
-        statefulProcessor=LastVisitProcessor(), outputStructType=STATE_OUTPUT,
-        outputMode="Append", timeMode="None", initialState=initial)
-    return stated.select(
-        *CARRIED, F.timestamp_millis("ms").alias("event_time"),
-        *flags_from_previous(F.col("ms"), F.col("prev_ms")))
+    if order not in ("arrival", "event_time"):
+        raise ValueError(f"order must be 'arrival' or 'event_time', not {order!r}")
+    if history is not None and order == "event_time":
+        raise ValueError("stored last visits cannot seed flags in event-time order")
+    stateless = F.col("reason").isNotNull() | is_blank("user_id")
+    spread = (-1 - F.pmod(F.xxhash64("seq"), F.lit(STATELESS_GROUPS))).cast("int")
+    ms = F.coalesce(F.unix_millis("event_time"), F.lit(0))
+    keyed = parsed.select(
+        F.when(stateless, spread).otherwise(_visitor_group(groups)).alias("visitor_group"), *CARRIED, ms.alias("ms"),
+        F.coalesce("topic_partition", F.lit(0)).alias("topic_partition"),
+        F.coalesce("topic_offset", F.lit(0)).alias("topic_offset"),
+        "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+    if order == "event_time":
+        keyed = keyed.withColumns({"hour": F.floor(F.col("ms") / MS_PER_HOUR), "day": F.floor(F.col("ms") / MS_PER_DAY),
+                                   "month": month_index(F.col("ms")).cast("long"), "ever": F.lit(0).cast("long")})
+    columns = [c for c in keyed.columns if c not in ("visitor_group", "hour", "day", "month", "ever")]
+    carried = [T.StructField(f.name, f.dataType) for f in keyed.select(*columns).schema]
+    if order == "event_time":
+        flagged = keyed.groupBy("visitor_group").transformWithStateInPandas(
+            statefulProcessor=FirstVisits(),
+            outputStructType=T.StructType([*carried, *(T.StructField(f, T.IntegerType()) for f in FLAG_COLUMNS)]),
+            outputMode="Append", timeMode="None")
+        flags = FLAG_COLUMNS
+    else:
+        seeds = None if history is None else history_state(history).select(
+            _visitor_group(groups), "user_id", "channel_id", "hist_ms").groupBy("visitor_group")
+        flagged = keyed.groupBy("visitor_group").transformWithStateInPandas(
+            statefulProcessor=LastVisits(), outputStructType=T.StructType([*carried, T.StructField("prev_ms", T.LongType())]),
+            outputMode="Append", timeMode="None", initialState=seeds)
+        flags = flags_from_previous(F.col("ms"), F.col("prev_ms"))
+    return flagged.select(*CARRIED, F.timestamp_millis("ms").alias("event_time"), *REJECTED, *flags)

@@ -39,7 +39,7 @@ def run_watermark_windows(spark: SparkSession, landed: DataFrame, out_dir: str,
                           checkpoint_dir: str, delay: str = "2 seconds", size: str = "3 seconds",
                           trigger: dict | None = None) -> StreamingQuery:
     """Per-channel hits in event-time windows, late rows dropped, to a Parquet sink."""
-    clicks, _ = decoded_stream(landed)
+    clicks = decoded_stream(landed)
     counts = tumbling_metrics(with_event_time(clicks, delay), ["channel_id"],
                               {"hits": F.sum("hits").cast("bigint")}, size)
     writer = (counts.writeStream.format("parquet").outputMode("append")

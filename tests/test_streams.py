@@ -7,8 +7,10 @@ micro-batch; a visitor's rows arrive unsorted inside a file.
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+import pytest
 from builders import change_log, change_message, click_log, click_message
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from shopstream import schemas
 from shopstream.operators import changes, clicks, traffic, visitors
 from shopstream.operators.totals import accumulate_totals, read_totals, stored_totals
 from shopstream.sources.topics import change_topic, click_topic, stream_landed
-from shopstream.streaming import click_stream, folds, mirror_stream, windowed
+from shopstream.streaming import click_stream, folds, mirror_stream, visitor_state, windowed
 
 BASE = 1_772_000_000_000
 HOUR = 3_600_000
@@ -57,7 +59,7 @@ def batch_totals(spark, landed, history, stored):
 
 
 def rows_of(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=lambda row: [(x is None, str(x)) for x in row])
 
 
 def test_click_metrics_stream_equals_batch_with_restart(spark):
@@ -71,8 +73,7 @@ def test_click_metrics_stream_equals_batch_with_restart(spark):
 
     def run():
         stream = stream_landed(spark, os.path.join(work, "landing"), schemas.CLICK_LOG, 1)
-        for q in click_stream.run_click_metrics(spark, stream, out, ckpt, history=history):
-            q.awaitTermination()
+        click_stream.run_click_metrics(spark, stream, out, ckpt, history=history, stored=stored).awaitTermination()
 
     run()
     fold = os.path.join(work, "fold")
@@ -98,6 +99,7 @@ def test_click_metrics_stream_equals_batch_with_restart(spark):
 
     expected_totals = rows_of(batch_totals(spark, landed, history, stored), TOTALS)
     assert rows_of(click_stream.click_totals(spark, stored, out), TOTALS) == expected_totals
+    assert rows_of(click_stream.live_totals(spark, out), TOTALS) == expected_totals
     # the batch replayed after the fold counts once
     assert rows_of(click_stream.click_totals(spark, folded, out, after=through), TOTALS) == expected_totals
     chosen = rows_of(click_stream.click_totals(spark, folded, out, through, reports=["channel_area"]), TOTALS)
@@ -113,6 +115,38 @@ def test_click_metrics_stream_equals_batch_with_restart(spark):
             click_stream.current_history(spark, folded_history, out, after=through).collect()} == expected
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_exact_first_visits_in_any_arrival_order(spark, seed):
+    """After every micro-batch the live totals equal a batch run in event-time order over the clicks so far."""
+    rng = random.Random(seed)
+    rows = [(seq, click_message(rng.choice(["u1", "u2", "u3", " ", None]), rng.choice(["1", "2"]),
+                                BASE + rng.randrange(0, 40 * 24) * HOUR + rng.randrange(3) * 60_000,
+                                browser=rng.choice(["b1", "b2", None]))) for seq in range(1, 120)]
+    rows = [*rows, *rng.sample(rows, 10), (500, "not json")]
+    rng.shuffle(rows)
+    work = tempfile.mkdtemp(prefix="eventstream-")
+    out, landing = os.path.join(work, "out"), os.path.join(work, "landing")
+    os.makedirs(landing)
+    columns = ["report", "grain", *TOTALS[1:]]
+    for part in range(3):
+        log = click_log(spark, rows[part * 45:(part + 1) * 45])
+        log.toPandas().to_parquet(os.path.join(landing, f"part-{part}.parquet"))
+        stream = stream_landed(spark, landing, schemas.CLICK_LOG, 1)
+        click_stream.run_click_metrics(spark, stream, out, os.path.join(work, "ckpt"), order="event_time",
+                                       versions_kept=1).awaitTermination()
+        so_far = clicks.decode_clicks(click_topic(click_log(spark, rows[:(part + 1) * 45])))
+        expected = traffic.all_reports(visitors.visitor_flags(so_far, order="event_time"))
+        assert rows_of(click_stream.live_totals(spark, out), columns) == rows_of(expected, columns)
+    assert click_stream.stream_rejects(spark, out).count() == 1
+
+
+def test_stored_visits_are_found_whatever_their_key_holds(spark):
+    rows = [("a:b:c:1", "a:b", "c:1"), ("x\ny:2", "x\ny", "2"), ("u:3", "other", None), ("p:q:4", "p:q", None)]
+    history = spark.createDataFrame([(*r, str(BASE)) for r in rows], schemas.USER_HISTORY)
+    found = {(r.user_id, r.channel_id) for r in visitor_state.history_state(history).collect()}
+    assert found == {("a:b", "c:1"), ("x\ny", "2"), ("u", "3"), ("p:q", "4")}
+
+
 def test_visitor_flags_stream_equals_batch(spark):
     work = tempfile.mkdtemp(prefix="flagstream-")
     landed = sample_clicks(spark)
