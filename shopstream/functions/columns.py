@@ -43,7 +43,7 @@ def utc_labels(ms: Column | str) -> dict[str, Column]:
     return {
         "hour": F.concat(day, F.lpad(hour_of_day.cast("string"), 2, "0")),
         "day": day,
-        "month": F.substring(day, 1, 6),
+        "month": F.left(day, F.length(day) - 2),  # years beyond 9999 have more digits
     }
 
 
@@ -54,11 +54,40 @@ def is_blank(text: Column | str) -> Column:
 
 
 def looks_like_json_object(text: Column | str) -> Column:
-    """True when the first and last non-blank characters are the braces of an object.
+    """True when the first and last non-blank characters are the braces of an object."""
+    return _col(text).rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
+
+
+def parse_in_list(text: Column | str) -> Column:
+    """JSON text parsed as the first member of a list that has one more; its paths begin with ``$[0]``.
 
-    Parsers stop after the first value, so the end is checked here too.
+    Parsers stop after the first value, so text that goes on behind it is only
+    noticed by what follows (:func:`is_one_json_object`).
     """
-    return _col(text).rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')))
+
+
+def is_one_json_object(text: Column | str, parsed: Column) -> Column:
+    """True when the text is one JSON object and nothing else; ``parsed`` is its :func:`parse_in_list`."""
+    ends = F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == "end", F.lit(False))
+    return F.coalesce(looks_like_json_object(text), F.lit(False)) & ends
+
+
+# A bare fraction or exponent behind a colon, and the step from one bare number
+# to the next over whole strings.  Possessive quantifiers keep long texts off the stack.
+FRACTION = r":[ \t\r\n]*-?[0-9]+[.eE]"
+NEXT_NUMBER = (r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n,}\]])")
+
+
+def all_numbers_quoted(text: Column) -> Column:
+    """JSON text with its numbers turned into strings of the same digits."""
+    return F.regexp_replace(text, NEXT_NUMBER, '$1"$2"')
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with its numbers turned into strings, where the parser would respell one (1.50, 1e3)."""
+    return F.when(text.rlike(FRACTION), all_numbers_quoted(text)).otherwise(text)
 
 
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")

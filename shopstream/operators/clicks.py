@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shopstream import schemas
 from shopstream.functions.columns import (
-    INTEGER_VARIANT_TYPES, filter_computed, looks_like_json_object, utc_labels)
+    INTEGER_VARIANT_TYPES, filter_computed, is_one_json_object, looks_like_json_object, parse_in_list, quote_numbers,
+    utc_labels)
 
 CLICK_COLUMNS = ["seq", "hits", "event_time"] + list(schemas.CLICK_FIELDS.values())
 
@@ -27,18 +28,6 @@ REJECT_BAD_MESSAGE = "bad_message"
 # The furthest epoch millisecond, before or after 1970, that a TIMESTAMP can hold.
 LAST_MILLISECOND = 9_223_372_036_854_775
 
-# A bare fraction or exponent behind a colon, and the step from one bare number
-# to the next over whole strings.  Possessive quantifiers keep long texts off the stack.
-FRACTION = r":[ \t\r\n]*-?[0-9]+[.eE]"
-NEXT_NUMBER = (r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
-               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n,}\]])")
-
-
-def quote_numbers(message: Column) -> Column:
-    """JSON text with its numbers turned into strings, where the parser would respell one (1.50, 1e3)."""
-    return F.when(message.rlike(FRACTION), F.regexp_replace(message, NEXT_NUMBER, '$1"$2"')).otherwise(message)
-
-
 def parse_click_messages(topic: DataFrame) -> DataFrame:
     """Parse every landed click row; ``reason`` is NULL for valid rows.
 
@@ -52,13 +41,13 @@ def parse_click_messages(topic: DataFrame) -> DataFrame:
     """
     carried = [c for c in topic.columns if c not in ("value",)]
     # Parse once into a column; every check below reads that column.
-    env = topic.select(*carried, "value", F.try_parse_json("value").alias("_env"))
+    env = topic.select(*carried, "value", parse_in_list("value").alias("_env"))
     members = env.select(
         *carried, "value",
-        (F.col("_env").isNotNull() & looks_like_json_object("value")).alias("_env_ok"),
-        F.try_variant_get("_env", "$.timestamp", "variant").alias("_tsv"),
-        F.try_variant_get("_env", "$.message", "variant").alias("_msgv"),
-        F.try_variant_get("_env", "$.count", "bigint").alias("_count"))
+        is_one_json_object("value", F.col("_env")).alias("_env_ok"),
+        F.try_variant_get("_env", "$[0].timestamp", "variant").alias("_tsv"),
+        F.try_variant_get("_env", "$[0].message", "variant").alias("_msgv"),
+        F.try_variant_get("_env", "$[0].count", "bigint").alias("_count"))
     ts_ok = F.col("_tsv").isNotNull() & F.schema_of_variant("_tsv").isin(*INTEGER_VARIANT_TYPES)
     msg_is_text = F.col("_msgv").isNotNull() & (F.schema_of_variant("_msgv") == F.lit("STRING"))
     staged = members.select(
@@ -67,15 +56,18 @@ def parse_click_messages(topic: DataFrame) -> DataFrame:
         F.when(msg_is_text, F.variant_get("_msgv", "$", "string")).alias("_msg"),
         "_count")
     held = F.col("_any_ts").between(-LAST_MILLISECOND, LAST_MILLISECOND)
-    click = F.from_json(quote_numbers(F.col("_msg")), schemas.CLICK_MESSAGE, {"allowSingleQuotes": "false"})
+    # the member behind the click shows that the message ends where its object ends
+    wrapped = F.concat(F.lit('{"click":'), quote_numbers(F.col("_msg")), F.lit(',"end":"1"}'))
+    click = F.from_json(wrapped, schemas.WRAPPED_CLICK, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     parsed = staged.withColumns({"_click": click, "_ts": F.when(held, F.col("_any_ts"))})
     inner_ok = (F.col("_click").isNotNull()
                 & F.col("_click._corrupt_record").isNull()
+                & F.col("_click.end").isNotNull() & F.col("_click.click").isNotNull()
                 & looks_like_json_object("_msg"))
     reason = (F.when(~F.col("_env_ok"), F.lit(REJECT_NOT_JSON))
               .when(F.col("_ts").isNull(), F.lit(REJECT_NO_TIMESTAMP))
               .when(F.col("_msg").isNull() | ~inner_ok, F.lit(REJECT_BAD_MESSAGE)))
-    fields = [F.col(f"_click.{wire}").alias(name)
+    fields = [F.col(f"_click.click.{wire}").alias(name)
               for wire, name in schemas.CLICK_FIELDS.items()]
     return parsed.select(
         *carried, "value",

@@ -76,17 +76,18 @@ def totals_as_stored(totals: DataFrame) -> DataFrame:
     return totals.select(*TOTALS_KEY, *text, row_key).select(*schemas.METRIC_TOTALS.fieldNames())
 
 
-def upsert_rows(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+def upsert_rows(target: DataFrame, updates: DataFrame, keys: list[str], null_keys: bool = True) -> DataFrame:
     """Set the cells given in ``updates`` and keep every other stored cell.
 
     A NULL in ``updates`` writes nothing; rows missing from ``target`` are
-    created.  Keys match null-safely.
+    created.  Keys match null-safely; without ``null_keys`` they are known to
+    be filled, and a target that is bucketed by them is not shuffled.
     """
     value_cols = [c for c in updates.columns if c not in keys]
     new = updates.select(*[F.col(k).alias(f"_n_{k}") for k in keys],
                          *[F.col(c).alias(f"_n_{c}") for c in value_cols])
     cond = reduce(lambda a, b: a & b,
-                  [F.col(k).eqNullSafe(F.col(f"_n_{k}")) for k in keys])
+                  [F.col(k).eqNullSafe(F.col(f"_n_{k}")) if null_keys else F.col(k) == F.col(f"_n_{k}") for k in keys])
     merged = target.join(new, cond, "full")
     out = [F.coalesce(F.col(k), F.col(f"_n_{k}")).alias(k) for k in keys]
     for c in target.columns:

@@ -11,10 +11,11 @@ Scale.  The comparison is a ``lag`` over each visitor's clicks, but a window
 partitioned by visitor alone puts a hot visitor (one user can make a large
 share of all clicks) into a single task.  So the lag runs per (visitor,
 bucket): visitors with more than ``hot_threshold`` clicks are split into
-buckets of consecutive ``seq`` (or event-time) ranges, every other visitor
+buckets, consecutive ranges of ``seq`` or event time with about equally many
+of their clicks (:mod:`shopstream.functions.ranges`); every other visitor
 has one bucket.  The first click of a bucket takes its previous time from the
 last click of the visitor's previous bucket (or from stored history) through a
-small per-bucket table.  The result is exact for any threshold and width; the
+small per-bucket table.  The result is exact for any threshold and range size; the
 set of hot visitors is bounded by (clicks / threshold) and is broadcast only
 after its size is checked.
 """
@@ -27,17 +28,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.columns import MS_PER_DAY, MS_PER_HOUR, exact_millis, is_blank
+from shopstream.functions.ranges import RANGE_ROWS, range_cuts, with_range
+from shopstream.operators.totals import delete_rows, lookup, upsert_rows
 
 FLAG_COLUMNS = ["is_new", "is_hour_new", "is_day_new", "is_month_new"]
 
-# A visitor with more clicks than this is split into buckets.  A bucket holds
-# at most 4M consecutive messages (arrival order) or one minute of event time:
-# even a visitor with a third of ~1e11 clicks over 40 days then puts about
-# half a million rows in one bucket.  At most clicks / threshold visitors are
-# hot, and that set is broadcast only up to a million keys.
+# A visitor with more clicks than this is split into buckets.  At most
+# clicks / threshold visitors are hot, and that set is broadcast only up to a
+# million keys.
 DEFAULT_HOT_THRESHOLD = 1_000_000
-DEFAULT_SEQ_BUCKET = 1 << 22
-DEFAULT_TIME_BUCKET_MS = 60_000
 MAX_BROADCAST_HOT_KEYS = 1_000_000
 
 
@@ -105,8 +104,7 @@ def _hot_visitors(keyed: DataFrame, hot_threshold: int) -> DataFrame | None:
 def visitor_flags(clicks: DataFrame, order: str = "arrival", history: DataFrame | None = None,
                   no_channel_visits: DataFrame | None = None,
                   hot_threshold: int = DEFAULT_HOT_THRESHOLD,
-                  seq_bucket: int = DEFAULT_SEQ_BUCKET,
-                  time_bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+                  range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add ``is_new``, ``is_hour_new``, ``is_day_new``, ``is_month_new`` to clicks.
 
     ``clicks`` needs ``seq``, ``user_id``, ``channel_id`` and ``event_time``;
@@ -131,19 +129,16 @@ def visitor_flags(clicks: DataFrame, order: str = "arrival", history: DataFrame
              .withColumn("_c", F.coalesce(F.col("channel_id"), F.lit("")))
              .withColumn("_cn", F.col("channel_id").isNull()))
     order_cols = ["seq"] if order == "arrival" else ["_ms", "seq"]
-    if order == "arrival":
-        hot_bucket = F.floor(F.col("seq") / F.lit(seq_bucket))
-    else:
-        hot_bucket = F.floor(F.col("_ms") / F.lit(time_bucket_ms))
 
     hot = _hot_visitors(keyed, hot_threshold)
     if hot is None:
         keyed = keyed.withColumn("_hot", F.lit(False)).withColumn("_bucket", F.lit(0).cast("bigint"))
     else:
         keyed = (keyed.join(hot, ["user_id", "_c", "_cn"], "left")
-                 .withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
-                 .withColumn("_bucket", F.when(F.col("_hot"), hot_bucket)
-                             .otherwise(F.lit(0)).cast("bigint")))
+                 .withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False))))
+        place = F.col(order_cols[0])
+        keyed = (with_range(keyed, place, range_cuts(keyed.filter("_hot"), place, range_rows))
+                 .withColumn("_bucket", F.when(F.col("_hot"), F.col("_range")).otherwise(0).cast("bigint")))
 
     part = ["user_id", "_c", "_cn", "_bucket"]
     in_bucket = Window.partitionBy(*part).orderBy(*order_cols)
@@ -206,11 +201,9 @@ def history_lookup(clicks: DataFrame, history: DataFrame) -> DataFrame:
     The empty string stands for no stored row, a NULL cell, or a NULL user or
     channel.  Stored text is returned unchanged.
     """
-    stored = history.select("row_key", F.col("last_visited_time").alias("_stored"))
     keyed = clicks.select("seq", "user_id", "channel_id", visitor_key().alias("row_key"))
-    return (keyed.join(stored, "row_key", "left")
-            .select("seq", "user_id", "channel_id",
-                    F.coalesce(F.col("_stored"), F.lit("")).alias("last_visited_time")))
+    return lookup(keyed, history, ["row_key"], "last_visited_time").select(
+        "seq", "user_id", "channel_id", "last_visited_time")
 
 
 def visitor_history(clicks: DataFrame) -> DataFrame:
@@ -244,17 +237,9 @@ def refresh_history(history: DataFrame, last_visits: DataFrame) -> DataFrame:
     text), even when the stored time is later; other stored rows keep every
     cell unchanged; new keys are added.
     """
-    new = last_visits.select(
-        "row_key",
-        F.col("user_id").alias("_u"), F.col("channel_id").alias("_c"),
-        F.col("last_visited_ms").cast("string").alias("_t"))
-    merged = history.join(new, "row_key", "full")
-    touched = F.col("_t").isNotNull()
-    return merged.select(
-        "row_key",
-        F.when(touched, F.col("_u")).otherwise(F.col("user_id")).alias("user_id"),
-        F.when(touched, F.col("_c")).otherwise(F.col("channel_id")).alias("channel_id"),
-        F.when(touched, F.col("_t")).otherwise(F.col("last_visited_time")).alias("last_visited_time"))
+    new = last_visits.select("row_key", "user_id", "channel_id",
+                             F.col("last_visited_ms").cast("string").alias("last_visited_time"))
+    return upsert_rows(history, new, ["row_key"], null_keys=False)
 
 
 def erase_visitors(history: DataFrame, mirror: DataFrame, users: DataFrame,
@@ -274,4 +259,7 @@ def erase_visitors(history: DataFrame, mirror: DataFrame, users: DataFrame,
         F.regexp_extract("row_key", r"(?s)^(.*):[^:]*$", 1).alias("_user"))
     rows = mirror.select("table_name", "row_key", "cells",
                          F.when(F.col("table_name") == F.lit(orders_table), F.col("cells")["userId"]).alias("_user"))
-    return visits.unionByName(rows).join(listed, "_user", "left_anti").select("table_name", "row_key", "cells")
+    # rows of nobody are not joined: their missing user would gather them in one task
+    owned = visits.unionByName(rows.filter(F.col("_user").isNotNull()))
+    return (delete_rows(owned, listed, ["_user"]).drop("_user")
+            .unionByName(rows.filter(F.col("_user").isNull()).drop("_user")))

@@ -7,9 +7,10 @@ time.
 
 Scale.  A running maximum per topic partition is a prefix scan over a few
 huge groups (a topic has only a handful of partitions), so it is computed in
-two levels: a running maximum inside consecutive ``seq`` ranges of one
+two levels: a running maximum inside consecutive ranges of one
 partition, and the maximum of all earlier ranges of that partition from a
-small per-range table.  Each task sorts at most one range.
+small per-range table.  Ranges hold about equally many rows
+(:mod:`shopstream.functions.ranges`), and each task sorts at most one.
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions.ranges import RANGE_ROWS, range_cuts, with_range
 from shopstream.operators.traffic import ALL_MEASURES, all_reports
 
 WINDOW_MS = 3_000
-DEFAULT_SEQ_RANGE = 1 << 20
 
 
 def restamp_late(clicks: DataFrame, keep: list[str] | None = None,
-                 seq_range: int = DEFAULT_SEQ_RANGE) -> DataFrame:
+                 range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add ``window_time``: running max of event_time per topic_partition by seq.
 
     ``clicks`` needs ``topic_partition``, ``seq`` and ``event_time``.  The
@@ -32,8 +33,8 @@ def restamp_late(clicks: DataFrame, keep: list[str] | None = None,
     and the ``keep`` columns.
     """
     keep = keep or []
-    base = clicks.select("seq", "topic_partition", "event_time", *keep).withColumn(
-        "_range", F.floor(F.col("seq") / F.lit(seq_range)))
+    base = with_range(clicks.select("seq", "topic_partition", "event_time", *keep), F.col("seq"),
+                      range_cuts(clicks, F.col("seq"), range_rows))
     in_range = (Window.partitionBy("topic_partition", "_range").orderBy("seq")
                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = base.withColumn("_run", F.max("event_time").over(in_range))

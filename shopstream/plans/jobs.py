@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.operators import changes, clicks, orders, totals, traffic, visitors
+from shopstream.operators import changes, clicks, month_totals, orders, totals, traffic, visitors
 from shopstream.plans import clicks as click_plans
 from shopstream.plans import mirror as mirror_plans
 from shopstream.session import scratch_path, stage_table, table_path
@@ -58,19 +58,19 @@ def run_click_backfill(spark: SparkSession, tables_dir: str, out_dir: str) -> di
     return written
 
 
-def run_metric_totals(spark: SparkSession, tables_dir: str, reports_dir: str, target: str) -> str:
-    """Stored totals plus a backfill's reports, written to a new location.
+def run_metric_totals(spark: SparkSession, tables_dir: str, reports_dir: str, totals_dir: str, load: int = 0) -> list[str]:
+    """Add a backfill's reports to the running totals kept by month under ``totals_dir``.
 
-    ``target`` must differ from the stored totals' location: the job reads
-    them while it writes.
+    Load 0 starts from the stored ``metric_totals`` table; later loads count up
+    and read and write only the months that their reports touch.  A load that is
+    repeated replaces itself.  Returns the months written;
+    :func:`shopstream.operators.month_totals.month_totals` reads the totals.
     """
     stored_path = table_path(tables_dir, "metric_totals")
-    if os.path.abspath(target) == os.path.abspath(stored_path):
-        raise ValueError("write new totals to a new location, not over the stored ones")
-    stored = totals.read_totals(spark, stored_path)
-    new = spark.read.parquet(reports_dir)
-    totals.accumulate_totals(stored, new).write.mode("overwrite").parquet(target)
-    return target
+    _new_locations(totals_dir, ("",), [stored_path, reports_dir])
+    if load == 0:
+        month_totals.start_totals(totals_dir, totals.stored_totals(totals.read_totals(spark, stored_path)))
+    return month_totals.add_to_totals(spark, totals_dir, spark.read.parquet(reports_dir), load)
 
 
 LOAD_OUTPUTS = ("metric_totals", "user_history", "no_channel_visits", "click_rejects")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.functions.columns import looks_like_json_object
+from shopstream.functions.columns import is_one_json_object, parse_in_list, quote_numbers
 from shopstream.operators import changes, orders, visitors
 from shopstream.session import stage_table, table_path
 from shopstream.sources.topics import read_change_topic, read_table
@@ -122,7 +122,8 @@ def visitor_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     so no stored table is overwritten while it is read.
     """
     requests = read_table(spark, table_path(tables_dir, "collector_requests"), schemas.COLLECTOR_REQUESTS)
-    bodies = requests.filter(looks_like_json_object("body")).select(F.try_parse_json("body").alias("body"))
-    users = bodies.select(F.try_variant_get("body", "$.userID", "string").alias("user_id"))
+    bodies = requests.select("body", parse_in_list(quote_numbers(F.col("body"))).alias("parsed"))
+    users = bodies.filter(is_one_json_object("body", F.col("parsed"))).select(
+        F.try_variant_get("parsed", "$[0].userID", "string").alias("user_id"))
     history = read_table(spark, table_path(tables_dir, "user_history"), schemas.USER_HISTORY)
     return stage_table(visitors.erase_visitors(history, mirror_rows(spark, tables_dir), users), "visitor-erasure")

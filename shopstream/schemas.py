@@ -102,10 +102,12 @@ CLICK_FIELDS = {
     "userID": "user_id",
 }
 
-CLICK_MESSAGE = T.StructType(
-    [T.StructField(wire, T.StringType()) for wire in CLICK_FIELDS]
-    + [T.StructField("_corrupt_record", T.StringType())]
-)
+# The click JSON inside an envelope, as a member of an object that goes on behind it.
+WRAPPED_CLICK = T.StructType([
+    T.StructField("click", T.StructType([T.StructField(wire, T.StringType()) for wire in CLICK_FIELDS])),
+    T.StructField("end", T.StringType()),
+    T.StructField("_corrupt_record", T.StringType()),
+])
 
 # The twelve order cells, wire name -> column name.
 ORDER_TEXT_FIELDS = {

@@ -4,7 +4,7 @@ Every reader declares its schema.  Batch readers return one row per landed
 row; stream readers are the same projection over a file or Kafka source, so
 the same downstream code runs on both.  In a landed topic the ordering column
 ``seq`` comes from the data (``msg_seq``); on a live Kafka topic it is built
-from the log's time, then offset and partition.
+from the log's time, partition and offset.  Jobs only compare it.
 """
 
 from __future__ import annotations
@@ -70,13 +70,13 @@ def stream_landed(spark: SparkSession, path: str, schema,
 
 
 def arrival_order(millis: Column, partition: Column, offset: Column) -> Column:
-    """One number that orders messages of all partitions by arrival.
+    """One DECIMAL(38, 0) that orders messages of all partitions by arrival.
 
-    The log's time in milliseconds leads; within one millisecond the low bits
-    of the offset and of the partition decide.
+    Its digits are the log's time in milliseconds, then six of the partition and
+    19 of the offset, so comparing it compares the three one after another.
     """
-    low = F.pmod(offset, F.lit(1 << 12)) * F.lit(1 << 10) + F.pmod(partition, F.lit(1 << 10))
-    return millis * F.lit(1 << 22) + low
+    digits = F.concat(millis.cast("string"), F.lpad(partition.cast("string"), 6, "0"), F.lpad(offset.cast("string"), 19, "0"))
+    return digits.cast("decimal(38,0)")
 
 
 def stream_kafka(spark: SparkSession, bootstrap: str, topic: str,

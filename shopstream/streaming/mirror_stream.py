@@ -45,8 +45,9 @@ def run_mirror_sync(spark: SparkSession, landed: DataFrame, out_dir: str, checkp
              .write.mode("overwrite")
              .parquet(os.path.join(out_dir, REJECTS, f"batch_id={batch_id}")))
             valid = batch.filter(F.col("reason").isNull()).select(*DECODED_COLUMNS)
-            (summarize_mutations(changes_to_mutations(valid))
-             .write.mode("overwrite").partitionBy("table_name")
+            summary = summarize_mutations(changes_to_mutations(valid)).select(
+                "table_name", "row_key", F.col("del_pos").cast(POSITION_TYPE), F.col("writes").cast(f"array<{WRITE_TYPE}>"))
+            (summary.write.mode("overwrite").partitionBy("table_name")
              .parquet(os.path.join(out_dir, SUMMARIES, f"batch_id={batch_id}")))
             mark_finished(batch.sparkSession, out_dir, batch_id)
         finally:
@@ -93,8 +94,7 @@ def mirror_since_fold(spark: SparkSession, folded: DataFrame, out_dir: str, afte
 
 
 def mirror_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.schema("seq bigint, value string, reason string")
-            .parquet(os.path.join(out_dir, REJECTS)).select("seq", "value", "reason"))
+    return spark.read.parquet(os.path.join(out_dir, REJECTS)).select("seq", "value", "reason")
 
 
 def publish_mirror(spark: SparkSession, base: DataFrame | None, out_dir: str, target: str) -> None:

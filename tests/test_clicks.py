@@ -8,6 +8,8 @@ import pytest
 from builders import click_log, click_message, ms
 from pyspark.sql import functions as F
 
+from shopstream.functions.columns import utc_labels
+from shopstream.functions.ranges import range_cuts, with_range
 from shopstream.operators import clicks, traffic, visitors
 from shopstream.sources.topics import arrival_order, click_topic
 
@@ -43,8 +45,7 @@ def test_flags_worked_example(spark, order, expected):
 @pytest.mark.parametrize("order,expected", [("arrival", ARRIVAL), ("event_time", EVENT_TIME)])
 def test_hot_visitor_buckets_give_same_flags(spark, order, expected):
     # every visitor with more than one click is "hot" and split into tiny buckets
-    flagged = visitors.visitor_flags(example_clicks(spark), order=order, hot_threshold=1,
-                                     seq_bucket=2, time_bucket_ms=1_800_000)
+    flagged = visitors.visitor_flags(example_clicks(spark), order=order, hot_threshold=1, range_rows=2)
     assert flag_map(flagged) == expected
 
 
@@ -250,7 +251,44 @@ def test_kafka_messages_are_ordered_by_arrival(spark):
     rows = [(1_700_000_000_000, 5, 9_000_000), (1_700_000_000_001, 2_000, 3), (1_700_000_000_002, 5, 9_000_001)]
     log = spark.createDataFrame(rows, "at long, part int, off long")
     order = [r[0] for r in log.select(arrival_order(F.col("at"), F.col("part"), F.col("off"))).collect()]
-    assert order == sorted(set(order)) and all(0 < n < 2**63 for n in order)
+    assert order == sorted(set(order))
+
+
+def test_kafka_order_compares_time_partition_and_offset(spark):
+    """No two messages change places, whatever their offsets."""
+    rows = [(at, part, off) for at in (1_700_000_000_000, 1_700_000_000_001) for part in (0, 9, 10, 70_000)
+            for off in (0, 9, 4_095, 4_096, 2**40, 2**63 - 1)]
+    log = spark.createDataFrame(rows[::-1], "at long, part int, off long")
+    ordered = log.orderBy(arrival_order(F.col("at"), F.col("part"), F.col("off")))
+    assert [tuple(r) for r in ordered.collect()] == rows
+
+
+def test_only_strict_json_is_decoded(spark):
+    """Made-up broken messages: text behind an object, and a number that JSON does not have."""
+    good = click_message("u", "1", ms("2026-03-02 10:00"))
+    inner = lambda text: json.dumps({"message": text, "timestamp": 0})
+    rows = [(1, good), (2, good + " x}"), (3, good + good), (4, inner('{"userID": NaN}')), (5, inner('{"userID": 1}} x}')),
+            (6, inner('{"userID": 1}, {}')), (7, inner("{}")), (8, inner(' {"userID": "}"} '))]
+    parsed = clicks.parse_click_messages(click_topic(click_log(spark, rows)))
+    assert {r.seq: r.reason for r in parsed.collect()} == {
+        1: None, 2: "not_json", 3: "not_json", 4: "bad_message", 5: "bad_message", 6: "bad_message", 7: None, 8: None}
+
+
+def test_months_of_far_years_stay_apart(spark):
+    labels = utc_labels(F.col("ms"))
+    row = spark.createDataFrame([(327_000_000_000_000,)], "ms long").select(labels["day"], labels["month"]).first()
+    assert row[0].startswith("+12332") and len(row[1]) == 8 and row[0].startswith(row[1])
+
+
+@pytest.mark.parametrize("step", [1, 10_000_019])
+def test_ranges_hold_equally_many_rows(spark, step):
+    """Dense and sparse values give the same few ranges, in order."""
+    rows = spark.range(0, 100_000 * step, step)
+    cuts = range_cuts(rows, F.col("id"), 10_000)
+    ranges = with_range(rows, F.col("id"), cuts).groupBy("_range").agg(F.count("*"), F.min("id"), F.max("id")).orderBy("_range").collect()
+    assert 8 <= len(ranges) <= 14 and max(r[1] for r in ranges) <= 20_000
+    assert all(a[3] < b[2] for a, b in zip(ranges, ranges[1:]))
+    assert range_cuts(rows, F.col("id"), 100_000) == []
 
 
 def test_numbers_keep_their_digits(spark):

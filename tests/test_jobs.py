@@ -11,7 +11,7 @@ from compare import assert_same
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.operators import clicks, totals, traffic, visitors
+from shopstream.operators import clicks, month_totals, totals, traffic, visitors
 from shopstream.plans import clicks_sql, jobs, mirror_sql
 from shopstream.sources.topics import click_topic, read_table
 
@@ -25,8 +25,23 @@ def test_click_backfill_writes_reports_rejects_history(spark, sf_small):
     assert_same(spark.read.parquet(written["click_rejects"]), clicks_sql.CLICK_REJECTS_SQL, sf_small)
     assert_same(spark.read.parquet(written["user_history"]), clicks_sql.USER_HISTORY_REFRESH_SQL, sf_small)
     target = os.path.join(out, "totals")
-    jobs.run_metric_totals(spark, sf_small, written["reports"], target)
-    assert_same(spark.read.parquet(target), clicks_sql.METRIC_TOTALS_ACCUMULATE_SQL, sf_small)
+    months = jobs.run_metric_totals(spark, sf_small, written["reports"], target)
+    kept = [*totals.TOTALS_COLUMNS]
+    assert_same(month_totals.month_totals(spark, target).select(kept), clicks_sql.METRIC_TOTALS_ACCUMULATE_SQL, sf_small)
+    # a second load of one month's reports reads and writes that month only, and can be repeated
+    month = max(m for m in months if m != "all")
+    some = os.path.join(out, "one-month")
+    reports.filter(F.left("period", F.lit(6)) == month).write.parquet(some)
+    before = {r[:4]: r[4:] for r in month_totals.month_totals(spark, target).select(kept).collect()}
+    for _ in range(2):
+        assert jobs.run_metric_totals(spark, sf_small, some, target, load=1) == [month]
+    assert [d for d in os.listdir(os.path.join(target, "version=1")) if "=" in d] == [f"month={month}"]
+    after = {r[:4]: r[4:] for r in month_totals.month_totals(spark, target).select(kept).collect()}
+    added = {r[:4]: r[4:] for r in spark.read.parquet(some).select(kept).collect()}
+    assert set(after) == set(before)
+    for key, counts in after.items():
+        more = added.get(key, [None] * 5)
+        assert list(counts) == [None if b is None else b + (m or 0) for b, m in zip(before[key], more)]
 
 
 def test_totals_never_written_over_their_input(spark, sf_small):

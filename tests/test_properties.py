@@ -54,7 +54,7 @@ def test_flags_match_serial_model(spark, events, bucket, rnd):
         model_input.append((seq, user, channel, when))
     rnd.shuffle(rows)
     decoded = clicks.decode_clicks(click_topic(click_log(spark, rows)))
-    for kwargs in ({}, {"hot_threshold": 2, "seq_bucket": bucket}):
+    for kwargs in ({}, {"hot_threshold": 2, "range_rows": bucket}):
         flagged = visitors.visitor_flags(decoded, **kwargs).collect()
         got = {r.seq: f"{r.is_new}{r.is_hour_new}{r.is_day_new}{r.is_month_new}" for r in flagged}
         assert got == serial_flags(model_input)
@@ -108,7 +108,7 @@ def test_restamp_ranges_equal_one_range(spark):
     parsed = clicks.parse_click_messages(topic)
     decoded = parsed.filter("reason IS NULL").select("topic_partition", *clicks.CLICK_COLUMNS)
     one = {r.seq: r.window_time for r in windows.restamp_late(decoded).collect()}
-    split = {r.seq: r.window_time for r in windows.restamp_late(decoded, seq_range=4).collect()}
+    split = {r.seq: r.window_time for r in windows.restamp_late(decoded, range_rows=4).collect()}
     assert one == split
     running = {}
     for seq, part, value in rows:
