@@ -19,6 +19,7 @@ from shopstream.operators import changes, clicks, month_totals, orders, totals,
 from shopstream.plans import clicks as click_plans
 from shopstream.plans import mirror as mirror_plans
 from shopstream.session import scratch_path, stage_table, table_path
+from shopstream.sources.bucketed import read_bucketed, write_bucketed
 from shopstream.sources.connectors import publish_messages
 from shopstream.sources.topics import read_click_topic, read_table
 
@@ -86,18 +87,26 @@ def _new_locations(out_dir: str, names: tuple[str, ...], inputs: list[str]) -> d
     return written
 
 
-def load_clicks(spark: SparkSession, topic: DataFrame, stored: dict[str, str], out_dir: str) -> dict[str, str]:
+def load_clicks(spark: SparkSession, topic: DataFrame, stored: dict[str, str], out_dir: str,
+                stored_buckets: int = 0, buckets: int = 0) -> dict[str, str]:
     """One incremental load: new clicks of the topic onto stored history and totals.
 
     ``stored`` locates ``user_history``, ``metric_totals`` and, after a first
     load, ``no_channel_visits``.  Their new versions and the click rejects are
     written under ``out_dir``, and the returned locations are the next load's
     ``stored``.  Loads taken in ``seq`` order add up to one load of all clicks.
+
+    With ``buckets`` the history is written in so many buckets of its row key.
+    The next load is told so by ``stored_buckets`` and joins the stored history
+    without moving it.
     """
     written = _new_locations(out_dir, LOAD_OUTPUTS, list(stored.values()))
     parsed = _stage(spark, clicks.parse_click_messages(topic), "parsed-clicks")
     decoded = parsed.filter(F.col("reason").isNull()).select(*clicks.CLICK_COLUMNS)
-    history = read_table(spark, stored["user_history"], schemas.USER_HISTORY)
+    if stored_buckets:
+        history = read_bucketed(spark, stored["user_history"], schemas.USER_HISTORY, "row_key", stored_buckets)
+    else:
+        history = read_table(spark, stored["user_history"], schemas.USER_HISTORY)
     no_channel = None
     if "no_channel_visits" in stored:
         no_channel = read_table(spark, stored["no_channel_visits"], "user_id string, last_visited_ms bigint")
@@ -110,22 +119,25 @@ def load_clicks(spark: SparkSession, topic: DataFrame, stored: dict[str, str], o
         "no_channel_visits": visitors.visits_without_channel(decoded, no_channel),
         "click_rejects": parsed.filter(F.col("reason").isNotNull())
                                .select("seq", "topic_partition", "topic_offset", "value", "reason")}
+    if buckets:
+        write_bucketed(results.pop("user_history"), written["user_history"], "row_key", buckets)
     for name, result in results.items():
         result.write.mode("overwrite").parquet(written[name])
     return written
 
 
 def run_click_increment(spark: SparkSession, clicks_path: str, history_path: str, totals_path: str,
-                        out_dir: str, no_channel_path: str | None = None) -> dict[str, str]:
+                        out_dir: str, no_channel_path: str | None = None,
+                        stored_buckets: int = 0, buckets: int = 0) -> dict[str, str]:
     """Load a folder of newly landed clicks onto stored tables (:func:`load_clicks`)."""
     stored = {"user_history": history_path, "metric_totals": totals_path}
     if no_channel_path:
         stored["no_channel_visits"] = no_channel_path
     _new_locations(out_dir, LOAD_OUTPUTS, [clicks_path, *stored.values()])
-    return load_clicks(spark, read_click_topic(spark, clicks_path), stored, out_dir)
+    return load_clicks(spark, read_click_topic(spark, clicks_path), stored, out_dir, stored_buckets, buckets)
 
 
-def click_metrics_incremental(spark: SparkSession, tables_dir: str, cut: int | None = None) -> DataFrame:
+def click_metrics_incremental(spark: SparkSession, tables_dir: str, cut: int | None = None, buckets: int = 16) -> DataFrame:
     """Report totals after loading the click log in two parts, up to ``cut`` and after it.
 
     The second load starts only from what the first one wrote, as a daily load
@@ -135,9 +147,11 @@ def click_metrics_incremental(spark: SparkSession, tables_dir: str, cut: int | N
     if cut is None:
         cut = topic.agg(F.floor((F.min("seq") + F.max("seq")) / 2)).first()[0] or 0
     stored = {name: table_path(tables_dir, name) for name in ("user_history", "metric_totals")}
-    first = load_clicks(spark, topic.filter(F.col("seq") <= cut), stored, scratch_path(spark, "first-load"))
+    first = load_clicks(spark, topic.filter(F.col("seq") <= cut), stored, scratch_path(spark, "first-load"),
+                        buckets=buckets)
     del first["click_rejects"]
-    second = load_clicks(spark, topic.filter(F.col("seq") > cut), first, scratch_path(spark, "second-load"))
+    second = load_clicks(spark, topic.filter(F.col("seq") > cut), first, scratch_path(spark, "second-load"),
+                         stored_buckets=buckets, buckets=buckets)
     return totals.stored_totals(totals.read_totals(spark, second["metric_totals"]))
 
 

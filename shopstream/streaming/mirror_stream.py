@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.changes import (
     DECODED_COLUMNS, POSITION_TYPE, WRITE_TYPE, changes_to_mutations, combine_summaries, mirror_state,
-    parse_change_messages, summarize_mutations, without_deleted_writes)
+    parse_change_messages, refresh_summary, summarize_mutations, without_deleted_writes)
+from shopstream.session import stage_table
 from shopstream.sources.topics import change_topic
 from shopstream.streaming.folds import NO_BATCH, batches, last_finished, mark_finished, mark_folded
 
@@ -73,13 +74,13 @@ def fold_mirror(spark: SparkSession, folded: DataFrame, out_dir: str, target: st
     """Write a stored mirror that holds all finished micro-batches to a new location.
 
     ``folded`` is the mirror of the last fold (:func:`read_fold`) and ``after``
-    its last micro-batch; the first fold starts from
+    its last micro-batch.  Rows without recent changes are copied whole; the first fold starts from
     :func:`shopstream.operators.changes.stored_summary` of plain rows.  Deleted
     rows stay as their delete position.  Returns the last micro-batch it holds.
     """
     through = max(after, last_finished(spark, out_dir))
-    combined = combine_summaries(folded.unionByName(summaries(spark, out_dir, after, through)))
-    without_deleted_writes(combined).write.parquet(os.path.join(target, MIRROR))
+    recent = stage_table(combine_summaries(summaries(spark, out_dir, after, through)), "recent-changes")
+    without_deleted_writes(refresh_summary(folded, recent)).write.parquet(os.path.join(target, MIRROR))
     mark_folded(spark, target, through)
     return through
 
@@ -90,7 +91,8 @@ def read_fold(spark: SparkSession, target: str) -> DataFrame:
 
 def mirror_since_fold(spark: SparkSession, folded: DataFrame, out_dir: str, after: int) -> DataFrame:
     """Current mirrored rows: a folded mirror and the micro-batches after it."""
-    return mirror_state(combine_summaries(folded.unionByName(summaries(spark, out_dir, after))))
+    recent = stage_table(combine_summaries(summaries(spark, out_dir, after)), "recent-changes")
+    return mirror_state(refresh_summary(folded, recent))
 
 
 def mirror_rejects(spark: SparkSession, out_dir: str) -> DataFrame:

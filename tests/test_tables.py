@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.operators import totals
+from shopstream.operators import totals, visitors
+from shopstream.sources import bucketed
 
 
 def test_stored_counts_of_any_width(spark):
@@ -53,3 +54,22 @@ def test_accumulate_reads_counts_as_whole_numbers(spark):
     assert got[("channel_realhot", "1")] == (4, None, None, None, None)
     assert got[("channel_area", "2")] == (None, 1, 1, 1, 0)
     assert got[("channel_browser", "3")] == (None, 1, 1, 1, 0)
+
+
+def test_bucketed_history_is_not_shuffled(spark, tmp_path):
+    """Lookups and refreshes move the new rows only, also in a session that did not write the table."""
+    path = str(tmp_path / "it's bucketed")
+    rows = [(f"{i}:1", str(i), "1", str(i)) for i in range(500)]
+    bucketed.write_bucketed(spark.createDataFrame(rows, schemas.USER_HISTORY), path, "row_key", 8)
+    for session in (spark, spark.newSession()):
+        session.sql(f"DROP TABLE {bucketed._table_name(path)}")  # the files stay
+        history = bucketed.read_bucketed(session, path, schemas.USER_HISTORY, "row_key", 8)
+        clicks = session.createDataFrame([(1, "7", "1"), (2, "x", "1"), (3, None, "1")], "seq long, user_id string, channel_id string")
+        found = visitors.history_lookup(clicks, history)
+        assert {r.seq: r.last_visited_time for r in found.collect()} == {1: "7", 2: "", 3: ""}
+        new = session.createDataFrame([("7:1", "7", "1", 99)], "row_key string, user_id string, channel_id string, last_visited_ms long")
+        refreshed = visitors.refresh_history(history, new)
+        assert refreshed.count() == 500 and refreshed.filter("row_key = '7:1'").first().last_visited_time == "99"
+        for plan in (found, refreshed):
+            text = plan._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+            assert text.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in text
