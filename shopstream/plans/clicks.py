@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopstream import schemas
 from shopstream.functions.columns import filter_computed
 from shopstream.operators import clicks as ops
-from shopstream.operators import traffic, visitors, windows
+from shopstream.operators import attribution, orders, retention, traffic, visitors, windows
 from shopstream.operators.totals import accumulate_totals, read_totals
 from shopstream.session import stage_table, table_path
 from shopstream.sources.connectors import preview
@@ -188,3 +188,16 @@ def report_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFra
     """Print and return the first rows of the channel-browser report by key."""
     report = channel_browser(spark, tables_dir)
     return preview(report, n, order_by=["channel_id", "browser", "grain", "period"])
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the visitors first seen on a channel in each day or month, how many return in each later one."""
+    return retention.visitor_retention(decoded_clicks(spark, tables_dir))
+
+
+def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid amount and orders per traffic source and channel of the buyer's last click before payment."""
+    mirror = read_table(spark, table_path(tables_dir, "mirror_rows"), schemas.MIRROR_ROWS)
+    seen = stage_table(decoded_clicks(spark, tables_dir).select(*VISIT_COLUMNS, "source"), "sourced-clicks")
+    credited = attribution.credit_last_click(orders.decode_orders(mirror), seen)
+    return orders.payment_summary(credited, by=("source", "channel_id"))

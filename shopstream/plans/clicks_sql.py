@@ -8,6 +8,8 @@ flags pair each click with the previous one through ``row_number`` and a self
 join instead of ``lag``, and reports count per dimension directly.
 """
 
+from shopstream.plans.mirror_sql import ORDER_DECODE_SQL
+
 # Landed click rows with the envelope parsed and the reject reason, if any.
 PARSED_CLICKS_CTE = r"""
 landed AS (
@@ -193,7 +195,7 @@ CHANNEL_BROWSER_EVENT_TIME_SQL = _report_sql(_flags_cte("event_time, seq", False
 
 _HISTORY = _flags_cte("seq", True)
 
-CLICK_METRICS_BACKFILL_SQL = "WITH " + _HISTORY + r""",
+_ALL_REPORTS = r""",
 by_grain AS (
   SELECT channel_id, area, network, browser, hits, is_new, 'hour' AS grain, hour AS period,
          is_hour_new AS first FROM flagged
@@ -231,6 +233,9 @@ SELECT report, channel_id, period, dimension, grain, NULL,
 FROM agg
 """
 
+CLICK_METRICS_BACKFILL_SQL = "WITH " + _HISTORY + _ALL_REPORTS
+CLICK_METRICS_EVENT_TIME_SQL = "WITH " + _flags_cte("event_time, seq", False) + _ALL_REPORTS
+
 METRIC_TOTALS_ACCUMULATE_SQL = "WITH new_rows AS (" + CLICK_METRICS_BACKFILL_SQL + r"""),
 stored AS (
   SELECT report, channel_id, period, dimension,
@@ -310,3 +315,29 @@ SELECT request_id,
               'timestamp', epoch_ms(received_at::TIMESTAMP)) AS value
 FROM collector_requests WHERE body IS NOT NULL AND length(body) > 0
 """
+
+VISITOR_RETENTION_SQL = "WITH " + CLICKS_CTE + r""",
+seen AS (
+  SELECT DISTINCT channel_id, user_id, unnest(['day', 'month']) AS grain, unnest([day, month]) AS period
+  FROM wide WHERE NOT blank),
+born AS (SELECT channel_id, user_id, grain, min(period) AS cohort FROM seen GROUP BY ALL),
+sizes AS (SELECT channel_id, grain, cohort, count(*) AS cohort_size FROM born GROUP BY ALL)
+SELECT s.channel_id, s.grain, b.cohort, s.period, count(*) AS visitors, any_value(z.cohort_size) AS cohort_size
+FROM seen s
+JOIN born b ON s.channel_id IS NOT DISTINCT FROM b.channel_id AND s.user_id = b.user_id AND s.grain = b.grain
+JOIN sizes z ON z.channel_id IS NOT DISTINCT FROM b.channel_id AND z.grain = b.grain AND z.cohort = b.cohort
+GROUP BY s.channel_id, s.grain, b.cohort, s.period
+"""
+
+ORDER_ATTRIBUTION_SQL = "WITH " + CLICKS_CTE + r""",
+paid AS (""" + ORDER_DECODE_SQL + r"""),
+seen AS MATERIALIZED (
+  SELECT user_id, event_time, arg_max({'s': source, 'c': channel_id}, seq) AS click
+  FROM wide WHERE NOT blank GROUP BY user_id, event_time),
+credited AS (
+  SELECT p.*, w.click.s AS source, w.click.c AS channel_id
+  FROM paid p ASOF LEFT JOIN seen w ON p.user_id = w.user_id AND p.pay_time >= w.event_time)
+SELECT source, channel_id, grain, period, sum(pay_amount)::DECIMAL(18,2) AS total_money, count(*) AS total_count
+FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain, unnest([day, month, year]) AS period FROM credited)
+GROUP BY source, channel_id, grain, period
+"""

@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from shopstream.operators import changes, clicks, visitors, windows
+from shopstream.operators.attribution import credit_last_click
 from shopstream.sources.topics import change_topic, click_topic
 
 BASE = 1_772_000_000_000  # an epoch-millisecond instant in early 2026
@@ -116,3 +117,21 @@ def test_restamp_ranges_equal_one_range(spark):
             __import__("json").loads(value)["timestamp"] / 1000, dt.timezone.utc)
         running[part] = max(running.get(part, when), when)
         assert one[seq].astimezone(dt.timezone.utc) == running[part]
+
+
+def test_orders_are_credited_to_the_last_click_in_any_ranges(spark):
+    """One user makes most clicks; small ranges and one range credit the same clicks as a search of all."""
+    rng = random.Random(7)
+    at = lambda minutes: dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+    seen = [(seq, rng.choice(["hot", "hot", "hot", "a", " ", None]), rng.randrange(500), rng.choice(["s", "t", None])) for seq in range(400)]
+    paid = [(i, rng.choice(["hot", "a", "b", " ", None]), rng.randrange(-5, 520)) for i in range(60)]
+    log = spark.createDataFrame([(s, u, at(t), src, "1") for s, u, t, src in seen],
+                                "seq long, user_id string, event_time timestamp, source string, channel_id string")
+    orders = spark.createDataFrame([(i, u, at(t)) for i, u, t in paid], "order_id long, user_id string, pay_time timestamp")
+    expected = {}
+    for i, user, when in paid:
+        before = [(t, s, src) for s, u, t, src in seen if u == user and u and u.strip() and t <= when]
+        expected[i] = (max(before)[2], "1") if before else (None, None)
+    for range_rows in (20, 1_000):
+        found = credit_last_click(orders, log, range_rows=range_rows).collect()
+        assert len(found) == 60 and {r.order_id: (r.source, r.channel_id) for r in found} == expected

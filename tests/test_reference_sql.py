@@ -18,7 +18,7 @@ CLICK_JOBS = [
     "channel_hits", "channel_pv_uv", "channel_freshness", "channel_freshness_hourly_old",
     "channel_area", "channel_network", "channel_browser", "channel_browser_event_time",
     "late_restamp", "window_channel_hits", "click_metrics_backfill", "metric_totals_accumulate",
-    "window_report_deltas",
+    "window_report_deltas", "visitor_retention", "order_attribution",
 ]
 MIRROR_JOBS = [
     "change_topic_read", "change_decode", "change_rejects", "change_mutations", "mirror_snapshot",
@@ -40,7 +40,7 @@ def test_mirror_job_matches_sql(spark, sf_small, name):
     assert_same(df, getattr(mirror_sql, name.upper() + "_SQL"), sf_small, JSON_COLUMNS.get(name, ()))
 
 
-@pytest.mark.parametrize("name", ["click_metrics_backfill", "window_report_deltas", "mirror_merge_base", "mirror_drift", "visitor_erasure",
+@pytest.mark.parametrize("name", ["visitor_retention", "order_attribution", "click_metrics_backfill", "window_report_deltas", "mirror_merge_base", "mirror_drift", "visitor_erasure",
                                   "change_to_payment_report", "visitor_flags_with_history"])
 def test_jobs_on_odd_tables(spark, odd, name):
     module, sql = (clicks, clicks_sql) if hasattr(clicks, name) else (mirror, mirror_sql)

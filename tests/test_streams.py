@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+import time
 
 import pytest
 from builders import change_log, change_message, click_log, click_message
@@ -18,7 +19,7 @@ from shopstream import schemas
 from shopstream.operators import changes, clicks, traffic, visitors
 from shopstream.operators.totals import accumulate_totals, read_totals, stored_totals
 from shopstream.sources.topics import change_topic, click_topic, stream_landed
-from shopstream.streaming import click_stream, folds, mirror_stream, visitor_state, windowed
+from shopstream.streaming import click_stream, folds, live_windows, mirror_stream, visitor_state, windowed
 
 BASE = 1_772_000_000_000
 HOUR = 3_600_000
@@ -231,3 +232,24 @@ def test_watermark_drops_rows_behind_it(spark):
     # row 4 arrives after the watermark passed the window of row 1, and is dropped
     assert (-(BASE % 3000), 1) in got
     assert all(h == 1 for _, h in got)
+
+
+def test_windows_of_a_silent_channel_close_without_later_data(spark):
+    work = tempfile.mkdtemp(prefix="livewindows-")
+    start = BASE - BASE % 3_000
+    rows = [(1, click_message("u", "1", start + 100)), (2, click_message("u", "1", start + 2_900, hits=2)),
+            (3, click_message("u", "1", start + 9_000)), (4, click_message("u", "2", start + 50))]
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    land(click_log(spark, rows), landing, 1)
+    stream = stream_landed(spark, landing, schemas.CLICK_LOG, 1)
+    query = live_windows.run_live_windows(spark, stream, out, os.path.join(work, "ckpt"), idle_ms=3_000)
+    found, until = [], time.time() + 90
+    try:
+        while len(found) < 3 and time.time() < until and query.isActive:
+            time.sleep(1)
+            if query.lastProgress:
+                found = [(r.channel_id, r.window_start.timestamp() * 1000 - start, r.hits)
+                         for r in live_windows.live_windows(spark, out).collect()]
+    finally:
+        query.stop()
+    assert sorted(found) == [("1", 0, 3), ("1", 9_000, 1), ("2", 0, 1)]
