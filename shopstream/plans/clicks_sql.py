@@ -320,13 +320,10 @@ VISITOR_RETENTION_SQL = "WITH " + CLICKS_CTE + r""",
 seen AS (
   SELECT DISTINCT channel_id, user_id, unnest(['day', 'month']) AS grain, unnest([day, month]) AS period
   FROM wide WHERE NOT blank),
-born AS (SELECT channel_id, user_id, grain, min(period) AS cohort FROM seen GROUP BY ALL),
-sizes AS (SELECT channel_id, grain, cohort, count(*) AS cohort_size FROM born GROUP BY ALL)
-SELECT s.channel_id, s.grain, b.cohort, s.period, count(*) AS visitors, any_value(z.cohort_size) AS cohort_size
-FROM seen s
-JOIN born b ON s.channel_id IS NOT DISTINCT FROM b.channel_id AND s.user_id = b.user_id AND s.grain = b.grain
-JOIN sizes z ON z.channel_id IS NOT DISTINCT FROM b.channel_id AND z.grain = b.grain AND z.cohort = b.cohort
-GROUP BY s.channel_id, s.grain, b.cohort, s.period
+born AS (SELECT *, min(period) OVER (PARTITION BY channel_id, user_id, grain) AS cohort FROM seen),
+returned AS (SELECT channel_id, grain, cohort, period, count(*) AS visitors FROM born GROUP BY ALL)
+SELECT *, first_value(visitors) OVER (PARTITION BY channel_id, grain, cohort ORDER BY period) AS cohort_size
+FROM returned
 """
 
 ORDER_ATTRIBUTION_SQL = "WITH " + CLICKS_CTE + r""",
