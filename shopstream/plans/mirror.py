@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstream import schemas
 from shopstream.functions.columns import is_one_json_object, parse_in_list, quote_numbers
-from shopstream.operators import changes, orders, visitors
+from shopstream.operators import changes, orders, row_history, visitors
 from shopstream.session import stage_table, table_path
 from shopstream.sources.topics import read_change_topic, read_table
 
@@ -64,6 +64,11 @@ def mirror_merge_base(spark: SparkSession, tables_dir: str,
     return changes.apply_mutations(mutations, base=base)
 
 
+def mirror_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every mirrored row: what it held, from which change until which."""
+    return row_history.row_history(change_decode(spark, tables_dir), mirror_rows(spark, tables_dir))
+
+
 def binlog_to_change_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.encode_binlog(binlog_entries(spark, tables_dir))
 

@@ -130,6 +130,49 @@ GROUP BY table_name, row_key
 MIRROR_SNAPSHOT_SQL = _state_sql(False)
 MIRROR_MERGE_BASE_SQL = _state_sql(True)
 
+# Each cell's value after each event of its row, by the last write since the last
+# delete; events after which the cells differ from before begin or end a version.
+MIRROR_ROW_HISTORY_SQL = "WITH " + MUTATIONS_CTE + r""",
+steps AS (
+  SELECT DISTINCT full_table AS table_name, row_key, file_no, log_offset, seq, execute_ms, event_type = 'DELETE' AS deletes
+  FROM keyed
+  UNION ALL
+  SELECT table_name, row_key, NULL, NULL, NULL, NULL, false FROM mirror_rows),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name, row_key
+                               ORDER BY file_no NULLS FIRST, log_offset NULLS FIRST, seq NULLS FIRST) AS step
+  FROM steps),
+erased AS (
+  SELECT *, max(CASE WHEN deletes THEN step ELSE 0 END) OVER (PARTITION BY table_name, row_key ORDER BY step) AS since
+  FROM numbered),
+writes AS (
+  SELECT n.table_name, n.row_key, n.step, m.column_name, max_by(m.value, m.position) AS value
+  FROM mutations m JOIN numbered n USING (table_name, row_key, file_no, log_offset, seq)
+  WHERE m.op = 'PUT' AND m.value IS NOT NULL AND m.column_name IS NOT NULL
+  GROUP BY ALL
+  UNION ALL
+  SELECT table_name, row_key, 1, e.key, e.value FROM mirror_rows, unnest(map_entries(cells)) t(e)),
+cells AS (
+  SELECT e.table_name, e.row_key, e.step, w.column_name, max_by(w.value, w.step) AS value
+  FROM erased e JOIN writes w
+    ON w.table_name = e.table_name AND w.row_key = e.row_key AND w.step <= e.step AND w.step > e.since
+  GROUP BY ALL),
+states AS (
+  SELECT e.*, s.cells, lag(s.cells) OVER (PARTITION BY e.table_name, e.row_key ORDER BY e.step) AS before
+  FROM erased e LEFT JOIN (
+    SELECT table_name, row_key, step, map_from_entries(list((column_name, value) ORDER BY column_name)) AS cells
+    FROM cells GROUP BY ALL) s USING (table_name, row_key, step)),
+changed AS (
+  SELECT *, lead(file_no) OVER later AS to_file_no, lead(log_offset) OVER later AS to_log_offset,
+    lead(execute_ms) OVER later AS to_ms
+  FROM states WHERE cells IS DISTINCT FROM before
+  WINDOW later AS (PARTITION BY table_name, row_key ORDER BY step))
+SELECT table_name, row_key, row_number() OVER (PARTITION BY table_name, row_key ORDER BY step) AS version,
+  file_no AS from_file_no, log_offset AS from_log_offset, execute_ms AS from_ms,
+  to_file_no, to_log_offset, to_ms, cells
+FROM changed WHERE cells IS NOT NULL
+"""
+
 MIRROR_TABLE_SCAN_SQL = r"""
 SELECT row_key, to_json(cells)::VARCHAR AS json FROM mirror_rows
 WHERE table_name = 'mysql.mall.orders'

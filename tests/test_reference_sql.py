@@ -24,7 +24,7 @@ MIRROR_JOBS = [
     "change_topic_read", "change_decode", "change_rejects", "change_mutations", "mirror_snapshot",
     "mirror_merge_base", "binlog_to_change_topic", "binlog_mirror_snapshot", "mirror_table_scan",
     "order_decode", "order_rejects", "payment_report", "change_to_payment_report",
-    "category_sales_report", "mirror_drift", "visitor_erasure",
+    "category_sales_report", "mirror_drift", "visitor_erasure", "mirror_row_history",
 ]
 
 
@@ -40,7 +40,7 @@ def test_mirror_job_matches_sql(spark, sf_small, name):
     assert_same(df, getattr(mirror_sql, name.upper() + "_SQL"), sf_small, JSON_COLUMNS.get(name, ()))
 
 
-@pytest.mark.parametrize("name", ["visitor_retention", "order_attribution", "click_metrics_backfill", "window_report_deltas", "mirror_merge_base", "mirror_drift", "visitor_erasure",
+@pytest.mark.parametrize("name", ["visitor_retention", "order_attribution", "click_metrics_backfill", "window_report_deltas", "mirror_merge_base", "mirror_drift", "visitor_erasure", "mirror_row_history",
                                   "change_to_payment_report", "visitor_flags_with_history"])
 def test_jobs_on_odd_tables(spark, odd, name):
     module, sql = (clicks, clicks_sql) if hasattr(clicks, name) else (mirror, mirror_sql)
