@@ -32,18 +32,21 @@ def mark_exact_copies(documents: DataFrame, cuts: int = 64) -> DataFrame:
         F.char_length(text_or_empty(F.col("text"))).alias("points"),
         F.pmod(F.xxhash64("doc_id"), F.lit(cuts)).alias("cut"))
     rows = rows.withColumns({"head": F.left("normal", F.lit(16)), "hash": F.xxhash64("normal")})
-    run = (Window.partitionBy("head", "hash", "cut", "normal")
-           .orderBy(F.desc("points"), F.col("doc_id").asc_nulls_last())
-           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_order = Window.partitionBy("head", "hash", "cut", "normal").orderBy(F.desc("points"), F.col("doc_id").asc_nulls_last())
+    run = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_runs = rows.repartitionByRange("head", "hash", "cut").select(
-        "doc_id",
+        "doc_id", "cut",
         F.row_number().over(run).alias("position"),
+        F.lead("cut").over(in_order).isNull().alias("ends_run"),
         F.first(F.struct((-F.col("points")).alias("shortness"), F.col("doc_id").isNull().alias("unnamed"),
                          F.col("doc_id").alias("doc_id"))).over(run).alias("best"),
         F.sha2("normal", 256).alias("text_sha256"))
     staged = stage_table(in_runs, "exact-runs")
-    texts = staged.groupBy("text_sha256").agg(F.count("*").alias("group_size"), F.min("best").alias("winner"))
-    return staged.join(texts, "text_sha256").select(
+    # the last row of a run knows its length and its best row; only these meet the other runs of their text
+    text = Window.partitionBy("text_sha256")
+    runs = staged.where("ends_run").select(
+        "text_sha256", "cut", F.sum(F.col("position").cast("long")).over(text).alias("group_size"), F.min("best").over(text).alias("winner"))
+    return staged.join(runs, ["text_sha256", "cut"]).select(
         "doc_id", F.col("winner.doc_id").alias("keep_id"), "group_size",
         ((F.col("position") == 1) & (F.col("best") == F.col("winner"))).alias("kept"),
         "text_sha256")

@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.texts import text_or_empty
-from shopstream.session import scratch_path
+from shopstream.llm.texts import join_shared, text_or_empty
+from shopstream.session import scratch_path, stage_table
 
 RULES_VERSION = "1"
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -67,7 +67,8 @@ def scan_documents(documents: DataFrame, ledger_path: str, rules: str = RULES_VE
      .write.mode("append").parquet(ledger_path))
     scanned = (_ledger(spark, ledger_path).where(F.col("rules") == rules)
                .select("blob", "findings").dropDuplicates(["blob"]))
-    return documents.select("doc_id", blob.alias("blob")).join(scanned, "blob").select("doc_id", "blob", "findings")
+    versions = stage_table(documents.select("doc_id", blob.alias("blob")), "text-versions")
+    return join_shared(versions, scanned, "blob", spread="doc_id").select("doc_id", "blob", "findings")
 
 
 def secret_report(documents: DataFrame, ledger_path: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
-from shopstream.llm.texts import free_name
+from shopstream.llm.texts import free_name, join_shared
 from shopstream.session import stage_table
 
 HASH_SEED = 42
@@ -176,7 +176,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFra
     rooted = codes.join(roots, F.col("code") == F.col("node"), "left").select(
         "code", "first", F.coalesce("root", "code").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    return coded.join(rooted.drop("first").join(firsts, "root").drop("root"), "code")
+    return join_shared(coded, rooted.drop("first").join(firsts, "root").drop("root"), "code", spread="row")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

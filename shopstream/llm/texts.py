@@ -29,3 +29,15 @@ def free_name(table: DataFrame, name: str) -> str:
     taken = {c.lower() for c in table.columns}
     names = (name if i == 1 else f"{name}_{i}" for i in range(1, len(taken) + 2))
     return next(n for n in names if n.lower() not in taken)
+
+
+def join_shared(rows: DataFrame, facts: DataFrame, key: str, spread: str, cuts: int = 64) -> DataFrame:
+    """Join ``rows`` with the one row of ``facts`` for their key.
+
+    The rows of a key are spread over ``cuts`` groups by a hash of the column
+    ``spread``, and the facts go only to groups that exist, so a text that very
+    many rows share fills no single task.  ``rows`` is read twice.
+    """
+    cut = free_name(rows, "cut")
+    rows = rows.withColumn(cut, F.pmod(F.xxhash64(spread), F.lit(cuts)))
+    return rows.join(rows.select(key, cut).distinct().join(facts, key), [key, cut]).drop(cut)
