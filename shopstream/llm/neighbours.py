@@ -1,15 +1,19 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 Three rounds of random signs and a fast Hadamard transform act as a random
-rotation; a vector hashes to the signed axis nearest to it.  Several tables of
-such hashes hold all vectors.  A query probes, in every table, the axes it lies
-closest to, and all vectors found there are ranked by their exact inner
-product.  Buckets are compared in blocks of bounded size, each of which returns
-only its best rows, and equal vectors are searched once.
+rotation; a vector hashes to the signed axis nearest to it.  A bucket joins such
+a hash with further, coarser ones from other rotations.  These double their
+number of axes whenever the table grows twelvefold, so that the share of vectors
+compared with a query falls as the table grows.  Several tables of buckets hold
+all vectors.  A query probes, in every table, the buckets it lies closest to,
+and all vectors found there are ranked by their exact inner product.  Buckets
+are compared in blocks of bounded size, each of which returns only its best
+rows, and equal vectors are searched once.
 """
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -19,14 +23,23 @@ from pyspark.sql import functions as F
 
 from shopstream.session import stage_table
 
-TABLES = 8
+TABLES = 16
 PROBES = 16
 BLOCK_ROWS = 16_384
 
 
-@lru_cache(maxsize=64)
-def _signs(table: int, width: int) -> np.ndarray:
-    return np.random.default_rng((table, width)).choice([-1.0, 1.0], size=(3, width))
+def joined_axes(vectors: int) -> int:
+    """Signed axes that the further hashes of a bucket have together: 2, then 4 from 9,600 vectors, 8 from 115,200, and so on.
+
+    Nearest neighbours get closer as a table grows.  On vectors spread evenly
+    over the sphere, twelve times as many make up for twice as many buckets.
+    """
+    return 2 << max(0, math.floor(math.log(max(vectors, 1) / 800, 12)))
+
+
+@lru_cache(maxsize=256)
+def _signs(table: int, turn: int, width: int) -> np.ndarray:
+    return np.random.default_rng((table, turn, width)).choice([-1.0, 1.0], size=(3, width))
 
 
 def _hadamard(rows: np.ndarray) -> np.ndarray:
@@ -38,30 +51,50 @@ def _hadamard(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(width)
 
 
-def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
-    """The signed axes closest to each rotated vector, nearest first."""
+def _closeness(vectors: np.ndarray, table: int, turn: int, axes: int) -> np.ndarray:
+    """How close each rotated vector lies to the first ``axes`` signed axes."""
     width = 1 << max(0, vectors.shape[1] - 1).bit_length()
     rotated = np.pad(vectors, ((0, 0), (0, width - vectors.shape[1])))
-    for signs in _signs(table, width):
+    for signs in _signs(table, turn, width):
         rotated = _hadamard(rotated * signs)
-    closeness = np.concatenate((rotated, -rotated), axis=1)
-    return np.argsort(-closeness, axis=1, kind="stable")[:, :probes]
+    rotated = rotated[:, :axes // 2]
+    return np.concatenate((rotated, -rotated), axis=1)
+
 
+def nearest_buckets(vectors: np.ndarray, table: int, probes: int, joined: int) -> np.ndarray:
+    """The buckets of a table closest to each vector, nearest first.
 
-def _axes_column(tables: int, probes: int):
-    """Per vector, the probed axes of every table as table * 2^20 + axis."""
-    @F.pandas_udf("array<int>")
-    def axes(vectors: pd.Series) -> pd.Series:
+    A bucket is as far as its axes fall short of the nearest ones, in squares.
+    """
+    full = 2 << max(0, vectors.shape[1] - 1).bit_length()
+    buckets, far, turn, left = np.zeros((len(vectors), 1), dtype=np.int64), np.zeros((len(vectors), 1)), 0, full * joined
+    while left > 1:
+        axes = min(full, left)
+        close = _closeness(vectors, table, turn, axes)
+        short = (close.max(axis=1, keepdims=True) - close) ** 2
+        far = (far[:, :, None] + short[:, None, :]).reshape(len(vectors), -1)
+        buckets = (buckets[:, :, None] * axes + np.arange(axes)).reshape(len(vectors), -1)
+        best = np.argsort(far, axis=1, kind="stable")[:, :probes]
+        far, buckets = np.take_along_axis(far, best, axis=1), np.take_along_axis(buckets, best, axis=1)
+        turn, left = turn + 1, left // axes
+    return buckets
+
+
+def _buckets_column(tables: int, probes: int, joined: int):
+    """Per vector, the probed buckets of every table as table * 2^40 + bucket."""
+    @F.pandas_udf("array<long>")
+    def buckets(vectors: pd.Series) -> pd.Series:
         out: list = [None] * len(vectors)
         sizes = vectors.map(len)
         for size in sizes.unique():
-            at = np.flatnonzero(sizes == size)
-            rows = np.array(vectors.iloc[at].tolist(), dtype=np.float64)
-            codes = np.concatenate([(t << 20) + nearest_axes(rows, t, probes) for t in range(tables)], axis=1)
-            for i, row in zip(at, codes.tolist()):
-                out[i] = row
+            same = np.flatnonzero(sizes == size)
+            for at in np.array_split(same, -(-len(same) // 1000)):
+                rows = np.array(vectors.iloc[at].tolist(), dtype=np.float64)
+                codes = np.concatenate([(t << 40) + nearest_buckets(rows, t, probes, joined) for t in range(tables)], axis=1)
+                for i, row in zip(at, codes.tolist()):
+                    out[i] = row
         return pd.Series(out, dtype=object)
-    return axes
+    return buckets
 
 
 def _at_least_kth(score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,15 +125,14 @@ def _best_of_block(k: int):
     return best
 
 
-def _search(nodes: DataFrame, queries: DataFrame, k: int, tables: int, probes: int) -> DataFrame:
+def _search(nodes: DataFrame, queries: DataFrame, k: int, tables: int, probes: int, joined: int) -> DataFrame:
     """The k best (query_id, node, score) among all vectors in the probed buckets."""
     size = F.size("vector").alias("width")
-    index = nodes.select("node", "vector", size, F.explode(_axes_column(tables, 1)("vector")).alias("bucket"))
-    asked = queries.select("query_id", "vector", size, F.explode(_axes_column(tables, probes)("vector")).alias("bucket"))
+    index = nodes.select("node", "vector", size, F.explode(_buckets_column(tables, 1, joined)("vector")).alias("bucket"))
+    asked = queries.select("query_id", "vector", size, F.explode(_buckets_column(tables, probes, joined)("vector")).alias("bucket"))
     blocks = lambda side, name: side.groupBy("width", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
-    # one row per table and axis, whatever the number of vectors
+    # one row per bucket; Spark broadcasts the stored table only if it is small
     parts = stage_table(blocks(index, "row_blocks").join(blocks(asked, "query_blocks"), ["width", "bucket"]), "ann-blocks")
-    parts = F.broadcast(parts)
     draw = lambda column, n: F.pmod(F.xxhash64(column), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     rows = (index.join(parts, ["width", "bucket"])
@@ -140,9 +172,9 @@ def nearest_neighbours(embeddings: DataFrame, is_query, k: int = 20, tables: int
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
-    found = stage_table(named(_search(nodes, queries, k + 1, tables, probes)), "ann-found")
+    found = stage_table(named(_search(nodes, queries, k + 1, tables, probes, joined_axes(nodes.count()))), "ann-found")
     full = found.where(F.col("rank") == k).select("query_id")
     short = stage_table(queries.join(full, "query_id", "left_anti"), "ann-short")
     if short.isEmpty():
         return found
-    return found.join(full, "query_id", "left_semi").union(named(_search(nodes, short, k + 1, 1, 1 << 19)))
+    return found.join(full, "query_id", "left_semi").union(named(_search(nodes, short, k + 1, 1, 1 << 19, 1)))

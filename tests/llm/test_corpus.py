@@ -117,11 +117,29 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(table.where("vec_id < 0"), lambda v: v % 20 == 0).count() == 0
 
 
+def test_fewer_rows_are_compared_as_the_table_grows():
+    rng = np.random.default_rng(3)
+    shares = []
+    for n in (2_000, 20_000):
+        vectors = rng.normal(size=(n, 64))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        asked, joined = vectors[:50], neighbours.joined_axes(n)
+        met = np.zeros((50, n), dtype=bool)
+        for table in range(neighbours.TABLES):
+            bucket = neighbours.nearest_buckets(vectors, table, 1, joined)[:, 0]
+            probed = neighbours.nearest_buckets(asked, table, neighbours.PROBES, joined)
+            met |= (bucket[None, None, :] == probed[:, :, None]).any(axis=1)
+        nearest = np.argsort(-(asked @ vectors.T), axis=1)[:, 1:21]
+        assert np.take_along_axis(met, nearest, axis=1).mean() >= 0.9
+        shares.append(met.mean())
+    assert shares[1] < 0.7 * shares[0]
+
+
 def test_tied_neighbours_go_to_the_smaller_id(spark):
     """Fifty different vectors with the same inner product: the first five stay."""
     rows = [(0, [1.0] + [0.0] * 63)] + [(1 + i, [0.5] + [float(i == j) for j in range(63)]) for i in range(50)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = neighbours.nearest_neighbours(table, lambda v: v == 0, k=5, tables=1, probes=128).orderBy("rank").collect()
+    found = neighbours.nearest_neighbours(table, lambda v: v == 0, k=5, tables=1, probes=256).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in found] == [(i, 0.5) for i in range(1, 6)]
 
 
