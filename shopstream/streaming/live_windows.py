@@ -46,7 +46,7 @@ class IdleWindows(StatefulProcessor):
     def _load(self) -> tuple[int | None, int | None, dict[int, int]]:
         """Newest click, end of the closed time, and the hits of every open window by its start."""
         newest, closed, packed = self._channel.get() or (None, None, None)
-        return newest, closed, dict(unpack((packed,)) if packed else ())
+        return newest, closed, dict(zip(*unpack((packed,)).to_pydict().values())) if packed else {}
 
     def _close(self, channel: str | None, newest: int, until: int, windows: dict[int, int]) -> pd.DataFrame:
         """Keep the windows that end after ``until`` and return the others."""

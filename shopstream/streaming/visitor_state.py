@@ -35,11 +35,14 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from shopstream.functions.columns import MS_PER_DAY, MS_PER_HOUR, is_blank
 from shopstream.operators.visitors import FLAG_COLUMNS, flags_from_previous, history_millis, month_index, visitor_key
 
-VISITOR_GROUPS = 16
+VISITOR_GROUPS = 64
 STATELESS_GROUPS = 8
 
 # Columns that pass through the stateful operator (event time travels as epoch ms).
 CARRIED = ["seq", "hits", "user_id", "channel_id", "browser", "network", "area"]
+VISITOR = ["user_id", "channel_id"]
+#: What the state keeps of a first visit.
+CLICK = [*VISITOR, "ms", "seq", "browser", "network", "area"]
 REJECTED = ["reason", "value", "topic_partition", "topic_offset"]
 #: Flag, and the columns that name its period and the part of the state that holds it.
 GRAINS = (("is_new", "ever", "ever"), ("is_hour_new", "hour", "day"), ("is_day_new", "day", "month"),
@@ -51,25 +54,27 @@ GRAINS = (("is_new", "ever", "ever"), ("is_hour_new", "hour", "day"), ("is_day_n
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pack(columns: list[tuple]) -> bytes:
+def pack(columns: list) -> bytes:
     """Equally long columns as compressed Arrow data."""
-    table = pa.table([pa.array(c) for c in columns], names=[str(i) for i in range(len(columns))])
+    table = pa.table([pa.array(c, from_pandas=True) for c in columns], names=[str(i) for i in range(len(columns))])
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
-def unpack(state: tuple | None) -> Iterator[tuple]:
-    """Rows of a packed state value; none for a missing one."""
-    if state is None:
-        return iter(())
-    return zip(*(c.to_pylist() for c in pa.ipc.open_stream(bytes(state[0])).read_all().columns))
+def unpack(state: tuple) -> pa.Table:
+    """The columns of a packed state value."""
+    return pa.ipc.open_stream(bytes(state[0])).read_all()
 
 
-def plain(frame: pd.DataFrame) -> pd.DataFrame:
-    """The frame with None for every missing value."""
-    return frame.astype(object).where(frame.notna(), None)
+def pack_frame(frame: pd.DataFrame) -> tuple[bytes]:
+    return (pack([frame[c] for c in frame]),)
+
+
+def unpack_frames(state: tuple | None, columns: list[str]) -> list[pd.DataFrame]:
+    """A packed state value as a frame; no frame for a missing one."""
+    return [] if state is None else [unpack(state).rename_columns(columns).to_pandas()]
 
 
 class LastVisits(StatefulProcessor):
@@ -78,30 +83,29 @@ class LastVisits(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._visits = handle.getValueState("last_visits", "packed BINARY")
 
-    def _load(self) -> dict:
-        return {(user, channel): ms for user, channel, ms in unpack(self._visits.get())}
-
-    def _store(self, last: dict) -> None:
-        users, channels = zip(*last)
-        self._visits.update((pack([users, channels, tuple(last.values())]),))
+    def _add(self, visits: pd.DataFrame) -> pd.DataFrame:
+        """Take visits, in order, into the state; return the times before them, by the visits' index."""
+        seen = pd.concat([*unpack_frames(self._visits.get(), [*VISITOR, "ms"]), visits])
+        visitor = seen.groupby(VISITOR, dropna=False, sort=False)
+        before = visitor["ms"].shift().astype("Int64").iloc[len(seen) - len(visits):]
+        self._visits.update(pack_frame(seen[~seen.duplicated(VISITOR, keep="last")]))
+        return before
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         if key[0] < 0:
             for frame in rows:
                 yield frame.drop(columns="visitor_group").assign(prev_ms=pd.array([None] * len(frame), dtype="Int64"))
             return
-        clicks = pd.concat(list(rows)).drop(columns="visitor_group").sort_values("seq", kind="stable")
-        last, before = self._load(), []
-        visitors = plain(clicks[["user_id", "channel_id"]])
-        for user, channel, ms in zip(visitors["user_id"], visitors["channel_id"], clicks["ms"].tolist()):
-            before.append(last.get((user, channel)))
-            last[user, channel] = ms
-        self._store(last)
-        yield clicks.assign(prev_ms=pd.array(before, dtype="Int64"))
+        frames = [frame.drop(columns="visitor_group") for frame in rows]
+        clicks = pd.concat([frame[["seq", *VISITOR, "ms"]] for frame in frames], ignore_index=True)
+        before = self._add(clicks.sort_values("seq", kind="stable")[[*VISITOR, "ms"]]).sort_index().array
+        start = 0
+        for frame in frames:
+            yield frame.assign(prev_ms=before[start:start + len(frame)])
+            start += len(frame)
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        seeds = plain(initialState)
-        self._store(self._load() | {(u, c): int(ms) for u, c, ms in zip(seeds["user_id"], seeds["channel_id"], seeds["hist_ms"])})
+        self._add(initialState[[*VISITOR, "hist_ms"]].rename(columns={"hist_ms": "ms"}))
 
     def close(self) -> None:
         pass
@@ -120,38 +124,33 @@ class FirstVisits(StatefulProcessor):
             counts = frame.drop(columns=["hour", "day", "month", "ever"])
             yield counts.assign(**dict.fromkeys(FLAG_COLUMNS, int(key[0] < 0)))
             if key[0] >= 0:
-                earliest.append(frame.sort_values(["ms", "seq"], kind="stable")
-                                .drop_duplicates(["user_id", "channel_id", "hour"]))
+                earliest.append(frame.sort_values(["ms", "seq"], kind="stable").drop_duplicates([*VISITOR, "hour"])
+                                [[*CLICK, "hour", "day", "month", "ever"]])
         if earliest:
-            changes = self._settle(plain(pd.concat(earliest)).to_dict("records"))
-            names = [c for c in counts.columns if c not in CARRIED and c != "ms"]
-            yield pd.DataFrame([{"hits": 0, **dict.fromkeys(names), **click, **dict(zip(FLAG_COLUMNS, flags))}
-                                for click, flags in changes], columns=[*counts.columns, *FLAG_COLUMNS])
+            names = dict.fromkeys(c for c in counts.columns if c not in CLICK)
+            for changes in self._settle(pd.concat(earliest, ignore_index=True)):
+                yield changes.assign(**{**names, "hits": 0})[[*counts.columns, *FLAG_COLUMNS]]
 
-    def _settle(self, clicks: list[dict]) -> Iterator[tuple[dict, list[int]]]:
+    def _settle(self, clicks: pd.DataFrame) -> Iterator[pd.DataFrame]:
         """Take earlier clicks into the state; return every click whose flags change, with the change."""
-        kept = ["user_id", "channel_id", "ms", "seq", "browser", "network", "area"]
-        changed: dict[tuple, list[int]] = {}
-        for place, (flag, period, scope) in enumerate(GRAINS):
-            parts: dict[int, list[dict]] = {}
-            for click in clicks:
-                parts.setdefault(click[scope], []).append(click)
-            for part, found in parts.items():
-                firsts = {row[:3]: row[3:] for row in unpack(self._firsts.getValue((flag, part)))}
-                replaced: dict[tuple, tuple | None] = {}
-                for click in found:
-                    visit = (click["user_id"], click["channel_id"], click[period])
-                    row = tuple(click[name] for name in kept[2:])
-                    if visit not in firsts or row[:2] < firsts[visit][:2]:
-                        replaced.setdefault(visit, firsts.get(visit))
-                        firsts[visit] = row
-                for visit, old in replaced.items():
-                    changed.setdefault(visit[:2] + firsts[visit], [0] * 4)[place] += 1
-                    if old is not None:
-                        changed.setdefault(visit[:2] + old, [0] * 4)[place] -= 1
-                if replaced:
-                    self._firsts.updateValue((flag, part), (pack(list(zip(*(v + r for v, r in firsts.items())))),))
-        return ((dict(zip(kept, click)), flags) for click, flags in changed.items())
+        given = pd.DataFrame(0, index=clicks.index, columns=FLAG_COLUMNS, dtype="int8")
+        for flag, period, scope in GRAINS:
+            visit = [*VISITOR, period]
+            columns = [*visit, *CLICK[len(VISITOR):]]
+            for part, found in clicks.groupby(scope):
+                stored = unpack_frames(self._firsts.getValue((flag, part)), columns)
+                visits = pd.concat([*(f.set_index(-1 - f.index) for f in stored), found[columns]])
+                visits = visits.sort_values(["ms", "seq"], kind="stable")
+                first, new = ~visits.duplicated(visit), visits.index >= 0
+                if not (first & new).any():
+                    continue
+                self._firsts.updateValue((flag, part), pack_frame(visits[first][columns]))
+                given.loc[visits.index[first & new], flag] = 1
+                taken = visits[~first & ~new][CLICK]
+                if len(taken):
+                    yield taken.assign(**{f: -int(f == flag) for f in FLAG_COLUMNS})
+        changed = given.any(axis=1)
+        yield clicks[changed][CLICK].join(given[changed])
 
     def close(self) -> None:
         pass

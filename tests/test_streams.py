@@ -10,7 +10,9 @@ import os
 import random
 import tempfile
 import time
+import tracemalloc
 
+import pandas as pd
 import pytest
 from builders import change_log, change_message, click_log, click_message
 from pyspark.sql import functions as F
@@ -253,3 +255,24 @@ def test_windows_of_a_silent_channel_close_without_later_data(spark):
     finally:
         query.stop()
     assert sorted(found) == [("1", 0, 3), ("1", 9_000, 1), ("2", 0, 1)]
+
+
+def test_first_visits_of_many_visitors_need_little_memory():
+    """A group's visits are handled as whole columns, not as one object per click."""
+    class Stored(dict):
+        getValue, updateValue = dict.get, dict.__setitem__
+
+    n = 20_000
+    clicks_in = pd.DataFrame({
+        "visitor_group": 1, "seq": range(n), "hits": 1, "user_id": [f"u{i}" for i in range(n)], "channel_id": "1",
+        "browser": "b", "network": "n", "area": "a", "ms": range(n), "hour": 0, "day": 0, "month": 0, "ever": 0})
+    processor = visitor_state.FirstVisits()
+    processor._firsts = Stored()
+    tracemalloc.start()
+    try:
+        new = sum(int(frame["is_new"].sum()) for frame in processor.handleInputRows((1,), iter([clicks_in]), None))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert new == n
+    assert peak < 1_200 * n
