@@ -34,10 +34,20 @@ REJECTS = "rejects"
 SUMMARY_SCHEMA = f"table_name string, row_key string, del_pos {POSITION_TYPE}, writes array<{WRITE_TYPE}>"
 
 
+def parsed_changes(landed: DataFrame) -> DataFrame:
+    """Parsed messages of a landed change stream; only rejects, which need it, keep their text.
+
+    A micro-batch is held while its outputs are written, and the text is more than half of it.
+    """
+    return parse_change_messages(change_topic(landed)).select(
+        "seq", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason",
+        *[c for c in DECODED_COLUMNS if c != "seq"])
+
+
 def run_mirror_sync(spark: SparkSession, landed: DataFrame, out_dir: str, checkpoint_dir: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Start the mirror stream over a landed change-topic stream."""
-    parsed = parse_change_messages(change_topic(landed))
+    parsed = parsed_changes(landed)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

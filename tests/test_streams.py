@@ -276,3 +276,9 @@ def test_first_visits_of_many_visitors_need_little_memory():
         tracemalloc.stop()
     assert new == n
     assert peak < 1_200 * n
+
+
+def test_mirror_stream_holds_the_text_of_rejects_only(spark):
+    landed = change_log(spark, [(1, change_message(1, 4, "INSERT", [("id", "1", True)])), (2, "not json")])
+    kept = {r.seq: (r.reason, r.value) for r in mirror_stream.parsed_changes(landed).collect()}
+    assert kept == {1: (None, None), 2: ("not_json", "not json")}
