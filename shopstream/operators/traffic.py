@@ -116,44 +116,56 @@ def all_reports(flagged: DataFrame, reports: list[str] | None = None, by: tuple[
     ``by`` names further columns of the clicks that split every report row.
     Flags are summed, so a correction can be a row with hits 0 and flag -1.
 
-    Clicks are first summed per channel, hour and dimension values, with the
-    counts of every grain side by side.  Only these few rows are expanded to
-    the reports and grains and summed again.
+    Clicks are first summed by channel and hour, alone and with one dimension
+    at a time.  Only these few rows get period labels and are summed again per
+    grain, and the reports are then chosen from the sums.
     """
     chosen = list(REPORTS) if reports is None else reports
     if unknown := set(chosen) - set(REPORTS):
         raise ValueError(f"unknown reports: {sorted(unknown)}")
     if "area" not in flagged.columns:
         flagged = with_area(flagged)
-    dims = ["area", "network", "browser"]
-    hour = F.floor(F.unix_millis("event_time") / F.lit(MS_PER_HOUR))
+    dims = list(dict.fromkeys(REPORTS[r][0] for r in chosen if REPORTS[r][0]))
     first_counts = [count for g, flag in GRAIN_FLAG.items() for count in (
         F.sum(flag).cast("bigint").alias(f"uv_{g}"),
         F.sum(F.col(flag) - F.col("is_new")).cast("bigint").alias(f"old_{g}"))]
-    hourly = (flagged.withColumn("_hour", hour).groupBy("channel_id", "_hour", *dims, *by)
-              .agg(F.sum("hits").cast("bigint").alias("pv"), F.sum("is_new").cast("bigint").alias("new_count"),
-                   *first_counts))
+    alone = ["channel_id", "_hour", *by]
+    kind = F.coalesce(F.lit(None).cast("string"), *[F.when(F.grouping(d) == 0, d) for d in dims])
+    hourly = (flagged.withColumn("_hour", F.floor(F.unix_millis("event_time") / F.lit(MS_PER_HOUR)))
+              .groupingSets([alone, *[[*alone, d] for d in dims]], *alone, *dims)
+              .agg(kind.alias("_kind"), F.sum("hits").cast("bigint").alias("pv"),
+                   F.sum("is_new").cast("bigint").alias("new_count"), *first_counts))
     labels = utc_labels(F.col("_hour") * F.lit(MS_PER_HOUR))
     none = F.lit(None)
+    # in a set without a dimension its column is null, so at most one is filled
+    labelled = hourly.select(
+        "channel_id", *by, "_kind", "pv", "new_count", *[f"{c}_{g}" for c in ("uv", "old") for g in CLICK_GRAINS],
+        F.coalesce(none.cast("string"), *[F.col(d).cast("string") for d in dims]).alias("dimension"),
+        *[labels[g].alias(f"_{g}") for g in CLICK_GRAINS])
 
-    def row(report: str, grain: str | None) -> Column:
-        dimension, keep = REPORTS[report]
-        counts = {"visited": F.col("pv"), "pv": F.col("pv"), "new_count": F.col("new_count"),
-                  "uv": F.col(f"uv_{grain}") if grain else none, "old_count": F.col(f"old_{grain}") if grain else none}
+    def counts(grain: str | None) -> Column:
         return F.struct(
-            F.lit(report).alias("report"),
-            (labels[grain] if grain else none).cast("string").alias("period"),
-            (F.col(dimension) if dimension else none).cast("string").alias("dimension"),
-            F.lit(grain).cast("string").alias("grain"),
-            *[(counts[m] if m in keep else none).cast("bigint").alias(m) for m in ALL_MEASURES])
-
-    rows = [row(r, g) for r in chosen for g in ([None] if r == "channel_realhot" else CLICK_GRAINS)]
-    if not rows:
-        rows = [row("channel_realhot", None)]
-        hourly = hourly.limit(0)
-    keys = ["report", "channel_id", "period", "dimension", "grain", *by]
-    return (hourly.select("channel_id", *by, F.inline(F.array(*rows))).groupBy(*keys)
-            .agg(*[F.sum(m).cast("bigint").alias(m) for m in ALL_MEASURES]))
+            F.lit(grain).cast("string").alias("grain"), (F.col(f"_{grain}") if grain else none).cast("string").alias("period"),
+            *[(F.col(f"{c}_{grain}") if grain else none).cast("bigint").alias(f"{c}_count" if c == "old" else c)
+              for c in ("uv", "old")])
+
+    def names(dimension: str | None, all_time: bool = False) -> Column:
+        return F.array(*[F.lit(r) for r in chosen if REPORTS[r][0] == dimension
+                         and (r == "channel_realhot") == all_time]).cast("array<string>")
+
+    keys = ["channel_id", "period", "dimension", "grain", *by]
+    sums = (labelled.select("channel_id", *by, "_kind", "dimension", "pv", "new_count",
+                            F.inline(F.array(*[counts(g) for g in (None, *CLICK_GRAINS)])))
+            .filter(F.col("_kind").isNull() | F.col("grain").isNotNull())
+            .groupBy("_kind", *keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES]))
+    named = F.when(F.col("grain").isNull(), names(None, all_time=True))
+    for d in dims:
+        named = named.when(F.col("_kind") == d, names(d))
+    rows = sums.withColumn("visited", F.col("pv")).select(
+        F.explode(named.when(F.col("_kind").isNull(), names(None))).alias("report"), *keys, *ALL_MEASURES)
+    return rows.select("report", *keys, *[
+        F.when(F.col("report").isin([r for r in chosen if m in REPORT_MEASURES[r]]), F.col(m)).alias(m)
+        for m in ALL_MEASURES])
 
 
 def approx_channel_visitors(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:

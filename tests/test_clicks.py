@@ -95,6 +95,21 @@ def test_all_reports_matches_single_reports(spark):
     assert all(r.pv is None and r.period is None for r in realhot)
 
 
+def test_reports_are_summed_by_one_dimension_at_a_time(spark):
+    # made-up clicks that all differ in browser, network and area taken together
+    rows = [(i, click_message(str(i % 7), "3", ms("2026-03-01 10:00"), browser=f"b{i % 2}", network=f"n{i % 3}", city=f"c{i % 5}"))
+            for i in range(30)]
+    flagged = visitors.visitor_flags(clicks.decode_clicks(click_topic(click_log(spark, rows))))
+    long = traffic.all_reports(flagged)
+    assert "Expand" in long._jdf.queryExecution().executedPlan().toString()
+    for dimension in ("browser", "network", "area"):
+        found = long.filter(F.col("report") == f"channel_{dimension}").select(
+            "channel_id", "dimension", "grain", "period", *traffic.MEASURES)
+        assert sorted(found.collect()) == sorted(traffic.dimension_report(flagged, dimension).collect())
+        assert sorted(traffic.all_reports(flagged, [f"channel_{dimension}"]).collect(), key=str) == sorted(
+            long.filter(F.col("report") == f"channel_{dimension}").collect(), key=str)
+
+
 def test_rejects_and_reasons(spark):
     # made-up malformed messages of every kind
     good = click_message("7", "3", ms("2026-03-01 10:00"))
