@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions.columns import CLICK_GRAINS
 from shopstream.operators.totals import TOTALS_KEY, sum_measures
 from shopstream.operators.traffic import ALL_MEASURES
 
@@ -34,9 +35,19 @@ def start_totals(root: str, stored: DataFrame) -> None:
     _write(root, _with_month(figures), START)
 
 
+def sum_by_month(figures: DataFrame) -> DataFrame:
+    """One row of sums per key and month.
+
+    The grain is compared as a number, as a maximum of text would make Spark sort all rows instead of hashing them.
+    """
+    grains = F.array(*[F.lit(g) for g in sorted(CLICK_GRAINS)])
+    return (figures.groupBy(*TOTALS_KEY, "month")
+            .agg(F.max(F.array_position(grains, F.col("grain"))).cast("int").alias("_grain"), *sum_measures())
+            .select(*TOTALS_KEY, "month", F.get(grains, F.col("_grain") - 1).alias("grain"), *ALL_MEASURES))
+
+
 def _write(root: str, figures: DataFrame, version: int) -> None:
-    summed = figures.groupBy(*TOTALS_KEY, "month").agg(F.max("grain").alias("grain"), *sum_measures())
-    summed.write.mode("overwrite").partitionBy("month").parquet(os.path.join(root, f"version={version}"))
+    sum_by_month(figures).write.mode("overwrite").partitionBy("month").parquet(os.path.join(root, f"version={version}"))
 
 
 def month_totals(spark: SparkSession, root: str, through: int | None = None, months: list[str] | None = None) -> DataFrame:

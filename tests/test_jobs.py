@@ -155,3 +155,12 @@ def test_incremental_job_two_loads_equal_one(spark, sf_small):
     assert read(second["metric_totals"]) == read(once["metric_totals"])
     assert sorted(map(tuple, spark.read.parquet(second["user_history"]).collect()), key=str) == \
         sorted(map(tuple, spark.read.parquet(once["user_history"]).collect()), key=str)
+
+
+def test_month_sums_are_hashed_and_keep_the_grain(spark):
+    figures = spark.createDataFrame(
+        [("channel_pvuv", "1", "20260301", None, g, None, 2, 1, None, None, "202603") for g in ("day", None)],
+        month_totals.SCHEMA.replace("version bigint, ", ""))
+    summed = month_totals.sum_by_month(figures)
+    assert "SortAggregate" not in summed._jdf.queryExecution().executedPlan().toString()
+    assert [(r.grain, r.pv, r.uv, r.visited) for r in summed.collect()] == [("day", 4, 2, None)]
