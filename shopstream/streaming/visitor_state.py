@@ -17,6 +17,10 @@ Two orders are offered, as in the batch job:
 
 Blank users need no state, and neither do rejected messages, which travel with
 the clicks so that one query writes both; they are spread over groups of their own.
+
+The stateful operator hands rows to Python one by one.  Clicks therefore travel
+through it packed, many clicks of a group in one row, and are handled as whole
+columns; that also keeps a visitor with a large share of all clicks cheap.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -38,6 +42,10 @@ from shopstream.operators.visitors import FLAG_COLUMNS, flags_from_previous, his
 VISITOR_GROUPS = 64
 STATELESS_GROUPS = 8
 
+# Rows that a task collects before it packs them by group, and the bytes at which it stops sooner.
+PACKED_ROWS = 50_000
+PACKED_BYTES = 64 << 20
+
 # Columns that pass through the stateful operator (event time travels as epoch ms).
 CARRIED = ["seq", "hits", "user_id", "channel_id", "browser", "network", "area"]
 VISITOR = ["user_id", "channel_id"]
@@ -54,18 +62,26 @@ GRAINS = (("is_new", "ever", "ever"), ("is_hour_new", "hour", "day"), ("is_day_n
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pack(columns: list) -> bytes:
-    """Equally long columns as compressed Arrow data."""
-    table = pa.table([pa.array(c, from_pandas=True) for c in columns], names=[str(i) for i in range(len(columns))])
+def pack_table(table: pa.Table) -> bytes:
+    """A table as compressed Arrow data."""
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
+def unpack_table(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()
+
+
+def pack(columns: list) -> bytes:
+    """Equally long columns as compressed Arrow data."""
+    return pack_table(pa.table([pa.array(c, from_pandas=True) for c in columns], names=[str(i) for i in range(len(columns))]))
+
+
 def unpack(state: tuple) -> pa.Table:
     """The columns of a packed state value."""
-    return pa.ipc.open_stream(bytes(state[0])).read_all()
+    return unpack_table(bytes(state[0]))
 
 
 def pack_frame(frame: pd.DataFrame) -> tuple[bytes]:
@@ -77,6 +93,45 @@ def unpack_frames(state: tuple | None, columns: list[str]) -> list[pd.DataFrame]
     return [] if state is None else [unpack(state).rename_columns(columns).to_pandas()]
 
 
+def _pack_groups(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row per visitor group, holding its rows as packed data."""
+    table = pa.Table.from_batches(rows).sort_by("visitor_group").combine_chunks()
+    counts = table["visitor_group"].combine_chunks().value_counts()
+    groups, sizes = counts.field("values"), counts.field("counts").to_pylist()
+    table, packed, start = table.drop_columns("visitor_group"), [], 0
+    for size in sizes:
+        packed.append(pack_table(table.slice(start, size)))
+        start += size
+    return pa.RecordBatch.from_arrays([groups, pa.array(packed, pa.binary())], ["visitor_group", "packed"])
+
+
+def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows by visitor group, a bounded number at a time."""
+    held = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.num_rows for b in held) >= PACKED_ROWS or sum(b.nbytes for b in held) >= PACKED_BYTES:
+            yield _pack_groups(held)
+            held = []
+    if held:
+        yield _pack_groups(held)
+
+
+def unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed clicks as rows again, with the time of the visit before each."""
+    for batch in batches:
+        for packed, before in zip(batch.column("packed"), batch.column("before")):
+            table = unpack_table(packed.as_buffer())
+            visits = unpack_table(before.as_buffer())[0].cast(pa.int64()) if before.is_valid else pa.nulls(len(table), pa.int64())
+            yield from table.append_column("prev_ms", visits).combine_chunks().to_batches()
+
+
+def packed_by_group(rows: DataFrame) -> GroupedData:
+    """Rows with a ``visitor_group``, packed for the stateful operator."""
+    return rows.mapInArrow(pack_rows, "visitor_group int, packed binary").groupBy("visitor_group")
+
+
 class LastVisits(StatefulProcessor):
     """Adds the time of the visitor's previous click in arrival order."""
 
@@ -92,20 +147,22 @@ class LastVisits(StatefulProcessor):
         return before
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        packed = [p for frame in rows for p in frame["packed"]]
         if key[0] < 0:
-            for frame in rows:
-                yield frame.drop(columns="visitor_group").assign(prev_ms=pd.array([None] * len(frame), dtype="Int64"))
+            for p in packed:
+                yield pd.DataFrame({"packed": [p], "before": [None]})
             return
-        frames = [frame.drop(columns="visitor_group") for frame in rows]
-        clicks = pd.concat([frame[["seq", *VISITOR, "ms"]] for frame in frames], ignore_index=True)
+        tables = [unpack_table(p).select(["seq", *VISITOR, "ms"]) for p in packed]
+        clicks = pa.concat_tables(tables).to_pandas()
         before = self._add(clicks.sort_values("seq", kind="stable")[[*VISITOR, "ms"]]).sort_index().array
         start = 0
-        for frame in frames:
-            yield frame.assign(prev_ms=before[start:start + len(frame)])
-            start += len(frame)
+        for p, table in zip(packed, tables):
+            yield pd.DataFrame({"packed": [p], "before": [pack([before[start:start + len(table)]])]})
+            start += len(table)
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        self._add(initialState[[*VISITOR, "hist_ms"]].rename(columns={"hist_ms": "ms"}))
+        for packed in initialState["packed"]:
+            self._add(unpack_table(packed).to_pandas())
 
     def close(self) -> None:
         pass
@@ -156,6 +213,14 @@ class FirstVisits(StatefulProcessor):
         pass
 
 
+class PackedFirstVisits(FirstVisits):
+    """First visits of clicks that arrive packed."""
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        clicks = (unpack_table(p).to_pandas().assign(visitor_group=key[0]) for frame in rows for p in frame["packed"])
+        return super().handleInputRows(key, clicks, timerValues)
+
+
 def history_state(history: DataFrame) -> DataFrame:
     """Stored history as (user_id, channel_id, hist_ms) for seeding the state.
 
@@ -204,16 +269,17 @@ def flag_stream(parsed: DataFrame, history: DataFrame | None = None, order: str
     columns = [c for c in keyed.columns if c not in ("visitor_group", "hour", "day", "month", "ever")]
     carried = [T.StructField(f.name, f.dataType) for f in keyed.select(*columns).schema]
     if order == "event_time":
-        flagged = keyed.groupBy("visitor_group").transformWithStateInPandas(
-            statefulProcessor=FirstVisits(),
+        flagged = packed_by_group(keyed).transformWithStateInPandas(
+            statefulProcessor=PackedFirstVisits(),
             outputStructType=T.StructType([*carried, *(T.StructField(f, T.IntegerType()) for f in FLAG_COLUMNS)]),
             outputMode="Append", timeMode="None")
         flags = FLAG_COLUMNS
     else:
-        seeds = None if history is None else history_state(history).select(
-            _visitor_group(groups), "user_id", "channel_id", "hist_ms").groupBy("visitor_group")
-        flagged = keyed.groupBy("visitor_group").transformWithStateInPandas(
-            statefulProcessor=LastVisits(), outputStructType=T.StructType([*carried, T.StructField("prev_ms", T.LongType())]),
+        seeds = None if history is None else packed_by_group(history_state(history).select(
+            _visitor_group(groups), "user_id", "channel_id", F.col("hist_ms").alias("ms")))
+        flagged = packed_by_group(keyed).transformWithStateInPandas(
+            statefulProcessor=LastVisits(), outputStructType="packed binary, before binary",
             outputMode="Append", timeMode="None", initialState=seeds)
+        flagged = flagged.mapInArrow(unpack_rows, T.StructType([*carried, T.StructField("prev_ms", T.LongType())]))
         flags = flags_from_previous(F.col("ms"), F.col("prev_ms"))
     return flagged.select(*CARRIED, F.timestamp_millis("ms").alias("event_time"), *REJECTED, *flags)

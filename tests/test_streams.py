@@ -13,6 +13,7 @@ import time
 import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from builders import change_log, change_message, click_log, click_message
 from pyspark.sql import functions as F
@@ -162,6 +163,50 @@ def test_visitor_flags_stream_equals_batch(spark):
     assert rows_of(click_stream.flag_results(spark, os.path.join(work, "out")), cols) == rows_of(batch, cols)
 
 
+def test_clicks_travel_packed_through_the_stateful_operator():
+    """Rows to the operator grow with the groups, not with the clicks, and come out as they went in."""
+    n = 9_000
+    clicks_in = pa.table({"visitor_group": pa.array([i % 3 - 1 for i in range(n)], pa.int32()), "seq": range(n),
+                          "user_id": ["hot" if i % 3 else None for i in range(n)], "channel_id": ["1"] * n, "ms": range(n)})
+    packed = list(visitor_state.pack_rows(iter(clicks_in.to_batches(max_chunksize=1_000))))
+    assert sorted(g for b in packed for g in b.column("visitor_group").to_pylist()) == [-1, 0, 1]
+
+    class Stored:
+        value = None
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    found = {}
+    for group, data in ((g, d) for b in packed for g, d in zip(*(c.to_pylist() for c in b.columns))):
+        processor = visitor_state.LastVisits()
+        processor._visits = Stored()
+        out = [pa.RecordBatch.from_pylist(f.to_dict("records"), pa.schema({"packed": pa.binary(), "before": pa.binary()}))
+               for f in processor.handleInputRows((group,), iter([pd.DataFrame({"packed": [data]})]), None)]
+        found |= {r["seq"]: r for b in visitor_state.unpack_rows(iter(out)) for r in b.to_pylist()}
+    expected = clicks_in.drop_columns("visitor_group").to_pylist()
+    assert [found[i] for i in range(n)] == [
+        {**r, "prev_ms": r["ms"] - 3 if i % 3 and i > 2 else None} for i, r in enumerate(expected)]
+
+
+def test_small_micro_batches_are_written_as_few_files(spark):
+    """The number of files follows the data and not the shuffle partitions."""
+    work = tempfile.mkdtemp(prefix="fewfiles-")
+    land(sample_clicks(spark), os.path.join(work, "landing"), 1)
+    out, before = os.path.join(work, "out"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        stream = stream_landed(spark, os.path.join(work, "landing"), schemas.CLICK_LOG, 1)
+        click_stream.run_click_metrics(spark, stream, out, os.path.join(work, "ckpt")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    files = os.listdir(os.path.join(out, click_stream.REPORT_DELTAS, "batch_id=0"))
+    assert len([f for f in files if f.endswith(".parquet")]) == 1
+
+
 def test_mirror_stream_out_of_order_equals_batch(spark):
     work = tempfile.mkdtemp(prefix="mirrorstream-")
     events = []
