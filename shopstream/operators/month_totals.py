@@ -11,6 +11,7 @@ failure gives the same totals.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,18 +51,25 @@ def _write(root: str, figures: DataFrame, version: int) -> None:
     sum_by_month(figures).write.mode("overwrite").partitionBy("month").parquet(os.path.join(root, f"version={version}"))
 
 
+def stored_versions(written: DataFrame) -> set[tuple[int, str]]:
+    """Version and month of every folder with totals, from the names of the files; none is opened."""
+    folders = {file.rsplit("/", 1)[0] for file in written.inputFiles()}
+    # Spark encodes special characters of a month in its folder name, and the names once more in the list of files
+    names = [[unquote(unquote(name)).partition("=")[2] for name in folder.split("/")[-2:]] for folder in folders]
+    return {(int(version), month) for version, month in names}
+
+
 def month_totals(spark: SparkSession, root: str, through: int | None = None, months: list[str] | None = None) -> DataFrame:
     """Current totals, or those after version ``through``: (report, channel_id, period, dimension, grain, measures, month).
 
-    Which version is a month's newest is read from the folder names, one row per month.
+    Only the newest version of each month is read.
     """
     written = spark.read.schema(SCHEMA).parquet(root)
-    if through is not None:
-        written = written.filter(F.col("version") <= through)
-    if months is not None:
-        written = written.filter(F.col("month").isin(months))
-    newest = written.groupBy("month").agg(F.max("version").alias("version"))
-    return written.join(F.broadcast(newest), ["month", "version"]).drop("version")
+    newest = {month: version for version, month in sorted(stored_versions(written))
+              if (through is None or version <= through) and (months is None or month in months)}
+    current = [F.struct(F.lit(month).alias("month"), F.lit(version).cast("bigint").alias("version"))
+               for month, version in newest.items()]
+    return written.filter(F.struct("month", "version").isin(current)).select("month", *TOTALS_KEY, "grain", *ALL_MEASURES)
 
 
 def add_to_totals(spark: SparkSession, root: str, new: DataFrame, version: int) -> list[str]:

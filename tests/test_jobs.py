@@ -164,3 +164,17 @@ def test_month_sums_are_hashed_and_keep_the_grain(spark):
     summed = month_totals.sum_by_month(figures)
     assert "SortAggregate" not in summed._jdf.queryExecution().executedPlan().toString()
     assert [(r.grain, r.pv, r.uv, r.visited) for r in summed.collect()] == [("day", 4, 2, None)]
+
+
+def test_newest_totals_of_each_month_are_read_alone(spark):
+    root = tempfile.mkdtemp(prefix="month-totals-")
+    figures = spark.createDataFrame(
+        [("channel_pvuv", "1", period, None, "hour", None, 2, 1, None, None) for period in ("2026030110", "2026040110", "x%/é {1", None)],
+        month_totals.SCHEMA.replace(", version bigint, month string", ""))
+    month_totals.start_totals(root, figures)
+    assert month_totals.add_to_totals(spark, root, figures.filter("period = '2026030110'"), 0) == ["202603"]
+    current = month_totals.month_totals(spark, root)
+    assert current._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {r.period: r.pv for r in current.collect()} == {"2026030110": 4, "2026040110": 2, "x%/é {1": 2, None: 2}
+    assert {r.pv for r in month_totals.month_totals(spark, root, through=month_totals.START).collect()} == {2}
+    assert month_totals.month_totals(spark, root, months=["202605"]).count() == 0
