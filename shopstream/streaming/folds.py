@@ -29,8 +29,9 @@ def mark_finished(spark: SparkSession, out_dir: str, batch_id: int) -> None:
 
 
 def last_finished(spark: SparkSession, out_dir: str) -> int:
-    newest = spark.read.schema("id bigint").parquet(os.path.join(out_dir, FINISHED)).agg(F.max("id")).first()[0]
-    return NO_BATCH if newest is None else newest
+    """The newest finished micro-batch, from the names of the marks' folders; no mark is opened, however many there are."""
+    marks = spark.read.schema("id bigint").parquet(os.path.join(out_dir, FINISHED)).inputFiles()
+    return max((int(mark.split("/")[-2].removeprefix("batch_id=")) for mark in marks), default=NO_BATCH)
 
 
 def mark_folded(spark: SparkSession, fold_dir: str, batch_id: int) -> None:

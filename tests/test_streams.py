@@ -265,6 +265,17 @@ def test_older_change_after_a_fold_applies_by_position(spark):
     assert got == {"1": {"id": "1", "old": "kept", "v": "new"}, "9": {"id": "9", "empty": None, "v": "newer"}}
 
 
+def test_last_finished_batch_is_found_without_opening_marks(spark):
+    out = tempfile.mkdtemp(prefix="marks-")
+    for batch in (2, 10, 9):
+        folds.mark_finished(spark, out, batch)
+    for folder, _, names in os.walk(out):
+        for name in names:
+            if name.endswith(".parquet"):
+                open(os.path.join(folder, name), "w").close()  # an empty file, which cannot be read as Parquet
+    assert folds.last_finished(spark, out) == 10
+
+
 def test_watermark_drops_rows_behind_it(spark):
     work = tempfile.mkdtemp(prefix="watermark-")
     rows = [(1, click_message("u", "1", BASE)), (2, click_message("u", "1", BASE + 10_000)),
